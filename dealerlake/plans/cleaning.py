@@ -25,6 +25,56 @@ from dealerlake.sources.tables import read_table
 DUPLICATE_GROUP = ("customer_id", "model", "invoice_date", "price_clean")
 DUPLICATE_ORDER = ("created_at", "vin", "price")
 
+# Reference SQL (DuckDB) for the clean tables at the default business date
+# and run stamp, used to test the Spark plans.
+CUSTOMERS_CLEAN_SQL = r"""
+WITH t AS (
+  SELECT *, regexp_replace(dob, '^\s+|\s+$', '', 'g') AS d FROM customers_raw
+), p AS (
+  SELECT *, CAST(COALESCE(
+      CASE WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN try_strptime(d, '%Y-%m-%d') END,
+      CASE WHEN regexp_full_match(d, '[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}') THEN try_strptime(d, '%Y/%m/%d') END,
+      CASE WHEN regexp_full_match(d, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(d, '%d/%m/%Y') END,
+      CASE WHEN regexp_full_match(d, '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}') THEN try_strptime(d, '%d-%m-%Y') END
+    ) AS DATE) AS parsed
+  FROM t
+), c AS (
+  SELECT id, name, dob, created_at,
+    CASE WHEN year(parsed) > 1920 AND parsed <= DATE '2026-12-31' THEN parsed END AS dob_clean
+  FROM p
+)
+SELECT id, name, dob, created_at, dob_clean,
+  CASE WHEN dob IS NULL THEN 'NULL' WHEN dob_clean IS NULL THEN 'INVALID_VALUE' ELSE 'OK' END AS dob_flag,
+  CASE WHEN name IS NULL THEN 'UNKNOWN'
+       WHEN list_has_any(string_split_regex(upper(name), '\s+'),
+                         ['PT', 'CV', 'UD', 'KOPERASI', 'YAYASAN', 'FIRMA', 'LTD', 'LLC']) THEN 'CORPORATE'
+       ELSE 'INDIVIDUAL' END AS customer_type,
+  TIMESTAMP '2026-12-31 00:00:00' AS cleaned_at
+FROM c
+"""
+
+SALES_CLEAN_SQL = r"""
+WITH t AS (
+  SELECT *, regexp_replace(translate(price, '.,', ''), '^\s+|\s+$', '', 'g') AS digits FROM sales_raw
+), p AS (
+  SELECT vin, customer_id, model, invoice_date, price, created_at,
+    CASE WHEN regexp_full_match(digits, '[+-]?[0-9]+') THEN TRY_CAST(digits AS BIGINT) END AS price_clean
+  FROM t
+)
+SELECT *, row_number() OVER (
+    PARTITION BY customer_id, model, invoice_date, price_clean
+    ORDER BY created_at ASC NULLS LAST, vin ASC NULLS LAST, price ASC NULLS LAST) > 1 AS is_duplicate,
+  TIMESTAMP '2026-12-31 00:00:00' AS cleaned_at
+FROM p
+"""
+
+AFTER_SALES_CLEAN_SQL = r"""
+SELECT a.*,
+  EXISTS (SELECT 1 FROM sales_raw s WHERE s.vin IS NOT DISTINCT FROM a.vin) AS vin_in_sales,
+  TIMESTAMP '2026-12-31 00:00:00' AS cleaned_at
+FROM after_sales_raw a
+"""
+
 
 def clean_customers_frame(customers: DataFrame, as_of: _dt.date, run_ts: _dt.datetime) -> DataFrame:
     """customers_raw plus dob_clean, dob_flag, customer_type and cleaned_at."""

@@ -18,39 +18,38 @@ from dealerlake.functions import (audit_timestamp, format_address, month_period,
                                   price_class, service_priority, year_period)
 from dealerlake.operators.constraints import violations
 from dealerlake.operators.membership import matching_rows
-from dealerlake.plans.cleaning import valid_sales
+from dealerlake.plans.cleaning import SALES_CLEAN_SQL, valid_sales
 from dealerlake.session import workspace
 from dealerlake.sinks.snapshots import Lake, SnapshotTable
 from dealerlake.sources.tables import read_table
 
-SALES_MART_ORDER = (F.asc("periode"), F.asc("class"), F.asc("model"))
-AFTERSALES_MART_ORDER = (F.desc("periode"), F.desc("count_service"), F.asc("vin"),
-                         F.asc("customer_name"), F.asc("address"))
 
-# Reference SQL for the monthly sales mart over the raw sales table, used
-# to test the Spark plan. Valid sales are the first row of each look-alike
-# group (null-safe) that has a parsed price.
+def sales_mart_order() -> list:
+    """Mart order: periode, class (alphabetical), model, all ascending."""
+    return [F.asc("periode"), F.asc("class"), F.asc("model")]
+
+
+def aftersales_mart_order() -> list:
+    """Mart order: newest year first, most visits first, then vin; name and
+    address break the ties of a conflicting key."""
+    return [F.desc("periode"), F.desc("count_service"), F.asc("vin"),
+            F.asc("customer_name"), F.asc("address")]
+
+
+# Reference SQL (DuckDB) for the monthly sales mart over the raw sales
+# table, used to test the Spark plan: valid sales are clean sales that are
+# not duplicates and have a parsed price.
 SALES_MART_SQL = """
-WITH priced AS (
-  SELECT *,
-    CASE WHEN regexp_full_match(trim(translate(price, '.,', ''), ' \t\n\r\v\f'), '[+-]?[0-9]+')
-         THEN TRY_CAST(trim(translate(price, '.,', ''), ' \t\n\r\v\f') AS BIGINT) END AS price_clean
-  FROM sales_raw
-), ranked AS (
-  SELECT *, row_number() OVER (
-    PARTITION BY customer_id, model, invoice_date, price_clean
-    ORDER BY created_at ASC NULLS LAST, vin ASC NULLS LAST, price ASC NULLS LAST) AS rn
-  FROM priced
-)
+WITH valid AS (SELECT * FROM (""" + SALES_CLEAN_SQL + """) WHERE NOT is_duplicate AND price_clean IS NOT NULL)
 SELECT strftime(invoice_date, '%Y-%m') AS periode,
   CASE WHEN price_clean BETWEEN 100000000 AND 250000000 THEN 'LOW'
        WHEN price_clean BETWEEN 250000001 AND 400000000 THEN 'MEDIUM'
        WHEN price_clean > 400000000 THEN 'HIGH'
        ELSE 'UNKNOWN' END AS class,
   model,
-  CAST(SUM(price_clean) AS BIGINT) AS total
-FROM ranked
-WHERE rn = 1 AND price_clean IS NOT NULL
+  CAST(SUM(price_clean) AS BIGINT) AS total,
+  TIMESTAMP '2026-12-31 00:00:00' AS updated_at
+FROM valid
 GROUP BY 1, 2, 3
 """
 
@@ -65,7 +64,8 @@ SELECT strftime(k.service_date, '%Y') AS periode, k.vin, c.name AS customer_name
             NULLIF(trim(ca.province, ' '), '')) AS address,
   CAST(COUNT(k.service_ticket) AS INTEGER) AS count_service,
   CASE WHEN COUNT(k.service_ticket) > 10 THEN 'HIGH'
-       WHEN COUNT(k.service_ticket) >= 5 THEN 'MED' ELSE 'LOW' END AS priority
+       WHEN COUNT(k.service_ticket) >= 5 THEN 'MED' ELSE 'LOW' END AS priority,
+  TIMESTAMP '2026-12-31 00:00:00' AS updated_at
 FROM known k
 JOIN customers_raw c ON k.customer_id = c.id
 LEFT JOIN customer_addresses ca ON k.customer_id = ca.customer_id
@@ -173,7 +173,7 @@ def dm_sales_summary(spark: SparkSession, tables_dir: str, run_ts=None,
     lake = Lake(spark, workspace(spark, lake_dir, "dm_sales_summary"))
     written, _ = refresh(lake.table("dm_sales_summary"),
                          sales_mart_from_raw(spark, tables_dir, run_ts), "dm_sales_summary")
-    return written.orderBy(*SALES_MART_ORDER)
+    return written.orderBy(*sales_mart_order())
 
 
 def dm_aftersales_summary(spark: SparkSession, tables_dir: str, run_ts=None,
@@ -183,18 +183,18 @@ def dm_aftersales_summary(spark: SparkSession, tables_dir: str, run_ts=None,
     written, _ = refresh(lake.table("dm_aftersales_summary"),
                          aftersales_mart_from_raw(spark, tables_dir, run_ts),
                          "dm_aftersales_summary")
-    return written.orderBy(*AFTERSALES_MART_ORDER)
+    return written.orderBy(*aftersales_mart_order())
 
 
 def dm_sales_summary_ci(spark: SparkSession, tables_dir: str, run_ts=None) -> DataFrame:
     """The monthly sales mart with models grouped ignoring case, accents
     and trailing spaces."""
     return sales_mart_from_raw(spark, tables_dir, run_ts, INSENSITIVE_COLLATION) \
-        .orderBy(*SALES_MART_ORDER)
+        .orderBy(*sales_mart_order())
 
 
 def dm_aftersales_summary_ci(spark: SparkSession, tables_dir: str, run_ts=None) -> DataFrame:
     """The yearly after-sales mart with names and address parts grouped
     ignoring case, accents and trailing spaces."""
     return aftersales_mart_from_raw(spark, tables_dir, run_ts, INSENSITIVE_COLLATION) \
-        .orderBy(*AFTERSALES_MART_ORDER)
+        .orderBy(*aftersales_mart_order())

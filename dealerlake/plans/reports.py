@@ -15,9 +15,10 @@ from dealerlake.config import resolve_as_of, resolve_run_ts
 from dealerlake.functions import (customer_type, month_period, price_class, trim_upper,
                                   whole_days)
 from dealerlake.operators.membership import matching_rows
-from dealerlake.plans.cleaning import (clean_customers_frame, valid_sales, value_counts,
+from dealerlake.plans.cleaning import (CUSTOMERS_CLEAN_SQL, SALES_CLEAN_SQL,
+                                       clean_customers_frame, valid_sales, value_counts,
                                        with_price_clean)
-from dealerlake.plans.marts import aftersales_mart_from_raw
+from dealerlake.plans.marts import AFTERSALES_MART_SQL, aftersales_mart_from_raw
 from dealerlake.sources.tables import read_table
 
 
@@ -301,3 +302,180 @@ def approx_price_quantiles_by_model(spark: SparkSession, tables_dir: str,
             .select("model", "n", F.col("_q")[0].cast("long").alias("p50"),
                     F.col("_q")[1].cast("long").alias("p90")))
 
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables, stating what each report returns;
+# the tests compare the Spark plans with them.
+
+_VALID = ("WITH valid AS (SELECT * FROM (" + SALES_CLEAN_SQL
+          + ") WHERE NOT is_duplicate AND price_clean IS NOT NULL)\n")
+_CUSTOMER_TYPE = """CASE WHEN c.name IS NULL THEN 'UNKNOWN'
+       WHEN list_has_any(string_split_regex(upper(c.name), '\\s+'),
+                         ['PT', 'CV', 'UD', 'KOPERASI', 'YAYASAN', 'FIRMA', 'LTD', 'LLC']) THEN 'CORPORATE'
+       ELSE 'INDIVIDUAL' END"""
+_TRIM_UPPER = "upper(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'))"
+
+DOB_FLAG_COUNTS_SQL = ("SELECT dob_flag, count(*) AS count FROM (" + CUSTOMERS_CLEAN_SQL
+                       + ") GROUP BY dob_flag")
+
+CUSTOMER_TYPE_COUNTS_SQL = ("SELECT customer_type, count(*) AS count FROM (" + CUSTOMERS_CLEAN_SQL
+                            + ") GROUP BY customer_type")
+
+SALES_BY_MODEL_YEAR_SQL = _VALID + """
+SELECT CAST(year(invoice_date) AS INTEGER) AS year, model, count(*) AS units,
+  CAST(sum(price_clean) AS BIGINT) AS revenue, sum(price_clean) / count(*) AS avg_price
+FROM valid GROUP BY 1, 2
+"""
+
+UNITS_BY_PRICE_CLASS_MONTH_SQL = _VALID + """
+SELECT strftime(invoice_date, '%Y-%m') AS periode,
+  CASE WHEN price_clean BETWEEN 100000000 AND 250000000 THEN 'LOW'
+       WHEN price_clean BETWEEN 250000001 AND 400000000 THEN 'MEDIUM'
+       WHEN price_clean > 400000000 THEN 'HIGH' ELSE 'UNKNOWN' END AS class,
+  count(*) AS units
+FROM valid GROUP BY 1, 2
+"""
+
+CUSTOMER_TYPE_REVENUE_SQL = _VALID + """
+SELECT CAST(year(v.invoice_date) AS INTEGER) AS year,
+  CASE WHEN c.id IS NULL THEN 'UNMATCHED' ELSE """ + _CUSTOMER_TYPE + """ END AS customer_type,
+  count(*) AS units, CAST(sum(v.price_clean) AS BIGINT) AS revenue
+FROM valid v LEFT JOIN customers_raw c ON v.customer_id = c.id
+GROUP BY 1, 2
+"""
+
+REVENUE_BY_PROVINCE_SQL = _VALID + """
+SELECT CAST(year(v.invoice_date) AS INTEGER) AS year,
+  NULLIF(""" + _TRIM_UPPER.format(c="a.province") + """, '') AS province,
+  count(*) AS units, CAST(sum(v.price_clean) AS BIGINT) AS revenue
+FROM valid v LEFT JOIN customer_addresses a ON v.customer_id = a.customer_id
+GROUP BY 1, 2
+"""
+
+LATE_SALES_ENTRIES_SQL = """
+SELECT strftime(invoice_date, '%Y-%m') AS periode, count(*) AS sales,
+  count(*) FILTER (WHERE date_diff('day', invoice_date, CAST(created_at AS DATE)) > 7) AS late,
+  CAST(max(date_diff('day', invoice_date, CAST(created_at AS DATE))) AS INTEGER) AS max_lag
+FROM sales_raw WHERE invoice_date IS NOT NULL AND created_at IS NOT NULL
+GROUP BY 1
+"""
+
+DUPLICATE_SALE_GROUPS_SQL = """
+WITH p AS (SELECT * FROM (""" + SALES_CLEAN_SQL + """))
+SELECT customer_id, model, invoice_date, price_clean, count(*) AS rows,
+  list_sort(list_distinct(list(vin))) AS vins
+FROM p GROUP BY customer_id, model, invoice_date, price_clean HAVING count(*) >= 2
+"""
+
+UNKNOWN_CUSTOMER_SALES_SQL = """
+SELECT s.customer_id, count(*) AS sales, list_sort(list_distinct(list(s.vin))) AS vins,
+  max(s.invoice_date) AS last_invoice
+FROM sales_raw s
+WHERE s.customer_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM customers_raw c WHERE c.id = s.customer_id)
+GROUP BY s.customer_id
+"""
+
+SERVICE_VISITS_BY_TYPE_MONTH_SQL = """
+SELECT strftime(service_date, '%Y-%m') AS periode, """ + _TRIM_UPPER.format(c="service_type") + """ AS service_type,
+  count(*) AS visits, count(service_ticket) AS tickets, count(DISTINCT vin) AS distinct_vins
+FROM after_sales_raw GROUP BY 1, 2
+"""
+
+UNKNOWN_VIN_VISITS_SQL = """
+SELECT a.vin, count(*) AS visits, count(DISTINCT a.customer_id) AS customers,
+  min(a.service_date) AS first_service, max(a.service_date) AS last_service
+FROM after_sales_raw a
+WHERE NOT EXISTS (SELECT 1 FROM sales_raw s WHERE s.vin IS NOT DISTINCT FROM a.vin)
+GROUP BY a.vin
+"""
+
+VEHICLES_WITHOUT_SERVICE_SQL = """
+SELECT s.vin, min(s.invoice_date) AS first_invoice, min(s.customer_id) AS buyer
+FROM sales_raw s
+WHERE s.vin IS NOT NULL AND NOT EXISTS (SELECT 1 FROM after_sales_raw a WHERE a.vin = s.vin)
+GROUP BY s.vin
+"""
+
+FIRST_SERVICE_LAG_SQL = """
+WITH sold AS (
+  SELECT vin, min(invoice_date) AS sold FROM sales_raw WHERE vin IS NOT NULL GROUP BY vin
+)
+SELECT s.vin, s.sold, min(a.service_date) AS first_service,
+  CAST(date_diff('day', s.sold, min(a.service_date)) AS INTEGER) AS lag_days
+FROM sold s JOIN after_sales_raw a ON a.vin = s.vin AND a.service_date >= s.sold
+GROUP BY s.vin, s.sold
+"""
+
+SERVICE_INTERVAL_STATS_SQL = """
+WITH d AS (
+  SELECT vin, service_date, min(""" + _TRIM_UPPER.format(c="model") + """) AS model
+  FROM after_sales_raw WHERE vin IS NOT NULL AND service_date IS NOT NULL
+  GROUP BY vin, service_date
+), g AS (
+  SELECT model, date_diff('day', lag(service_date) OVER (PARTITION BY vin ORDER BY service_date),
+                          service_date) AS gap
+  FROM d
+)
+SELECT model, count(*) AS intervals, avg(gap) AS avg_days, CAST(max(gap) AS INTEGER) AS max_days
+FROM g WHERE gap IS NOT NULL GROUP BY model
+"""
+
+TOP_SERVICED_VINS_PER_YEAR_SQL = """
+WITH v AS (
+  SELECT CAST(year(a.service_date) AS INTEGER) AS year, a.vin, count(a.service_ticket) AS visits
+  FROM after_sales_raw a
+  WHERE a.vin IS NOT NULL AND a.service_date IS NOT NULL
+    AND EXISTS (SELECT 1 FROM sales_raw s WHERE s.vin = a.vin)
+  GROUP BY 1, 2
+), r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY year ORDER BY visits DESC, vin ASC) AS INTEGER) AS rank
+  FROM v
+)
+SELECT year, rank, vin, visits FROM r WHERE rank <= 10
+"""
+
+SERVICED_CUSTOMERS_WITHOUT_ADDRESS_SQL = """
+SELECT c.id AS customer_id, c.name, count(*) AS visits, max(a.service_date) AS last_service
+FROM customers_raw c JOIN after_sales_raw a ON a.customer_id = c.id
+WHERE NOT EXISTS (SELECT 1 FROM customer_addresses ca WHERE ca.customer_id = c.id)
+GROUP BY c.id, c.name
+"""
+
+VIN_OWNERSHIP_MISMATCH_SQL = """
+WITH v AS (
+  SELECT a.vin, a.customer_id, count(*) AS visits, min(a.service_date) AS first_service
+  FROM after_sales_raw a
+  WHERE a.vin IS NOT NULL AND a.customer_id IS NOT NULL
+    AND EXISTS (SELECT 1 FROM sales_raw s WHERE s.vin = a.vin)
+    AND NOT EXISTS (SELECT 1 FROM sales_raw s WHERE s.vin = a.vin AND s.customer_id = a.customer_id)
+  GROUP BY a.vin, a.customer_id
+), b AS (
+  SELECT vin, list_sort(list_distinct(list(customer_id))) AS buyers FROM sales_raw
+  WHERE vin IS NOT NULL GROUP BY vin
+)
+SELECT v.vin, v.customer_id, v.visits, v.first_service, COALESCE(b.buyers, []) AS buyers
+FROM v LEFT JOIN b ON v.vin = b.vin
+"""
+
+CUSTOMER_LIFETIME_SUMMARY_SQL = _VALID + """
+, bought AS (
+  SELECT customer_id, count(DISTINCT vin) AS vehicles, sum(price_clean) AS spend FROM valid GROUP BY 1
+), serviced AS (
+  SELECT customer_id, count(*) AS visits, max(service_date) AS last_service FROM after_sales_raw GROUP BY 1
+)
+SELECT c.id AS customer_id, c.name, COALESCE(b.vehicles, 0) AS vehicles,
+  CAST(COALESCE(b.spend, 0) AS BIGINT) AS spend, COALESCE(s.visits, 0) AS visits,
+  s.last_service, ca.city
+FROM customers_raw c
+LEFT JOIN bought b ON b.customer_id = c.id
+LEFT JOIN serviced s ON s.customer_id = c.id
+LEFT JOIN customer_addresses ca ON ca.customer_id = c.id
+"""
+
+PRIORITY_MIX_BY_YEAR_SQL = ("SELECT periode, priority, count(*) AS rows, CAST(sum(count_service) AS BIGINT) AS services FROM ("
+                            + AFTERSALES_MART_SQL + ") GROUP BY 1, 2")
+
+AFTERSALES_MART_KEY_CONFLICTS_SQL = (
+    "SELECT periode, vin, count(*) AS rows, list_sort(list_distinct(list(customer_name))) AS customer_names FROM ("
+    + AFTERSALES_MART_SQL + ") GROUP BY 1, 2 HAVING count(*) > 1")
