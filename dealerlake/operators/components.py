@@ -15,31 +15,67 @@ def star_edges(links: DataFrame, node: str, via: str) -> DataFrame:
             .where(F.col("src") != F.col("dst")).distinct())
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def _canonical(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """Undirected edges as distinct (lo, hi) pairs without self loops."""
+    return (edges.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
+            .where(F.col("a") != F.col("b")).distinct())
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    """Each undirected edge as (u, v) and (v, u)."""
+    return edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+        edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Connect every larger neighbour of u to the smallest node around u."""
+    d = _both_ways(edges)
+    smallest = d.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return _canonical(d.where(F.col("v") > F.col("u")).join(smallest, "u")
+                      .select(F.col("v").alias("a"), F.col("m").alias("b")))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Connect u and its smaller neighbours to the smallest of them."""
+    d = _both_ways(edges).where(F.col("v") < F.col("u"))
+    smallest = d.groupBy("u").agg(F.min("v").alias("m"))
+    spokes = d.join(smallest, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    centres = smallest.select(F.col("u").alias("a"), F.col("m").alias("b"))
+    return _canonical(spokes.unionByName(centres))
+
+
+def _same_edges(left: DataFrame, right: DataFrame) -> bool:
+    diff = (left.withColumn("_l", F.lit(True))
+            .join(right.withColumn("_r", F.lit(True)), ["a", "b"], "full")
+            .where(F.col("_l").isNull() | F.col("_r").isNull()))
+    return diff.limit(1).count() == 0
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label every node with the smallest node id in its component.
 
-    Min-label propagation with pointer jumping: each round a node takes the
-    smallest label among itself and its neighbours, then jumps to its
-    label's label. Rounds repeat until no label changes; each round's
-    labels are checkpointed to the shared checkpoint folder to cut lineage
-    and survive lost executors. `nodes` has column `node`; `edges` has
-    `src` and `dst` (undirected). Returns (node, component).
+    Alternating large-star and small-star rounds (Kiveris et al., 2014)
+    rewire the edge list until every component is a star around its
+    smallest node; that takes O(log^2 n) rounds where plain label
+    propagation needs as many as the longest chain. Each round works on
+    edges only: aggregations per node (partial, so a node with millions of
+    links costs one value per task) and joins back on the node, whose
+    skewed partitions adaptive execution splits. Rounds repeat until no
+    edge, and so no label, changes; each round's edges are checkpointed to
+    the shared checkpoint folder to cut lineage and survive lost executors.
+
+    `nodes` has column `node`; `edges` has `src` and `dst` (undirected).
+    Returns (node, component).
     """
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
+    current = _canonical(edges, "src", "dst").checkpoint(eager=True)
     for _ in range(max_rounds):
-        offers = (both.join(labels, both["dst"] == labels["node"])
-                  .select(F.col("src").alias("node"), "label"))
-        proposed = (labels.unionByName(offers).groupBy("node")
-                    .agg(F.min("label").alias("label")))
-        parent = proposed.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
-        jumped = (proposed.join(parent, proposed["label"] == parent["_p"], "left")
-                  .select("node", F.least("label", F.coalesce("_pl", "label")).alias("label")))
-        jumped = jumped.checkpoint(eager=True)
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+        rewired = _small_star(_large_star(current)).checkpoint(eager=True)
+        if _same_edges(current, rewired):
+            break
+        current = rewired
+    else:
+        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    d = _both_ways(current)
+    labels = d.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))
+    return (nodes.join(labels, nodes["node"] == labels["u"], "left")
+            .select("node", F.coalesce("component", "node").alias("component")))
