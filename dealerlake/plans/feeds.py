@@ -216,7 +216,7 @@ def _base(spark: SparkSession, lake: Lake, tables_dir: str) -> DataFrame:
 FEED_LOG_COLUMNS = ("source_file", "status", "reason", "run_ts")
 
 
-def _log_files(lake: Lake, files: DataFrame, run_ts: _dt.datetime) -> None:
+def log_feed_files(lake: Lake, files: DataFrame, run_ts: _dt.datetime) -> None:
     """Append file outcomes to the feed log; a LOADED file counts as retired."""
     (files.select("source_file", "status", "reason", audit_timestamp(run_ts).alias("run_ts"))
      .coalesce(1).write.mode("append").parquet(f"{lake.root}/feed_log"))
@@ -261,12 +261,12 @@ def ingest_address_feed(spark: SparkSession, tables_dir: str, source_file: str |
         raise FileNotFoundError(f"feed file not found: {source_file}")
     base = _base(spark, lake, tables_dir)
     if status[0]["status"] != "LOADED":
-        _log_files(lake, prepared.files, run_ts)
+        log_feed_files(lake, prepared.files, run_ts)
         return base
     table = upsert_addresses(base, prepared.loaded_rows(), run_ts)
     rows, published = publish_addresses(lake, table)
     if published:
-        _log_files(lake, prepared.files, run_ts)
+        log_feed_files(lake, prepared.files, run_ts)
         return rows
     return base
 
@@ -282,7 +282,7 @@ def replay_address_feeds(spark: SparkSession, tables_dir: str, run_ts=None,
     rows, published = publish_addresses(lake, table)
     if not published:
         raise ValueError("replayed address table breaks its keys or limits; not published")
-    _log_files(lake, prepared.files, run_ts)
+    log_feed_files(lake, prepared.files, run_ts)
     return rows
 
 

@@ -12,7 +12,8 @@ from dealerlake.config import resolve_as_of, resolve_run_ts
 from dealerlake.functions import is_blank
 from dealerlake.operators.constraints import violations
 from dealerlake.operators.membership import flag_membership
-from dealerlake.plans.cleaning import clean_customers_frame, flag_sales
+from dealerlake.plans.cleaning import (AFTER_SALES_CLEAN_SQL, CUSTOMERS_CLEAN_SQL, SALES_CLEAN_SQL,
+                                       clean_customers_frame, flag_sales)
 from dealerlake.sources.tables import read_table
 
 
@@ -92,3 +93,43 @@ def address_violations(table: DataFrame) -> DataFrame:
     for old, new in names.items():
         rule = F.when(F.col("rule") == old, F.lit(new)).otherwise(rule)
     return found.select(rule.alias("rule"), "id", "customer_id")
+
+
+# Reference SQL (DuckDB) for the reports above, used to test the Spark plans.
+QUALITY_COUNTS_SQL = """
+WITH c AS (SELECT * FROM (""" + CUSTOMERS_CLEAN_SQL + """)),
+s AS (SELECT * FROM (""" + SALES_CLEAN_SQL + """)),
+a AS (SELECT * FROM (""" + AFTER_SALES_CLEAN_SQL + """)),
+counts AS (
+  SELECT 'customers_raw' AS table_name, 'dob_null' AS "check", count(*) FILTER (WHERE dob_flag = 'NULL') AS rows, count(*) AS total FROM c
+  UNION ALL SELECT 'customers_raw', 'dob_invalid', count(*) FILTER (WHERE dob_flag = 'INVALID_VALUE'), count(*) FROM c
+  UNION ALL SELECT 'customers_raw', 'name_null', count(*) FILTER (WHERE name IS NULL), count(*) FROM c
+  UNION ALL SELECT 'sales_raw', 'price_unparsed', count(*) FILTER (WHERE price_clean IS NULL), count(*) FROM s
+  UNION ALL SELECT 'sales_raw', 'duplicate', count(*) FILTER (WHERE is_duplicate), count(*) FROM s
+  UNION ALL SELECT 'sales_raw', 'vin_null', count(*) FILTER (WHERE vin IS NULL), count(*) FROM s
+  UNION ALL SELECT 'sales_raw', 'customer_null', count(*) FILTER (WHERE customer_id IS NULL), count(*) FROM s
+  UNION ALL SELECT 'after_sales_raw', 'vin_unknown', count(*) FILTER (WHERE NOT vin_in_sales), count(*) FROM a
+  UNION ALL SELECT 'after_sales_raw', 'ticket_null', count(*) FILTER (WHERE service_ticket IS NULL), count(*) FROM a
+  UNION ALL SELECT 'after_sales_raw', 'customer_null', count(*) FILTER (WHERE customer_id IS NULL), count(*) FROM a
+  UNION ALL SELECT 'after_sales_raw', 'customer_unknown',
+    count(*) FILTER (WHERE customer_id IS NOT NULL
+                     AND customer_id NOT IN (SELECT id FROM customers_raw)), count(*) FROM a
+  UNION ALL SELECT 'customer_addresses', 'city_blank',
+    count(*) FILTER (WHERE city IS NULL OR regexp_full_match(city, '\\s*')), count(*) FROM customer_addresses
+  UNION ALL SELECT 'customer_addresses', 'address_blank',
+    count(*) FILTER (WHERE address IS NULL OR regexp_full_match(address, '\\s*')), count(*) FROM customer_addresses
+)
+SELECT * FROM counts
+"""
+
+ADDRESS_TABLE_VIOLATIONS_SQL = """
+SELECT 'NULL_ID' AS rule, id, customer_id FROM customer_addresses WHERE id IS NULL
+UNION ALL SELECT 'NULL_CUSTOMER', id, customer_id FROM customer_addresses WHERE customer_id IS NULL
+UNION ALL SELECT 'DUPLICATE_ID', id, customer_id FROM customer_addresses
+  WHERE id IN (SELECT id FROM customer_addresses WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)
+UNION ALL SELECT 'DUPLICATE_CUSTOMER', id, customer_id FROM customer_addresses
+  WHERE customer_id IN (SELECT customer_id FROM customer_addresses WHERE customer_id IS NOT NULL
+                        GROUP BY customer_id HAVING count(*) > 1)
+UNION ALL SELECT 'CITY_TOO_LONG', id, customer_id FROM customer_addresses WHERE length(city) > 100
+UNION ALL SELECT 'PROVINCE_TOO_LONG', id, customer_id FROM customer_addresses WHERE length(province) > 100
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from dealerlake.plans import cleaning, marts, reports
+from dealerlake.plans import cleaning, marts, quality, reports
 from tests.compare import assert_same_rows, duck
 
 CASES = {
@@ -40,6 +40,9 @@ CASES = {
     "priority_mix_by_year": (reports.priority_mix_by_year, reports.PRIORITY_MIX_BY_YEAR_SQL),
     "aftersales_mart_key_conflicts": (reports.aftersales_mart_key_conflicts,
                                       reports.AFTERSALES_MART_KEY_CONFLICTS_SQL),
+    "quality_counts": (quality.quality_counts, quality.QUALITY_COUNTS_SQL),
+    "address_table_violations": (quality.address_table_violations,
+                                 quality.ADDRESS_TABLE_VIOLATIONS_SQL),
 }
 
 
