@@ -31,6 +31,8 @@ from dealerlake.sources.tables import read_table
 
 POSITION = ("feed_date", "source_file", "line_no")
 ADDRESS_VALUES = ("address", "city", "province")
+# Columns a position-tracking address table carries beyond the public ones.
+POSITION_COLUMNS = ("_addr_pos", "_created_pos")
 
 
 @dataclass
@@ -95,7 +97,8 @@ def feed_key_rejects(lines: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def upsert_addresses(base: DataFrame, rows: DataFrame, run_ts: _dt.datetime) -> DataFrame:
+def upsert_addresses(base: DataFrame, rows: DataFrame, run_ts: _dt.datetime,
+                     track_positions: bool = False) -> DataFrame:
     """Apply valid feed rows, in feed order, to an address table.
 
     Known customers keep their id and take address, city and province of
@@ -103,35 +106,51 @@ def upsert_addresses(base: DataFrame, rows: DataFrame, run_ts: _dt.datetime) ->
     row from a file that has that column; new customers get fresh ids above
     every existing one. Touched rows get ingested_at = run_ts; untouched
     rows are unchanged; nothing is deleted.
+
+    With track_positions, the table also carries, per customer, the feed
+    position (name date, path, line) behind its address values and behind
+    its created_at, and a row only wins over a later position. Files then
+    give the feed-order result whatever order they are applied in.
     """
-    winners = (latest_per_key(rows, ["customer_id"], POSITION, ADDRESS_VALUES)
+    pos = F.struct(*[F.col(c) for c in POSITION])
+    winners = (latest_per_key(rows.withColumn("_pos", pos), ["customer_id"], POSITION,
+                              [*ADDRESS_VALUES, "_pos"])
                .withColumn("_touched", F.lit(True)))
-    created = (latest_per_key(rows.where("has_created_at"), ["customer_id"], POSITION, ["created_at"])
+    created = (latest_per_key(rows.where("has_created_at").withColumn("_pos", pos), ["customer_id"],
+                              POSITION, ["created_at", "_pos"])
                .select("customer_id", F.col("created_at").alias("_new_created"),
-                       F.lit(True).alias("_has_created")))
+                       F.col("_pos").alias("_new_created_pos"), F.lit(True).alias("_has_created")))
     updates = winners.join(created, "customer_id", "left")
-    b = base.select(*schemas.CUSTOMER_ADDRESSES.fieldNames()).alias("b")
+    cols = list(schemas.CUSTOMER_ADDRESSES.fieldNames())
+    if track_positions:
+        cols += [c for c in POSITION_COLUMNS if c in base.columns]
+    b = base.select(*cols).alias("b")
     merged = b.join(updates.alias("u"), "customer_id", "full")
     touched = F.coalesce(F.col("u._touched"), F.lit(False))
+    take_created = F.coalesce(F.col("u._has_created"), F.lit(False))
+    if track_positions and "_addr_pos" in base.columns:
+        touched = touched & (F.col("b._addr_pos").isNull() | (F.col("u._pos") > F.col("b._addr_pos")))
+        take_created = take_created & (F.col("b._created_pos").isNull()
+                                       | (F.col("u._new_created_pos") > F.col("b._created_pos")))
+    extra = []
+    if track_positions:
+        old_addr = F.col("b._addr_pos") if "_addr_pos" in base.columns else F.lit(None)
+        old_created = F.col("b._created_pos") if "_created_pos" in base.columns else F.lit(None)
+        extra = [F.when(touched, F.col("u._pos")).otherwise(old_addr).alias("_addr_pos"),
+                 F.when(take_created, F.col("u._new_created_pos")).otherwise(old_created)
+                 .alias("_created_pos")]
     out = merged.select(
         F.col("b.id").alias("id"), "customer_id",
         *[F.when(touched, F.col(f"u.{c}")).otherwise(F.col(f"b.{c}")).alias(c) for c in ADDRESS_VALUES],
-        F.when(F.coalesce(F.col("u._has_created"), F.lit(False)), F.col("u._new_created"))
-         .otherwise(F.col("b.created_at")).alias("created_at"),
-        F.when(touched, audit_timestamp(run_ts)).otherwise(F.col("b.ingested_at")).alias("ingested_at"))
+        F.when(take_created, F.col("u._new_created")).otherwise(F.col("b.created_at")).alias("created_at"),
+        F.when(touched, audit_timestamp(run_ts)).otherwise(F.col("b.ingested_at")).alias("ingested_at"),
+        *extra)
     start = base.agg(F.max("id")).collect()[0][0] or 0
     known = out.where(F.col("id").isNotNull())
     new = with_dense_index(out.where(F.col("id").isNull()).drop("id"), ["customer_id"], int(start))
     return known.unionByName(new.select(*known.columns))
 
 
-def files_in_order(files: DataFrame, up_to: _dt.date | None = None) -> DataFrame:
-    """Restrict feed files to those named on or before a day."""
-    if up_to is None:
-        return files
-    return files.where(F.col("feed_date") <= F.lit(up_to))
-
-
 def replay(base: DataFrame, lines: DataFrame, run_ts: _dt.datetime,
            up_to: _dt.date | None = None) -> tuple[DataFrame, PreparedFeed]:
     """Apply every feed file (optionally only those up to a day) in feed
@@ -222,10 +241,11 @@ def log_feed_files(lake: Lake, files: DataFrame, run_ts: _dt.datetime) -> None:
      .coalesce(1).write.mode("append").parquet(f"{lake.root}/feed_log"))
 
 
-def publish_addresses(lake: Lake, table: DataFrame, tag: str | None = None) -> tuple[DataFrame, bool]:
+def publish_addresses(lake: Lake, table: DataFrame, tag: str | None = None,
+                      schema=None) -> tuple[DataFrame, bool]:
     """Stage the new address table, check its keys and limits, and publish
     it only when clean; returns (staged rows, published)."""
-    target = lake.table("customer_addresses")
+    target = lake.table("customer_addresses", schema=schema)
     staged = target.stage(table, tag)
     rows = target.read_staged(staged)
     clean = violations(rows, schemas.CONSTRAINTS["customer_addresses"], ("id", "customer_id")) \

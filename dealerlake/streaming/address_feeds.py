@@ -2,20 +2,26 @@
 
 The landing folder is read with Structured Streaming as whole files, so
 the checkpoint records which files were applied and a restart rereads
-none of them. Each micro-batch applies its files in feed order (date in
-the name, then path) with the same rules as the batch load, publishes the
-new table as one version tagged with the batch id (a replayed batch finds
-its tag and changes nothing), logs each file's outcome, and moves applied
-files to the archive. Failing files change nothing, stay in the landing
-folder and are logged as FAILED.
+none of them. Each micro-batch applies its files with the rules of the
+batch load. The table remembers the feed position (date in the name,
+path, line) behind each customer's values, so a file landing late with an
+older date never overwrites newer data: the result is the feed-order one
+whatever the landing order. Each batch publishes the new table as one
+version tagged with the batch id (a replayed batch finds its tag and
+changes nothing), logs each file's outcome, and moves applied files to the
+archive. Failing files change nothing, stay in the landing folder and are
+logged as FAILED.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from dealerlake import schemas
+
 from dealerlake.config import now_ts
 from dealerlake.functions.audit import audit_timestamp
 from dealerlake.plans.feeds import prepare_feed, publish_addresses, upsert_addresses
@@ -25,6 +31,15 @@ from dealerlake.sources.landing import retire_files
 
 FEED_GLOB = "*/customer_addresses_*.csv"
 
+_POSITION = T.StructType([T.StructField("feed_date", T.DateType()),
+                          T.StructField("source_file", T.StringType()),
+                          T.StructField("line_no", T.IntegerType())])
+# The stream's table: the public columns plus the feed positions behind the
+# address values and created_at, so files landing out of order still give
+# the feed-order result.
+TRACKED_ADDRESSES = T.StructType(schemas.CUSTOMER_ADDRESSES.fields + [
+    T.StructField("_addr_pos", _POSITION), T.StructField("_created_pos", _POSITION)])
+
 
 def feed_file_stream(spark: SparkSession, landing_dir: str, glob: str = FEED_GLOB,
                      files_per_batch: int = 10) -> DataFrame:
@@ -41,9 +56,12 @@ def start(spark: SparkSession, landing_dir: str, lake_dir: str, checkpoint_dir:
     """Start the stream; the address table lives in `lake_dir`. The first
     run publishes `initial_table` as the starting version."""
     lake = Lake(spark, lake_dir)
-    table = lake.table("customer_addresses")
+    table = lake.table("customer_addresses", schema=TRACKED_ADDRESSES)
     if table.current() is None:
-        table.write(initial_table, tag="initial")
+        table.write(initial_table.select(
+            *schemas.CUSTOMER_ADDRESSES.fieldNames(),
+            *[F.lit(None).cast(_POSITION).alias(c) for c in ("_addr_pos", "_created_pos")]),
+            tag="initial")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
@@ -54,8 +72,8 @@ def start(spark: SparkSession, landing_dir: str, lake_dir: str, checkpoint_dir:
         files = prepared.files.select("source_file", "status", "reason").collect()
         if not files:
             return
-        new = upsert_addresses(table.read(), prepared.loaded_rows(), ts)
-        _, published = publish_addresses(lake, new, tag)
+        new = upsert_addresses(table.read(), prepared.loaded_rows(), ts, track_positions=True)
+        _, published = publish_addresses(lake, new, tag, schema=TRACKED_ADDRESSES)
         log = prepared.files.select(
             "source_file",
             F.when(F.lit(published), F.col("status")).otherwise(F.lit("FAILED")).alias("status"),
@@ -74,7 +92,8 @@ def start(spark: SparkSession, landing_dir: str, lake_dir: str, checkpoint_dir:
 
 def current_table(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The address table as last published by the stream."""
-    return Lake(spark, lake_dir).table("customer_addresses").read()
+    tracked = Lake(spark, lake_dir).table("customer_addresses", schema=TRACKED_ADDRESSES).read()
+    return schemas.conform(tracked, schemas.CUSTOMER_ADDRESSES)
 
 
 def feed_log(spark: SparkSession, lake_dir: str) -> DataFrame:
