@@ -135,8 +135,11 @@ def refresh(target: SnapshotTable, rows: DataFrame, name: str) -> tuple[DataFram
     """Write a mart version, check it, publish it only if clean.
 
     Returns (written rows, published). Checking the written version reads
-    it back instead of recomputing the query.
+    it back instead of recomputing the query. The mart table is created,
+    empty and typed, if absent, so a refused first refresh leaves an empty
+    mart rather than none.
     """
+    target.ensure()
     staged = target.stage(rows)
     written = target.read_staged(staged)
     clean = violations(written, schemas.CONSTRAINTS[name]).limit(1).count() == 0

@@ -15,7 +15,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +36,7 @@ class StagedVersion:
 
     path: str
     tag: str | None = None
+    rows: int | None = None
 
 
 class SnapshotTable:
@@ -81,16 +82,28 @@ class SnapshotTable:
             return None
         return self.spark.read.parquet(cur[1])
 
+    def ensure(self) -> None:
+        """Create the table, empty and typed, if it has no version yet."""
+        if self.schema is None:
+            raise ValueError("a table needs a declared schema to be created empty")
+        if self.current() is None:
+            self.write(self.spark.createDataFrame([], self.schema), tag="created")
+
     def stage(self, df: DataFrame, tag: str | None = None) -> StagedVersion:
-        """Write rows, with the declared types, to a fresh version folder."""
+        """Write rows, with the declared types, to a fresh version folder.
+
+        The row count is observed while writing, so publishing needs no
+        second pass over the data.
+        """
         if self.schema is not None:
             df = schemas.conform(df, self.schema)
         path = f"{self.root}/data/{_dt.datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-        writer = df.write.mode("errorifexists")
+        written = Observation(f"rows-{uuid.uuid4().hex[:8]}")
+        writer = df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(path)
-        return StagedVersion(path, tag)
+        return StagedVersion(path, tag, int(written.get["rows"]))
 
     def read_staged(self, staged: StagedVersion) -> DataFrame:
         df = self.spark.read.parquet(staged.path)
@@ -102,6 +115,8 @@ class SnapshotTable:
         """Make a staged version current; returns its version number."""
         cur = self.current()
         version = (cur[0] + 1) if cur else 1
+        if rows is None:
+            rows = staged.rows
         if rows is None:
             rows = self.spark.read.parquet(staged.path).count()
         entry = self.spark.createDataFrame(
