@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealerlake.config import resolve_as_of, resolve_run_ts
-from dealerlake.functions import (customer_type, month_period, price_class, trim_upper,
-                                  whole_days)
+from dealerlake.functions import (customer_type, format_address, month_period, price_class,
+                                  trim_upper, whole_days)
 from dealerlake.operators.membership import matching_rows
 from dealerlake.plans.cleaning import (CUSTOMERS_CLEAN_SQL, SALES_CLEAN_SQL,
                                        clean_customers_frame, valid_sales, value_counts,
@@ -260,6 +260,43 @@ def customer_lifetime_summary(spark: SparkSession, tables_dir: str) -> DataFrame
                     "last_service", "city"))
 
 
+def service_reminders(spark: SparkSession, tables_dir: str, as_of=None,
+                      due_days: int = 180) -> DataFrame:
+    """Sold vehicles due for a workshop visit, for reminder letters.
+
+    Per VIN sold here: the owner is the buyer of its latest sale with a
+    known buyer (by invoice date, then entry time); the last contact is the
+    later of its latest visit and latest invoice, on or before as_of. A
+    vehicle is due when its last contact is more than due_days before
+    as_of. address is null when the owner has no address row. Sales and visits are reduced to one row per VIN before they
+    meet, and owners to one row per customer before names and addresses
+    are joined.
+    """
+    as_of = resolve_as_of(as_of)
+    day = F.lit(as_of)
+    sales = _t(spark, tables_dir, "sales_raw").where(
+        F.col("vin").isNotNull() & ((F.col("invoice_date") <= day) | F.col("invoice_date").isNull()))
+    owned = (sales.groupBy("vin").agg(
+        F.max("invoice_date").alias("last_invoice"),
+        F.max_by("customer_id", F.when(F.col("customer_id").isNotNull(),
+                                       F.struct("invoice_date", "created_at"))).alias("customer_id")))
+    serviced = (_t(spark, tables_dir, "after_sales_raw")
+                .where(F.col("vin").isNotNull() & (F.col("service_date") <= day))
+                .groupBy("vin").agg(F.max("service_date").alias("last_service")))
+    contact = F.greatest("last_service", "last_invoice")
+    due = (owned.join(serviced, "vin", "left")
+           .withColumn("last_contact", contact)
+           .where(F.col("last_contact").isNotNull()
+                  & (F.datediff(day, F.col("last_contact")) > due_days)))
+    people = _t(spark, tables_dir, "customers_raw").select(
+        F.col("id").alias("customer_id"), F.col("name").alias("customer_name"))
+    places = _t(spark, tables_dir, "customer_addresses").select(
+        "customer_id", format_address("address", "city", "province").alias("address"))
+    return (due.join(people, "customer_id", "left").join(places, "customer_id", "left")
+            .select("vin", "customer_id", "customer_name", "address", "last_invoice", "last_service",
+                    F.datediff(day, F.col("last_contact")).alias("days_since")))
+
+
 # ---------------------------------------------------------------- mart reviews
 
 
@@ -479,3 +516,30 @@ PRIORITY_MIX_BY_YEAR_SQL = ("SELECT periode, priority, count(*) AS rows, CAST(su
 AFTERSALES_MART_KEY_CONFLICTS_SQL = (
     "SELECT periode, vin, count(*) AS rows, list_sort(list_distinct(list(customer_name))) AS customer_names FROM ("
     + AFTERSALES_MART_SQL + ") GROUP BY 1, 2 HAVING count(*) > 1")
+
+SERVICE_REMINDERS_SQL = """
+WITH owned AS (
+  SELECT vin, max(invoice_date) AS last_invoice,
+    arg_max(customer_id, struct_pack(d := invoice_date, c := created_at))
+      FILTER (WHERE customer_id IS NOT NULL) AS customer_id
+  FROM sales_raw
+  WHERE vin IS NOT NULL AND (invoice_date <= DATE '2026-12-31' OR invoice_date IS NULL)
+  GROUP BY vin
+), serviced AS (
+  SELECT vin, max(service_date) AS last_service FROM after_sales_raw
+  WHERE vin IS NOT NULL AND service_date <= DATE '2026-12-31' GROUP BY vin
+), due AS (
+  SELECT o.*, s.last_service, greatest(s.last_service, o.last_invoice) AS last_contact
+  FROM owned o LEFT JOIN serviced s ON s.vin = o.vin
+)
+SELECT d.vin, d.customer_id, c.name AS customer_name,
+  CASE WHEN a.customer_id IS NOT NULL THEN
+    concat_ws(', ', NULLIF(trim(a.address, ' '), ''), NULLIF(trim(a.city, ' '), ''),
+              NULLIF(trim(a.province, ' '), '')) END AS address,
+  d.last_invoice, d.last_service,
+  CAST(date_diff('day', d.last_contact, DATE '2026-12-31') AS INTEGER) AS days_since
+FROM due d
+LEFT JOIN customers_raw c ON c.id = d.customer_id
+LEFT JOIN customer_addresses a ON a.customer_id = d.customer_id
+WHERE d.last_contact IS NOT NULL AND date_diff('day', d.last_contact, DATE '2026-12-31') > 180
+"""

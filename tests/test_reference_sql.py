@@ -41,6 +41,7 @@ CASES = {
     "aftersales_mart_key_conflicts": (reports.aftersales_mart_key_conflicts,
                                       reports.AFTERSALES_MART_KEY_CONFLICTS_SQL),
     "quality_counts": (quality.quality_counts, quality.QUALITY_COUNTS_SQL),
+    "service_reminders": (reports.service_reminders, reports.SERVICE_REMINDERS_SQL),
     "address_table_violations": (quality.address_table_violations,
                                  quality.ADDRESS_TABLE_VIOLATIONS_SQL),
 }
