@@ -265,7 +265,8 @@ def service_reminders(spark: SparkSession, tables_dir: str, as_of=None,
     """Sold vehicles due for a workshop visit, for reminder letters.
 
     Per VIN sold here: the owner is the buyer of its latest sale with a
-    known buyer (by invoice date, then entry time); the last contact is the
+    known buyer (by invoice date, then entry time, unknown dates first,
+    then the larger customer id); the last contact is the
     later of its latest visit and latest invoice, on or before as_of. A
     vehicle is due when its last contact is more than due_days before
     as_of. address is null when the owner has no address row. Sales and visits are reduced to one row per VIN before they
@@ -276,10 +277,15 @@ def service_reminders(spark: SparkSession, tables_dir: str, as_of=None,
     day = F.lit(as_of)
     sales = _t(spark, tables_dir, "sales_raw").where(
         F.col("vin").isNotNull() & ((F.col("invoice_date") <= day) | F.col("invoice_date").isNull()))
+    # Latest sale first: known dates above unknown ones, ties to the larger id.
+    latest = F.struct(F.col("invoice_date").isNotNull(),
+                      F.coalesce("invoice_date", F.lit("1900-01-01").cast("date")),
+                      F.col("created_at").isNotNull(),
+                      F.coalesce("created_at", F.lit("1900-01-01").cast("timestamp_ntz")),
+                      F.col("customer_id"))
     owned = (sales.groupBy("vin").agg(
         F.max("invoice_date").alias("last_invoice"),
-        F.max_by("customer_id", F.when(F.col("customer_id").isNotNull(),
-                                       F.struct("invoice_date", "created_at"))).alias("customer_id")))
+        F.max_by("customer_id", F.when(F.col("customer_id").isNotNull(), latest)).alias("customer_id")))
     serviced = (_t(spark, tables_dir, "after_sales_raw")
                 .where(F.col("vin").isNotNull() & (F.col("service_date") <= day))
                 .groupBy("vin").agg(F.max("service_date").alias("last_service")))
@@ -520,7 +526,10 @@ AFTERSALES_MART_KEY_CONFLICTS_SQL = (
 SERVICE_REMINDERS_SQL = """
 WITH owned AS (
   SELECT vin, max(invoice_date) AS last_invoice,
-    arg_max(customer_id, struct_pack(d := invoice_date, c := created_at))
+    arg_max(customer_id, struct_pack(
+        a := invoice_date IS NOT NULL, b := coalesce(invoice_date, DATE '1900-01-01'),
+        c := created_at IS NOT NULL, d := coalesce(created_at, TIMESTAMP '1900-01-01'),
+        e := customer_id))
       FILTER (WHERE customer_id IS NOT NULL) AS customer_id
   FROM sales_raw
   WHERE vin IS NOT NULL AND (invoice_date <= DATE '2026-12-31' OR invoice_date IS NULL)
