@@ -43,6 +43,17 @@ class PreparedFeed:
     rows: DataFrame
     files: DataFrame
 
+    def cache(self) -> "PreparedFeed":
+        """Keep the parsed rows and file statuses in memory while several
+        actions use them; they are recomputed from the files if lost."""
+        self.rows = self.rows.persist()
+        self.files = self.files.persist()
+        return self
+
+    def release(self) -> None:
+        self.rows.unpersist()
+        self.files.unpersist()
+
     def loaded_rows(self) -> DataFrame:
         """Rows with a valid key from files that load."""
         loaded = self.files.where(F.col("status") == "LOADED").select("source_file")
@@ -157,7 +168,7 @@ def replay(base: DataFrame, lines: DataFrame, run_ts: _dt.datetime,
     order to `base`, skipping failing files; returns (table, prepared)."""
     if up_to is not None:
         lines = lines.where(feed_source.feed_date("source_file") <= F.lit(up_to))
-    prepared = prepare_feed(lines)
+    prepared = prepare_feed(lines).cache()
     return upsert_addresses(base, prepared.loaded_rows(), run_ts), prepared
 
 
@@ -275,7 +286,7 @@ def ingest_address_feed(spark: SparkSession, tables_dir: str, source_file: str |
             raise FileNotFoundError("no address feed file has landed")
         source_file = first[0]["source_file"]
     file_lines = lines.where(F.col("source_file") == F.lit(source_file))
-    prepared = prepare_feed(file_lines)
+    prepared = prepare_feed(file_lines).cache()
     status = prepared.files.select("status", "reason").collect()
     if not status:
         raise FileNotFoundError(f"feed file not found: {source_file}")

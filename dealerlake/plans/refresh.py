@@ -41,10 +41,11 @@ def daily_refresh(spark: SparkSession, tables_dir: str, day=None, as_of=None, ru
     base = addresses.read()
     if base is None:
         base = read_table(spark, tables_dir, "customer_addresses")
-    prepared = prepare_feed(day_lines)
+    prepared = prepare_feed(day_lines).cache()
     new_addresses, addr_published = publish_addresses(
         lake, upsert_addresses(base, prepared.loaded_rows(), run_ts))
     log_feed_files(lake, prepared.files, run_ts)
+    prepared.release()
     current_addresses = addresses.read() if addr_published else base
 
     written = clean_tables(spark, tables_dir, lake, as_of, run_ts)

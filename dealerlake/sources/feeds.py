@@ -16,7 +16,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealerlake.config import (FEED_FILE_PATTERN, FEED_OPTIONAL_COLUMNS,
+from dealerlake.config import (FEED_FILE_PATTERN, FEED_FILE_PREFIX, FEED_OPTIONAL_COLUMNS,
                                FEED_REQUIRED_COLUMNS)
 from dealerlake.functions.text import strip_ws
 from dealerlake.functions.numbers import parse_integer_key
@@ -69,7 +69,7 @@ def select_daily_feed(lines: DataFrame, day: _dt.date | str) -> DataFrame:
     picked = lines.where(feed_date("source_file") == F.lit(day))
     if picked.limit(1).count() == 0:
         raise FileNotFoundError(f"no address feed file for {day:%Y-%m-%d} "
-                                f"({'customer_addresses_'}{day:%Y%m%d}.csv)")
+                                f"({FEED_FILE_PREFIX}{day:%Y%m%d}.csv)")
     return picked.select("source_file", "line_no", "line")
 
 
@@ -80,8 +80,9 @@ def parse_feed_day(day: _dt.date | str) -> _dt.date:
     if isinstance(day, _dt.date):
         return day
     text = str(day).strip()
-    for fmt in ("%Y-%m-%d", "%Y%m%d"):
-        if re.fullmatch(r"\d{4}-\d{2}-\d{2}" if "-" in fmt else r"\d{8}", text):
+    shapes = ((r"[0-9]{4}-[0-9]{2}-[0-9]{2}", "%Y-%m-%d"), (r"[0-9]{8}", "%Y%m%d"))
+    for shape, fmt in shapes:
+        if re.fullmatch(shape, text):
             try:
                 return _dt.datetime.strptime(text, fmt).date()
             except ValueError:

@@ -68,7 +68,15 @@ def start(spark: SparkSession, landing_dir: str, lake_dir: str, checkpoint_dir:
         if table.has_tag(tag):
             return
         ts = now_ts()
-        prepared = prepare_feed(lines_of_files(batch))
+        lines = lines_of_files(batch).persist()
+        prepared = prepare_feed(lines).cache()
+        try:
+            _apply_files(prepared, batch_id, tag, ts)
+        finally:
+            prepared.release()
+            lines.unpersist()
+
+    def _apply_files(prepared, batch_id: int, tag: str, ts) -> None:
         files = prepared.files.select("source_file", "status", "reason").collect()
         if not files:
             return
