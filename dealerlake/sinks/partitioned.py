@@ -15,12 +15,12 @@ import re
 import uuid
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dealerlake import schemas
+from dealerlake.sinks.paths import child_folders, path_exists
 
 NULL_PART = "__null__"
 _PART_COL = "_part"
@@ -54,10 +54,9 @@ class PartitionedTable:
         return f"{self.root}/_manifest"
 
     def _manifest(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-        except AnalysisException:
+        if not path_exists(self.spark, self.manifest_path):
             return None
+        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
 
     def _current_entries(self) -> tuple[int, dict[str, str]]:
         manifest = self._manifest()
@@ -105,11 +104,9 @@ class PartitionedTable:
         # No repartition by partition value: a hot month would become one
         # task. Each task writes the partitions it holds.
         rows.write.mode("errorifexists").partitionBy(_PART_COL).parquet(folder)
-        try:
-            written = {str(r[0]) for r in
-                       self.spark.read.parquet(folder).select(_PART_COL).distinct().collect()}
-        except AnalysisException:  # nothing written: every listed partition is now empty
-            written = set()
+        prefix = f"{_PART_COL}="
+        written = {name[len(prefix):] for name in child_folders(self.spark, folder)
+                   if name.startswith(prefix)}
         version, entries = self._current_entries()
         for p in parts:
             entries.pop(p, None)

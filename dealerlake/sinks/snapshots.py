@@ -14,12 +14,12 @@ import datetime as _dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dealerlake import schemas
+from dealerlake.sinks.paths import path_exists
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("version", T.LongType(), False),
@@ -55,10 +55,9 @@ class SnapshotTable:
         return f"{self.root}/_manifest"
 
     def _manifest(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-        except AnalysisException:
+        if not path_exists(self.spark, self.manifest_path):
             return None
+        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
 
     def current(self) -> tuple[int, str, str | None] | None:
         """(version, path, tag) of the newest published version, if any."""
