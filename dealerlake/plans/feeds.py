@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealerlake import schemas
-from dealerlake.config import resolve_run_ts
+from dealerlake.config import FEED_FILE_PREFIX, resolve_run_ts
 from dealerlake.functions.audit import audit_timestamp
 from dealerlake.functions.text import strip_ws
 from dealerlake.operators.constraints import violations
@@ -27,6 +27,7 @@ from dealerlake.operators.ordering import nulls_last_key
 from dealerlake.session import workspace
 from dealerlake.sinks.snapshots import Lake
 from dealerlake.sources import feeds as feed_source
+from dealerlake.sources.landing import retire_files
 from dealerlake.sources.tables import read_table
 
 POSITION = ("feed_date", "source_file", "line_no")
@@ -302,6 +303,40 @@ def ingest_address_feed(spark: SparkSession, tables_dir: str, source_file: str |
     return base
 
 
+def ingest_landed_feeds(spark: SparkSession, landing_dir: str, lake_dir: str, base_tables_dir: str,
+                        day=None, archive_dir: str | None = None, run_ts=None) -> DataFrame:
+    """Load the feed files landed for `day` under a landing folder (any
+    branch folder) into the address table kept in `lake_dir`.
+
+    The first load starts from the address table in `base_tables_dir`.
+    Files are applied in path order with the rules of the single-file load;
+    failing files are skipped and logged. The new table is published only
+    when its keys and limits hold; then the loaded files are moved to the
+    archive folder. No file for the day is an error. Returns the table.
+    """
+    run_ts = resolve_run_ts(run_ts)
+    day = feed_source.parse_feed_day(day) if day is not None else _dt.date.today()
+    lake = Lake(spark, lake_dir)
+    pattern = f"{FEED_FILE_PREFIX}{day:%Y%m%d}.csv"
+    lines = feed_source.read_landed_files(spark, landing_dir, pattern)
+    if lines.limit(1).count() == 0:
+        raise FileNotFoundError(f"no address feed file for {day:%Y-%m-%d} under {landing_dir}")
+    prepared = prepare_feed(lines).cache()
+    try:
+        table = upsert_addresses(_base(spark, lake, base_tables_dir), prepared.loaded_rows(), run_ts)
+        rows, published = publish_addresses(lake, table)
+        log_feed_files(lake, prepared.files, run_ts)
+        loaded = [r["source_file"] for r in prepared.files.where(F.col("status") == "LOADED")
+                  .select("source_file").collect()]
+    finally:
+        prepared.release()
+    if not published:
+        raise ValueError("address table breaks its keys or limits; not published")
+    if archive_dir:
+        retire_files(spark, loaded, landing_dir, archive_dir)
+    return rows
+
+
 def replay_address_feeds(spark: SparkSession, tables_dir: str, run_ts=None,
                          lake_dir: str | None = None) -> DataFrame:
     """Backfill: apply every landed feed file in feed order in one run,

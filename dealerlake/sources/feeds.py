@@ -42,12 +42,29 @@ def read_landed_files(spark: SparkSession, folder: str, glob: str = "*.csv") ->
     Each file is read whole (wholetext), which keeps exact line numbers;
     daily feed files are small, and many files are read in parallel.
     """
-    files = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-             .option("pathGlobFilter", glob).text(folder)
+    files = (spark.read.option("recursiveFileLookup", True)
+             .option("pathGlobFilter", glob).text(folder, wholetext=True)
              .select(F.col("_metadata.file_path").alias("source_file"), F.col("value")))
     return lines_of_files(files)
 
 
+def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read one feed file with Spark's CSV reader: header first, every
+    column as text, separator ';' when the header holds one, else ','.
+    Header names come back trimmed and lower-cased.
+
+    For a single file; folders of files whose headers differ are read with
+    read_landed_files, since the CSV reader matches columns by position.
+    """
+    header = spark.read.text(path).limit(1).collect()
+    if not header:
+        raise ValueError(f"empty feed file: {path}")
+    sep = ";" if ";" in header[0][0] else ","
+    df = (spark.read.option("header", True).option("sep", sep).option("quote", '"')
+          .option("escape", '"').option("inferSchema", False).csv(path))
+    return df.toDF(*[c.strip().lower() for c in df.columns])
+
+
 def lines_of_files(files: DataFrame) -> DataFrame:
     """(source_file, value = whole text) to one row per physical line.
 

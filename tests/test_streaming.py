@@ -66,3 +66,24 @@ def test_stream_applies_each_file_once_in_feed_order(spark, tmp_path):
     assert late[4].address == "Fourth"
     ids = [r.id for r in late.values()]
     assert len(ids) == len(set(ids))
+
+
+def test_batch_load_of_landed_files_for_a_day(spark, tmp_path):
+    from dealerlake.plans import feeds
+    from dealerlake.sources.feeds import read_feed_csv
+    root = str(tmp_path)
+    base_dir = f"{root}/tables"
+    spark.createDataFrame([(5, 1, "Old 1", "Town", "Prov", dt.datetime(2020, 1, 1), None)],
+                          schemas.CUSTOMER_ADDRESSES).write.parquet(f"{base_dir}/customer_addresses.parquet")
+    land(f"{root}/landing", "b1", "20260301", HEADER + "1;1;New 1;City;P;\r\n2;2;Second;C;P;\r\n", 1)
+    land(f"{root}/landing", "b2", "20260301", " Customer_ID ,Address,City,Province\n1,\"Last, 1\",C,P\n", 2)
+    other = land(f"{root}/landing", "b1", "20260302", HEADER + "1;1;Next day;C;P;\n", 3)
+    rows = feeds.ingest_landed_feeds(spark, f"{root}/landing", f"{root}/lake", base_dir,
+                                     day="2026-03-01", archive_dir=f"{root}/archive",
+                                     run_ts=dt.datetime(2026, 3, 1, 6))
+    got = {r.customer_id: (r.id, r.address, r.ingested_at) for r in rows.collect()}
+    assert got == {1: (5, "Last, 1", dt.datetime(2026, 3, 1, 6)), 2: (6, "Second", dt.datetime(2026, 3, 1, 6))}
+    assert sorted(os.listdir(f"{root}/archive")) == ["b1", "b2"] and os.path.exists(other)
+    csv = read_feed_csv(spark, os.path.join(root, "archive", "b2", "customer_addresses_20260301.csv"))
+    assert csv.columns == ["customer_id", "address", "city", "province"]
+    assert [tuple(r) for r in csv.collect()] == [("1", "Last, 1", "C", "P")]
