@@ -101,9 +101,11 @@ class PartitionedTable:
         stamp = f"{_dt.datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         folder = f"{self.root}/data/{stamp}"
         rows = schemas.conform(df, self.schema).withColumn(_PART_COL, self.part_token())
-        # No repartition by partition value: a hot month would become one
-        # task. Each task writes the partitions it holds.
-        rows.write.mode("errorifexists").partitionBy(_PART_COL).parquet(folder)
+        # Rebalance by partition value: adaptive execution splits a hot
+        # month over several tasks and packs small months together, so files
+        # come out near the advisory size instead of one per task and month.
+        rows.hint("rebalance", _PART_COL).write.mode("errorifexists") \
+            .partitionBy(_PART_COL).parquet(folder)
         prefix = f"{_PART_COL}="
         written = {name[len(prefix):] for name in child_folders(self.spark, folder)
                    if name.startswith(prefix)}

@@ -98,6 +98,10 @@ class SnapshotTable:
             df = schemas.conform(df, self.schema)
         path = f"{self.root}/data/{_dt.datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         written = Observation(f"rows-{uuid.uuid4().hex[:8]}")
+        if self.partition_by:
+            # Files near the advisory size per partition value: neither one
+            # tiny file per task and value nor one huge file for a hot value.
+            df = df.hint("rebalance", *self.partition_by)
         writer = df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
