@@ -56,13 +56,14 @@ def start_daily_counts(spark: SparkSession, visits_stream: DataFrame, table_dir:
                        checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Running visits and tickets per entry day and service type.
 
-    A streaming aggregation over one-day event-time windows of created_at,
+    A streaming aggregation over one-day event-time windows of the
+    zone-less created_at (calendar days whatever the session time zone),
     in update mode: each micro-batch emits the windows it changed, which
     replace their rows in the published table. No watermark, so late rows
     still count in their own day; the state holds one row per (day, type).
     """
     counts = (visits_stream.where(F.col("created_at").isNotNull())
-              .groupBy(F.window(F.col("created_at").cast("timestamp"), "1 day").alias("w"),
+              .groupBy(F.window("created_at", "1 day").alias("w"),
                        trim_upper("service_type").alias("service_type"))
               .agg(F.count(F.lit(1)).alias("visits"), F.count("service_ticket").alias("tickets"))
               .select(F.to_date(F.col("w.start")).alias("day"), "service_type", "visits", "tickets"))
