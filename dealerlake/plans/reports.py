@@ -303,6 +303,45 @@ def service_reminders(spark: SparkSession, tables_dir: str, as_of=None,
                     F.datediff(day, F.col("last_contact")).alias("days_since")))
 
 
+def _purchase_order(latest_first: bool):
+    """Sort key of a purchase: invoice date, entry time, vin, each as (is
+    known, value) with unknown values filled so no field is null. min_by
+    takes the first purchase with unknown values last; with latest_first,
+    max_by takes the latest with unknown values lowest."""
+    fills = (("invoice_date", "1900-01-01", "date"), ("created_at", "1900-01-01 00:00:00", "timestamp_ntz"),
+             ("vin", "", "string"))
+    parts = []
+    for c, fill, kind in fills:
+        col = F.col(c)
+        flag = col.isNotNull() if latest_first else col.isNull()
+        parts += [flag, F.coalesce(col, F.lit(fill).cast(kind))]
+    return F.struct(*parts)
+
+
+def repeat_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers with more than one valid purchase, for loyalty offers.
+
+    Per buyer: purchases, distinct vehicles, spend, first and latest
+    invoice date, and the models of the first and latest purchase (by
+    invoice date, entry time, then vin). One aggregation per buyer with
+    partial combining, so a fleet buyer is never one task's whole input.
+    """
+    valid = valid_sales(_t(spark, tables_dir, "sales_raw")).where(F.col("customer_id").isNotNull())
+    per_buyer = (valid.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("purchases"),
+        F.count_distinct("vin").alias("vehicles"),
+        F.sum("price_clean").alias("spend"),
+        F.min("invoice_date").alias("first_invoice"),
+        F.max("invoice_date").alias("last_invoice"),
+        F.min_by("model", _purchase_order(False)).alias("first_model"),
+        F.max_by("model", _purchase_order(True)).alias("last_model"))
+        .where(F.col("purchases") > 1))
+    people = _t(spark, tables_dir, "customers_raw").select(F.col("id").alias("customer_id"), "name")
+    return per_buyer.join(people, "customer_id", "left").select(
+        "customer_id", "name", "purchases", "vehicles", F.col("spend").cast("long"),
+        "first_invoice", "last_invoice", "first_model", "last_model")
+
+
 # ---------------------------------------------------------------- mart reviews
 
 
@@ -552,3 +591,21 @@ LEFT JOIN customers_raw c ON c.id = d.customer_id
 LEFT JOIN customer_addresses a ON a.customer_id = d.customer_id
 WHERE d.last_contact IS NOT NULL AND date_diff('day', d.last_contact, DATE '2026-12-31') > 180
 """
+
+REPEAT_BUYERS_SQL = _VALID + """
+, b AS (
+  SELECT customer_id, count(*) AS purchases, count(DISTINCT vin) AS vehicles,
+    CAST(sum(price_clean) AS BIGINT) AS spend,
+    min(invoice_date) AS first_invoice, max(invoice_date) AS last_invoice,
+    arg_min_null(model, struct_pack(a := invoice_date IS NULL, b := coalesce(invoice_date, DATE '1900-01-01'),
+                               c := created_at IS NULL, d := coalesce(created_at, TIMESTAMP '1900-01-01'),
+                               e := vin IS NULL, f := coalesce(vin, ''))) AS first_model,
+    arg_max_null(model, struct_pack(a := invoice_date IS NOT NULL, b := coalesce(invoice_date, DATE '1900-01-01'),
+                               c := created_at IS NOT NULL, d := coalesce(created_at, TIMESTAMP '1900-01-01'),
+                               e := vin IS NOT NULL, f := coalesce(vin, ''))) AS last_model
+  FROM valid WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) > 1
+)
+SELECT b.customer_id, c.name, b.purchases, b.vehicles, b.spend, b.first_invoice, b.last_invoice,
+  b.first_model, b.last_model
+FROM b LEFT JOIN customers_raw c ON c.id = b.customer_id
+"""

@@ -42,6 +42,7 @@ CASES = {
                                       reports.AFTERSALES_MART_KEY_CONFLICTS_SQL),
     "quality_counts": (quality.quality_counts, quality.QUALITY_COUNTS_SQL),
     "service_reminders": (reports.service_reminders, reports.SERVICE_REMINDERS_SQL),
+    "repeat_buyers": (reports.repeat_buyers, reports.REPEAT_BUYERS_SQL),
     "address_table_violations": (quality.address_table_violations,
                                  quality.ADDRESS_TABLE_VIOLATIONS_SQL),
 }
