@@ -43,6 +43,8 @@ def flag_later_duplicates(df: DataFrame, group_cols: Sequence[str],
     cols = list(df.columns)
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     counted = counted.withColumn("_ord", nulls_last_key(*order_cols))
+    # The group columns are renamed on the aggregated side: both sides come
+    # from one frame, and equal names would make the join condition ambiguous.
     first = (counted.groupBy(*group_cols).agg(F.min("_ord").alias("_first"))
              .select(*[F.col(c).alias(f"_g_{c}") for c in group_cols], "_first"))
     cond = None
