@@ -22,6 +22,12 @@ SESSION_DEFAULTS: dict[str, str] = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Settings read only when a session starts: checkpoint files of the label
+# rounds and id assignment are removed once nothing refers to them.
+STARTUP_DEFAULTS: dict[str, str] = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 
 def build_session(app_name: str = "dealerlake", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -29,7 +35,7 @@ def build_session(app_name: str = "dealerlake", master: str | None = None,
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**SESSION_DEFAULTS, **(conf or {})}.items():
+    for key, value in {**STARTUP_DEFAULTS, **SESSION_DEFAULTS, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     apply_job_settings(spark)
