@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealerlake.session import checkpoint_root
+
 
 def star_edges(links: DataFrame, node: str, via: str) -> DataFrame:
     """Edges (src, dst) joining every node of a `via` group to the group's
@@ -67,6 +69,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     `nodes` has column `node`; `edges` has `src` and `dst` (undirected).
     Returns (node, component).
     """
+    checkpoint_root(edges.sparkSession)
     current = _canonical(edges, "src", "dst").checkpoint(eager=True)
     for _ in range(max_rounds):
         rewired = _small_star(_large_star(current)).checkpoint(eager=True)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dealerlake.session import checkpoint_root
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -22,6 +24,7 @@ def with_dense_index(df: DataFrame, order_cols: Sequence[str], start: int,
     partition. The numbered rows are checkpointed to the shared checkpoint
     folder so a lost executor cannot renumber them.
     """
+    checkpoint_root(df.sparkSession)
     ranged = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
     tagged = (ranged.withColumn("_mid", F.monotonically_increasing_id())
               .withColumn("_pid", F.shiftright(F.col("_mid"), _LOCAL_BITS))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealerlake.operators.components import connected_components, star_edges
-from dealerlake.session import checkpoint_root
 from dealerlake.sources.tables import read_table
 
 
@@ -22,7 +21,6 @@ def vehicle_customer_components(spark: SparkSession, tables_dir: str) -> DataFra
     """Each linked customer's component (its smallest customer id) and the
     component's size. Customers sharing a vehicle, as buyers or visitors,
     are connected; components are the transitive closure."""
-    checkpoint_root(spark)  # the label rounds checkpoint to the shared folder
     links = customer_vehicle_links(read_table(spark, tables_dir, "sales_raw"),
                                    read_table(spark, tables_dir, "after_sales_raw"))
     nodes = links.select(F.col("customer_id").alias("node")).distinct()
