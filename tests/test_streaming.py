@@ -87,3 +87,43 @@ def test_batch_load_of_landed_files_for_a_day(spark, tmp_path):
     csv = read_feed_csv(spark, os.path.join(root, "archive", "b2", "customer_addresses_20260301.csv"))
     assert csv.columns == ["customer_id", "address", "city", "province"]
     assert [tuple(r) for r in csv.collect()] == [("1", "Last, 1", "C", "P")]
+
+
+def test_sales_mart_stream_rewrites_only_touched_months(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from dealerlake.streaming import sales_mart
+    root = str(tmp_path)
+    landing = f"{root}/landing"
+
+    def land_sales(rows):
+        spark.createDataFrame(rows, schemas.SALES_RAW).coalesce(1).write.mode("append").parquet(landing)
+
+    def run():
+        stream = spark.readStream.schema(schemas.SALES_RAW).option("maxFilesPerTrigger", 1).parquet(landing)
+        sales_mart.start(spark, stream, f"{root}/lake", f"{root}/ckpt").awaitTermination()
+        return {(r.periode, r["class"], r.model): (r.total, r.updated_at)
+                for r in sales_mart.current_mart(spark, f"{root}/lake").collect()}
+
+    d, ts = dt.date, dt.datetime
+    land_sales([("V1", 1, "A", d(2025, 1, 5), "120.000.000", ts(2025, 1, 5)),
+                ("V2", 2, "A", d(2025, 2, 5), "300.000.000", ts(2025, 2, 5))])
+    land_sales([("V3", 3, "B", d(2025, 2, 9), "500,000,000", ts(2025, 2, 9)),
+                ("V5", 5, "C", d(2025, 3, 1), "90.000.000", ts(2025, 3, 1))])
+    first = run()
+    assert {k: v[0] for k, v in first.items()} == {
+        ("2025-01", "LOW", "A"): 120000000, ("2025-02", "MEDIUM", "A"): 300000000,
+        ("2025-02", "HIGH", "B"): 500000000, ("2025-03", "UNKNOWN", "C"): 90000000}
+    assert run() == first, "a restart with nothing new changes nothing"
+    # A late entry for January, and a duplicate of the February sale of V2.
+    land_sales([("V4", 4, "A", d(2025, 1, 20), "130.000.000", ts(2025, 6, 1)),
+                ("V9", 2, "A", d(2025, 2, 5), "300,000,000", ts(2025, 6, 1))])
+    later = run()
+    assert later[("2025-01", "LOW", "A")][0] == 250000000
+    assert later[("2025-02", "MEDIUM", "A")][0] == 300000000
+    assert later[("2025-01", "LOW", "A")][1] != first[("2025-01", "LOW", "A")][1]
+    assert later[("2025-03", "UNKNOWN", "C")] == first[("2025-03", "UNKNOWN", "C")], \
+        "a month the batch does not touch keeps its rows and stamp"
+    clean = sales_mart.current_sales_clean(spark, f"{root}/lake")
+    assert {r.vin: r.is_duplicate for r in clean.collect()} == {
+        "V1": False, "V2": False, "V3": False, "V4": False, "V5": False, "V9": True}
+    assert clean.where(F.col("vin") == "V9").count() == 1
