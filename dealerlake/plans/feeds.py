@@ -247,9 +247,17 @@ def _base(spark: SparkSession, lake: Lake, tables_dir: str) -> DataFrame:
 FEED_LOG_COLUMNS = ("source_file", "status", "reason", "run_ts")
 
 
-def log_feed_files(lake: Lake, files: DataFrame, run_ts: _dt.datetime) -> None:
-    """Append file outcomes to the feed log; a LOADED file counts as retired."""
-    (files.select("source_file", "status", "reason", audit_timestamp(run_ts).alias("run_ts"))
+def log_feed_files(lake: Lake, files: DataFrame, run_ts: _dt.datetime,
+                   published: bool = True) -> None:
+    """Append file outcomes to the feed log; a LOADED file counts as retired.
+
+    When the resulting table was refused by its checks, every file is
+    logged as FAILED with reason TABLE_CHECK: nothing of it was applied.
+    """
+    status = F.col("status") if published else F.lit("FAILED")
+    reason = F.col("reason") if published else F.lit("TABLE_CHECK")
+    (files.select("source_file", status.alias("status"), reason.alias("reason"),
+                  audit_timestamp(run_ts).alias("run_ts"))
      .coalesce(1).write.mode("append").parquet(f"{lake.root}/feed_log"))
 
 
@@ -297,10 +305,8 @@ def ingest_address_feed(spark: SparkSession, tables_dir: str, source_file: str |
         return base
     table = upsert_addresses(base, prepared.loaded_rows(), run_ts)
     rows, published = publish_addresses(lake, table)
-    if published:
-        log_feed_files(lake, prepared.files, run_ts)
-        return rows
-    return base
+    log_feed_files(lake, prepared.files, run_ts, published)
+    return rows if published else base
 
 
 def ingest_landed_feeds(spark: SparkSession, landing_dir: str, lake_dir: str, base_tables_dir: str,
@@ -325,7 +331,7 @@ def ingest_landed_feeds(spark: SparkSession, landing_dir: str, lake_dir: str, ba
     try:
         table = upsert_addresses(_base(spark, lake, base_tables_dir), prepared.loaded_rows(), run_ts)
         rows, published = publish_addresses(lake, table)
-        log_feed_files(lake, prepared.files, run_ts)
+        log_feed_files(lake, prepared.files, run_ts, published)
         loaded = [r["source_file"] for r in prepared.files.where(F.col("status") == "LOADED")
                   .select("source_file").collect()]
     finally:
@@ -341,14 +347,13 @@ def replay_address_feeds(spark: SparkSession, tables_dir: str, run_ts=None,
                          lake_dir: str | None = None) -> DataFrame:
     """Backfill: apply every landed feed file in feed order in one run,
     publish the final table and log each file's outcome (skipped files
-    with their reason). Returns the final table."""
+    with their reason). Returns the final table; when its keys or limits
+    break, it is returned but not published, and the log says so."""
     run_ts = resolve_run_ts(run_ts)
     lake = Lake(spark, workspace(spark, lake_dir, "replay_address_feeds"))
     table, prepared = replay(_base(spark, lake, tables_dir), _lines(spark, tables_dir), run_ts)
     rows, published = publish_addresses(lake, table)
-    if not published:
-        raise ValueError("replayed address table breaks its keys or limits; not published")
-    log_feed_files(lake, prepared.files, run_ts)
+    log_feed_files(lake, prepared.files, run_ts, published)
     return rows
 
 

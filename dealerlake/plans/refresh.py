@@ -44,7 +44,7 @@ def daily_refresh(spark: SparkSession, tables_dir: str, day=None, as_of=None, ru
     prepared = prepare_feed(day_lines).cache()
     new_addresses, addr_published = publish_addresses(
         lake, upsert_addresses(base, prepared.loaded_rows(), run_ts))
-    log_feed_files(lake, prepared.files, run_ts)
+    log_feed_files(lake, prepared.files, run_ts, addr_published)
     prepared.release()
     current_addresses = addresses.read() if addr_published else base
 

@@ -66,3 +66,20 @@ def test_daily_refresh_without_a_feed_stops_before_writing(spark, sf0001, lake_d
     with pytest.raises(FileNotFoundError):
         refresh.daily_refresh(spark, sf0001, day="2001-01-01", lake_dir=lake_dir)
     assert not os.path.exists(lake_dir)
+
+
+def test_refused_replay_is_returned_logged_and_not_published(spark, tmp_path):
+    from dealerlake.plans import feeds
+    tables = str(tmp_path / "tables")
+    # Made-up address table that already breaks its key: customer 1 twice.
+    spark.createDataFrame([(1, 1, "A", "C", "P", None, None), (2, 1, "B", "C", "P", None, None)],
+                          schemas.CUSTOMER_ADDRESSES).write.parquet(f"{tables}/customer_addresses.parquet")
+    spark.createDataFrame([("in/b/customer_addresses_20260301.csv", 1, "customer_id;address;city;province"),
+                           ("in/b/customer_addresses_20260301.csv", 2, "3;New;C;P")],
+                          schemas.ADDRESS_FEED_LINES).write.parquet(f"{tables}/address_feed_lines.parquet")
+    lake = str(tmp_path / "lake")
+    rows = feeds.replay_address_feeds(spark, tables, run_ts=RUN_TS, lake_dir=lake)
+    assert sorted(r.customer_id for r in rows.collect()) == [1, 1, 3]
+    assert Lake(spark, lake).table("customer_addresses").read() is None
+    log = [(r.status, r.reason) for r in spark.read.parquet(f"{lake}/feed_log").collect()]
+    assert log == [("FAILED", "TABLE_CHECK")]
