@@ -48,8 +48,9 @@ def test_date_range_is_after_1920_and_not_after_as_of(spark):
 
 
 def test_customer_type_by_whole_words(spark):
+    # "CV Sentosa" is separated by a non-breaking space, also white space.
     df = one_col(spark, ["pt sinar", "Acme llc", "Koperasi Tani", "PT. Sinar", "Optima", "",
-                         None, "\tCV Maju", "Toko UDara", "yayasan"])
+                         None, "\tCV Sentosa", "Toko UDara", "yayasan"])
     assert column(df, customer_type("v")) == [
         "CORPORATE", "CORPORATE", "CORPORATE", "INDIVIDUAL", "INDIVIDUAL", "INDIVIDUAL",
         "UNKNOWN", "CORPORATE", "INDIVIDUAL", "CORPORATE"]
