@@ -71,23 +71,6 @@ def read_table_parallel(spark: SparkSession, url: str, table: str, properties: d
     return schemas.conform(df, declared) if declared is not None else df
 
 
-def extract_raw_tables(spark: SparkSession, url: str, lake_dir: str,
-                       properties: dict[str, str]) -> DataFrame:
-    """Copy the four operational tables into the lake as Parquet with their
-    declared schemas; one row per table with rows read and written, which
-    must be equal (an error otherwise)."""
-    report = []
-    for table, split in SPLIT_COLUMNS.items():
-        source_rows = int(_scalar(spark, url, f"SELECT COUNT(*) FROM {table}", properties))
-        df = read_table_parallel(spark, url, table, properties, split)
-        df.write.mode("overwrite").parquet(f"{lake_dir.rstrip('/')}/{table}.parquet")
-        written = spark.read.parquet(f"{lake_dir.rstrip('/')}/{table}.parquet").count()
-        if written != source_rows:
-            raise RuntimeError(f"{table}: read {source_rows} rows but wrote {written}")
-        report.append((table, source_rows, written))
-    return spark.createDataFrame(report, "table_name string, rows_read bigint, rows_written bigint")
-
-
 MART_DDL: dict[str, str] = {
     "dm_sales_summary": (
         "periode VARCHAR(7) NOT NULL, class VARCHAR(10) NOT NULL, model VARCHAR(50) NOT NULL, "

@@ -83,3 +83,18 @@ def test_refused_replay_is_returned_logged_and_not_published(spark, tmp_path):
     assert Lake(spark, lake).table("customer_addresses").read() is None
     log = [(r.status, r.reason) for r in spark.read.parquet(f"{lake}/feed_log").collect()]
     assert log == [("FAILED", "TABLE_CHECK")]
+
+
+def test_extract_raw_tables_copies_rows_and_types(spark, sf0001, tmp_path):
+    from collections import Counter
+
+    from dealerlake.plans import transfer
+    lake = str(tmp_path / "lake")
+    report = {r.table_name: (r.rows_read, r.rows_written)
+              for r in transfer.extract_raw_tables(spark, sf0001, lake_dir=lake).collect()}
+    for name in transfer.OPERATIONAL_TABLES:
+        source = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        copy = spark.read.parquet(f"{lake}/{name}.parquet")
+        assert copy.dtypes == [(f.name, f.dataType.simpleString()) for f in schemas.DECLARED[name]]
+        assert Counter(map(tuple, copy.collect())) == Counter(map(tuple, source.collect()))
+        assert report[name] == (source.count(), source.count())
