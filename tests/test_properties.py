@@ -68,3 +68,62 @@ def test_price_parsing_matches_the_rule(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r[0] for r in df.select(parse_grouped_number("v")).collect()]
     assert got == [model_price(v) for v in values]
+
+
+def model_dob(text, as_of=dt.date(2026, 12, 31)):
+    """The birth-date rule in plain Python: the first of four spellings that
+    fits the trimmed value, then only years after 1920 up to as_of."""
+    if text is None:
+        return None
+    t = text.strip()
+    for shape, fmt in ((r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", "%Y-%m-%d"),
+                       (r"[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}", "%Y/%m/%d"),
+                       (r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", "%d/%m/%Y"),
+                       (r"[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}", "%d-%m-%Y")):
+        if re.fullmatch(shape, t):
+            try:
+                d = dt.datetime.strptime(t, fmt).date()
+            except ValueError:
+                return None
+            return d if d.year > 1920 and d <= as_of else None
+    return None
+
+
+DOB_TEXT = st.one_of(
+    st.none(),
+    st.dates(min_value=dt.date(1900, 1, 1), max_value=dt.date(2030, 12, 31)).flatmap(
+        lambda d: st.sampled_from([f"{d:%Y-%m-%d}", f"{d.year}-{d.month}-{d.day}", f"{d:%Y/%m/%d}",
+                                   f"{d:%d/%m/%Y}", f"{d.day}-{d.month}-{d.year}", f"{d:%m/%d/%Y}",
+                                   f" {d:%d-%m-%Y}\t", f"{d:%y-%m-%d}"])),
+    st.text(alphabet="0123456789-/ ", max_size=12),
+)
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(DOB_TEXT, min_size=1, max_size=40))
+def test_birth_date_parsing_matches_the_rule(spark, values):
+    from dealerlake.functions import parse_date_multi, within_date_range
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    expr = within_date_range(parse_date_multi("v"), dt.date(2026, 12, 31))
+    assert [r[0] for r in df.select(expr).collect()] == [model_dob(v) for v in values]
+
+
+def model_type(name):
+    if name is None:
+        return "UNKNOWN"
+    words = name.upper().split()
+    forms = {"PT", "CV", "UD", "KOPERASI", "YAYASAN", "FIRMA", "LTD", "LLC"}
+    return "CORPORATE" if forms & set(words) else "INDIVIDUAL"
+
+
+NAME_TEXT = st.one_of(st.none(), st.lists(
+    st.sampled_from(["pt", "PT.", "Cv", "ud", "Koperasi", "firma", "Ltd.", "llc", "Sinar",
+                     "Tani", "é", "", " ", "\t"]), max_size=5).map(" ".join))
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(NAME_TEXT, min_size=1, max_size=40))
+def test_customer_type_matches_the_rule(spark, values):
+    from dealerlake.functions import customer_type
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    assert [r[0] for r in df.select(customer_type("v")).collect()] == [model_type(v) for v in values]
