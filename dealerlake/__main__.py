@@ -29,6 +29,7 @@ def main(argv: list[str] | None = None) -> None:
         if name == "ingest-feeds":
             p.add_argument("--landing", required=True, help="landing folder of feed files")
             p.add_argument("--archive", default=None, help="folder for applied files")
+            p.add_argument("--file", default=None, help="load this one feed file instead")
     args = parser.parse_args(argv)
     spark = build_session(f"dealerlake-{args.job}")
 
@@ -39,7 +40,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "ingest-feeds":
         from dealerlake.plans.feeds import ingest_landed_feeds
         out = ingest_landed_feeds(spark, args.landing, args.lake, args.tables, day=args.day,
-                                  archive_dir=args.archive, run_ts=args.run_ts)
+                                  archive_dir=args.archive, run_ts=args.run_ts, path=args.file)
     elif args.job == "clean-all":
         from dealerlake.plans.cleaning import clean_all
         out = clean_all(spark, args.tables, as_of=args.as_of, run_ts=args.run_ts, lake_dir=args.lake)

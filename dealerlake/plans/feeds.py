@@ -310,9 +310,11 @@ def ingest_address_feed(spark: SparkSession, tables_dir: str, source_file: str |
 
 
 def ingest_landed_feeds(spark: SparkSession, landing_dir: str, lake_dir: str, base_tables_dir: str,
-                        day=None, archive_dir: str | None = None, run_ts=None) -> DataFrame:
-    """Load the feed files landed for `day` under a landing folder (any
-    branch folder) into the address table kept in `lake_dir`.
+                        day=None, archive_dir: str | None = None, run_ts=None,
+                        path: str | None = None) -> DataFrame:
+    """Load the feed files landed for `day` (default today) under a landing
+    folder (any branch folder), or the one file at `path`, into the address
+    table kept in `lake_dir`.
 
     The first load starts from the address table in `base_tables_dir`.
     Files are applied in path order with the rules of the single-file load;
@@ -321,12 +323,17 @@ def ingest_landed_feeds(spark: SparkSession, landing_dir: str, lake_dir: str, ba
     archive folder. No file for the day is an error. Returns the table.
     """
     run_ts = resolve_run_ts(run_ts)
-    day = feed_source.parse_feed_day(day) if day is not None else _dt.date.today()
     lake = Lake(spark, lake_dir)
-    pattern = f"{FEED_FILE_PREFIX}{day:%Y%m%d}.csv"
-    lines = feed_source.read_landed_files(spark, landing_dir, pattern)
+    if path is not None:
+        lines = feed_source.read_landed_file(spark, path)
+        missing = f"feed file not found or empty: {path}"
+    else:
+        day = feed_source.parse_feed_day(day) if day is not None else _dt.date.today()
+        pattern = f"{FEED_FILE_PREFIX}{day:%Y%m%d}.csv"
+        lines = feed_source.read_landed_files(spark, landing_dir, pattern)
+        missing = f"no address feed file for {day:%Y-%m-%d} under {landing_dir}"
     if lines.limit(1).count() == 0:
-        raise FileNotFoundError(f"no address feed file for {day:%Y-%m-%d} under {landing_dir}")
+        raise FileNotFoundError(missing)
     prepared = prepare_feed(lines).cache()
     try:
         table = upsert_addresses(_base(spark, lake, base_tables_dir), prepared.loaded_rows(), run_ts)

@@ -36,6 +36,13 @@ def _no_cr(line: Column) -> Column:
     return F.regexp_replace(line, "\r", "")
 
 
+def read_landed_file(spark: SparkSession, path: str) -> DataFrame:
+    """Read one named feed file into (source_file, line_no, line)."""
+    files = (spark.read.text(path, wholetext=True)
+             .select(F.col("_metadata.file_path").alias("source_file"), F.col("value")))
+    return lines_of_files(files)
+
+
 def read_landed_files(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
     """Read landed CSV files under a folder into (source_file, line_no, line).
 

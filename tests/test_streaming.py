@@ -127,3 +127,19 @@ def test_sales_mart_stream_rewrites_only_touched_months(spark, tmp_path):
     assert {r.vin: r.is_duplicate for r in clean.collect()} == {
         "V1": False, "V2": False, "V3": False, "V4": False, "V5": False, "V9": True}
     assert clean.where(F.col("vin") == "V9").count() == 1
+
+
+def test_batch_load_of_one_named_file(spark, tmp_path):
+    import pytest
+    from dealerlake.plans import feeds
+    root = str(tmp_path)
+    base_dir = f"{root}/tables"
+    spark.createDataFrame([(5, 1, "Old 1", "Town", "Prov", None, None)],
+                          schemas.CUSTOMER_ADDRESSES).write.parquet(f"{base_dir}/customer_addresses.parquet")
+    named = land(f"{root}/landing", "b1", "20260301", HEADER + "1;1;Named;C;P;\n", 1)
+    land(f"{root}/landing", "b2", "20260301", HEADER + "1;1;Other;C;P;\n", 2)
+    rows = feeds.ingest_landed_feeds(spark, f"{root}/landing", f"{root}/lake", base_dir, path=named)
+    assert [r.address for r in rows.collect()] == ["Named"]
+    with pytest.raises(Exception):
+        feeds.ingest_landed_feeds(spark, f"{root}/landing", f"{root}/lake", base_dir,
+                                  path=f"{root}/landing/b9/customer_addresses_20260301.csv")
