@@ -164,12 +164,18 @@ def upsert_addresses(base: DataFrame, rows: DataFrame, run_ts: _dt.datetime,
 
 
 def replay(base: DataFrame, lines: DataFrame, run_ts: _dt.datetime,
-           up_to: _dt.date | None = None) -> tuple[DataFrame, PreparedFeed]:
+           up_to: _dt.date | None = None, cache: bool = False) -> tuple[DataFrame, PreparedFeed]:
     """Apply every feed file (optionally only those up to a day) in feed
-    order to `base`, skipping failing files; returns (table, prepared)."""
+    order to `base`, skipping failing files; returns (table, prepared).
+
+    With cache, the parsed feed is kept in memory for the caller's several
+    actions, and the caller releases it.
+    """
     if up_to is not None:
         lines = lines.where(feed_source.feed_date("source_file") <= F.lit(up_to))
-    prepared = prepare_feed(lines).cache()
+    prepared = prepare_feed(lines)
+    if cache:
+        prepared.cache()
     return upsert_addresses(base, prepared.loaded_rows(), run_ts), prepared
 
 
@@ -296,16 +302,19 @@ def ingest_address_feed(spark: SparkSession, tables_dir: str, source_file: str |
         source_file = first[0]["source_file"]
     file_lines = lines.where(F.col("source_file") == F.lit(source_file))
     prepared = prepare_feed(file_lines).cache()
-    status = prepared.files.select("status", "reason").collect()
-    if not status:
-        raise FileNotFoundError(f"feed file not found: {source_file}")
-    base = _base(spark, lake, tables_dir)
-    if status[0]["status"] != "LOADED":
-        log_feed_files(lake, prepared.files, run_ts)
-        return base
-    table = upsert_addresses(base, prepared.loaded_rows(), run_ts)
-    rows, published = publish_addresses(lake, table)
-    log_feed_files(lake, prepared.files, run_ts, published)
+    try:
+        status = prepared.files.select("status", "reason").collect()
+        if not status:
+            raise FileNotFoundError(f"feed file not found: {source_file}")
+        base = _base(spark, lake, tables_dir)
+        if status[0]["status"] != "LOADED":
+            log_feed_files(lake, prepared.files, run_ts)
+            return base
+        table = upsert_addresses(base, prepared.loaded_rows(), run_ts)
+        rows, published = publish_addresses(lake, table)
+        log_feed_files(lake, prepared.files, run_ts, published)
+    finally:
+        prepared.release()
     return rows if published else base
 
 
@@ -358,9 +367,13 @@ def replay_address_feeds(spark: SparkSession, tables_dir: str, run_ts=None,
     break, it is returned but not published, and the log says so."""
     run_ts = resolve_run_ts(run_ts)
     lake = Lake(spark, workspace(spark, lake_dir, "replay_address_feeds"))
-    table, prepared = replay(_base(spark, lake, tables_dir), _lines(spark, tables_dir), run_ts)
-    rows, published = publish_addresses(lake, table)
-    log_feed_files(lake, prepared.files, run_ts, published)
+    table, prepared = replay(_base(spark, lake, tables_dir), _lines(spark, tables_dir), run_ts,
+                             cache=True)
+    try:
+        rows, published = publish_addresses(lake, table)
+        log_feed_files(lake, prepared.files, run_ts, published)
+    finally:
+        prepared.release()
     return rows
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dealerlake.config import resolve_as_of, resolve_run_ts
 from dealerlake.functions import year_period
 from dealerlake.plans.cleaning import clean_tables
-from dealerlake.plans.feeds import (log_feed_files, latest_landed_day, prepare_feed,
+from dealerlake.plans.feeds import (latest_landed_day, log_feed_files, prepare_feed,
                                     publish_addresses, upsert_addresses)
 from dealerlake.plans.marts import aftersales_mart_frame, refresh, sales_mart_frame
 from dealerlake.session import workspace
@@ -42,10 +42,12 @@ def daily_refresh(spark: SparkSession, tables_dir: str, day=None, as_of=None, ru
     if base is None:
         base = read_table(spark, tables_dir, "customer_addresses")
     prepared = prepare_feed(day_lines).cache()
-    new_addresses, addr_published = publish_addresses(
-        lake, upsert_addresses(base, prepared.loaded_rows(), run_ts))
-    log_feed_files(lake, prepared.files, run_ts, addr_published)
-    prepared.release()
+    try:
+        new_addresses, addr_published = publish_addresses(
+            lake, upsert_addresses(base, prepared.loaded_rows(), run_ts))
+        log_feed_files(lake, prepared.files, run_ts, addr_published)
+    finally:
+        prepared.release()
     current_addresses = addresses.read() if addr_published else base
 
     written = clean_tables(spark, tables_dir, lake, as_of, run_ts)
