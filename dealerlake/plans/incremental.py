@@ -13,6 +13,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dealerlake import schemas
 from dealerlake.functions import audit_timestamp, month_period
@@ -36,8 +37,8 @@ def sales_mart_store(spark: SparkSession, root: str) -> PartitionedTable:
     return PartitionedTable(spark, f"{root}/dm_sales_summary", schemas.DM_SALES_SUMMARY, "periode")
 
 
-def _with_month(schema):
-    from pyspark.sql import types as T
+def _with_month(schema: T.StructType) -> T.StructType:
+    """A schema plus the invoice month the table is partitioned by."""
     return T.StructType(schema.fields + [T.StructField("periode", T.StringType(), True)])
 
 
