@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealerlake.config import (FEED_FILE_PATTERN, FEED_FILE_PREFIX, FEED_OPTIONAL_COLUMNS,
@@ -38,21 +38,50 @@ def _no_cr(line: Column) -> Column:
 
 def read_landed_file(spark: SparkSession, path: str) -> DataFrame:
     """Read one named feed file into (source_file, line_no, line)."""
-    files = (spark.read.text(path, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("source_file"), F.col("value")))
-    return lines_of_files(files)
+    return number_lines(_text_lines(spark.read.text(path, lineSep="\n")))
 
 
 def read_landed_files(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
     """Read landed CSV files under a folder into (source_file, line_no, line).
 
-    Each file is read whole (wholetext), which keeps exact line numbers;
-    daily feed files are small, and many files are read in parallel.
+    Files are read line by line in parallel splits, so even a very large
+    file is spread over many tasks; number_lines restores exact line
+    numbers. Lines end at line feeds only; carriage returns stay in the
+    text and the parser ignores them.
     """
-    files = (spark.read.option("recursiveFileLookup", True)
-             .option("pathGlobFilter", glob).text(folder, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("source_file"), F.col("value")))
-    return lines_of_files(files)
+    reader = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", glob)
+    return number_lines(_text_lines(reader.text(folder, lineSep="\n")))
+
+
+def _text_lines(df: DataFrame) -> DataFrame:
+    """Text rows with the file and the start of the split they were read from."""
+    return df.select(F.col("_metadata.file_path").alias("source_file"),
+                     F.col("_metadata.file_block_start").alias("block"),
+                     F.col("value").alias("line"))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """(source_file, block, line) rows, as read, to (source_file, line_no, line).
+
+    A split's lines are read in order into one partition, where
+    monotonically_increasing_id numbers them consecutively. Per (file,
+    split) the count and first id are aggregated (one row per split), a
+    window over a file's splits turns counts into offsets, and each line's
+    number is its split's offset plus its place in the split. No task holds
+    a whole file. The scan is deterministic for unchanged files, so both
+    uses of the ids agree.
+    """
+    tagged = lines.withColumn("_mid", F.monotonically_increasing_id())
+    splits = tagged.groupBy("source_file", "block").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    earlier = Window.partitionBy("source_file").orderBy("block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = splits.select("source_file", "block", "_first",
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return (tagged.join(offsets, ["source_file", "block"])
+            .select("source_file",
+                    (F.col("_before") + F.col("_mid") - F.col("_first") + 1).cast("int").alias("line_no"),
+                    "line"))
 
 
 def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -72,16 +101,6 @@ def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
     return df.toDF(*[c.strip().lower() for c in df.columns])
 
 
-def lines_of_files(files: DataFrame) -> DataFrame:
-    """(source_file, value = whole text) to one row per physical line.
-
-    A final line feed does not start an extra line.
-    """
-    body = F.regexp_replace(F.col("value"), "\n$", "")
-    return (files.select("source_file", F.posexplode(F.split(body, "\n")).alias("pos", "line"))
-            .select("source_file", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
-
-
 def select_daily_feed(lines: DataFrame, day: _dt.date | str) -> DataFrame:
     """All lines of the files named for `day`, in any folder.
 

@@ -26,7 +26,7 @@ from dealerlake.config import now_ts
 from dealerlake.functions.audit import audit_timestamp
 from dealerlake.plans.feeds import prepare_feed, publish_addresses, upsert_addresses
 from dealerlake.sinks.snapshots import Lake
-from dealerlake.sources.feeds import lines_of_files
+from dealerlake.sources.feeds import number_lines
 from dealerlake.sources.landing import retire_files
 
 FEED_GLOB = "*/customer_addresses_*.csv"
@@ -43,11 +43,14 @@ TRACKED_ADDRESSES = T.StructType(schemas.CUSTOMER_ADDRESSES.fields + [
 
 def feed_file_stream(spark: SparkSession, landing_dir: str, glob: str = FEED_GLOB,
                      files_per_batch: int = 10) -> DataFrame:
-    """Landed feed files as a stream of (source_file, value = whole text)."""
-    return (spark.readStream.format("text").option("wholetext", True)
-            .option("maxFilesPerTrigger", files_per_batch)
+    """Lines of landed feed files as a stream of (source_file, block, line),
+    read in parallel splits; each micro-batch numbers them."""
+    return (spark.readStream.format("text").option("maxFilesPerTrigger", files_per_batch)
+            .option("lineSep", "\n")
             .load(f"{landing_dir.rstrip('/')}/{glob}")
-            .select(F.col("_metadata.file_path").alias("source_file"), "value"))
+            .select(F.col("_metadata.file_path").alias("source_file"),
+                    F.col("_metadata.file_block_start").alias("block"),
+                    F.col("value").alias("line")))
 
 
 def start(spark: SparkSession, landing_dir: str, lake_dir: str, checkpoint_dir: str,
@@ -68,7 +71,7 @@ def start(spark: SparkSession, landing_dir: str, lake_dir: str, checkpoint_dir:
         if table.has_tag(tag):
             return
         ts = now_ts()
-        lines = lines_of_files(batch).persist()
+        lines = number_lines(batch).persist()
         prepared = prepare_feed(lines).cache()
         try:
             _apply_files(prepared, batch_id, tag, ts)

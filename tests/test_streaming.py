@@ -143,3 +143,24 @@ def test_batch_load_of_one_named_file(spark, tmp_path):
     with pytest.raises(Exception):
         feeds.ingest_landed_feeds(spark, f"{root}/landing", f"{root}/lake", base_dir,
                                   path=f"{root}/landing/b9/customer_addresses_20260301.csv")
+
+
+def test_line_numbers_of_a_file_read_in_many_splits(spark, tmp_path):
+    from dealerlake.sources.feeds import read_landed_files
+    # Made-up lines; some empty, some with CRLF ends, so splits fall anywhere.
+    lines = [HEADER.strip()] + [
+        "" if i % 97 == 0 else f"{i};{i % 50};Jl Test {i};Kota {i % 7};P;" + ("\r" if i % 3 else "")
+        for i in range(1, 3000)]
+    path = os.path.join(str(tmp_path), "b1", "customer_addresses_20260301.csv")
+    os.makedirs(os.path.dirname(path))
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write("\n".join(lines) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = read_landed_files(spark, str(tmp_path), "customer_addresses_*.csv")
+        assert df.rdd.getNumPartitions() > 10
+        got = sorted((r.line_no, r.line) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == [(i + 1, text) for i, text in enumerate(lines)]
