@@ -88,6 +88,7 @@ def load_vocabulary(model_file: str) -> Vocabulary:
 def decode(ids: list[int] | np.ndarray, vocabulary: Vocabulary) -> str:
     """The text of an encoding. Reverses every segmentation exactly."""
     texts = vocabulary.texts
+    ids = ids.tolist() if isinstance(ids, np.ndarray) else ids
     return b"".join([texts[i] for i in ids]).decode("utf-8", "surrogatepass")[1:]
 
 
@@ -147,11 +148,13 @@ class Lattices:
 
     def clear(self) -> None:
         self.roots: dict[str, int] = {}
-        self.first = np.zeros(1, np.int64)   # first edge of each node
-        self.piece = np.empty(0, np.int32)
-        self.after = np.empty(0, np.int64)   # next node, or -1 at the unit's end
-        self.reach = np.empty(0)             # node + cumulative chance, rising over all edges
-        self.chance = np.empty(0)            # log-chance
+        # Node 0 stands before all others and belongs to no unit.
+        self.first = np.array([0, 1])            # first edge of each node
+        self.node = np.zeros(1, np.int32)        # node of each edge
+        self.piece = np.zeros(1, np.int32)
+        self.after = np.array([-1])              # next node, or -1 at the unit's end
+        self.reach = np.ones(1)                  # node + cumulative chance, rising over all edges
+        self.chance = np.zeros(1)                # log-chance
 
     def add(self, units: list[str]) -> None:
         """Build the lattices of new, different units together."""
@@ -207,6 +210,9 @@ class Lattices:
         self.chance = np.concatenate([self.chance, score, np.zeros(extra)])
         self.first = np.concatenate([self.first, self.first[-1] + first[1:],
                                      self.first[-1] + first[-1] + np.arange(1, extra + 1)])
+        made = np.diff(self.first[base:])
+        self.node = np.concatenate([self.node, np.repeat(
+            np.arange(base, base + len(made), dtype=np.int32), made)])
 
     def _edges(self, letters: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, ...]:
         """(place, length, piece or -1, log-weight, rank at the place) of every edge."""
@@ -278,12 +284,21 @@ class Sampler:
     def __setstate__(self, state: dict) -> None:
         self.__init__(**state)
 
+    def _draw(self, nodes: np.ndarray, drawn: np.ndarray) -> np.ndarray:
+        """The edge of each node that `drawn` falls to, tried from the longest piece down."""
+        edge = self.first[nodes + 1] - 1
+        more = np.flatnonzero(self.reach[edge - 1] >= drawn)
+        while len(more):
+            edge[more] -= 1
+            more = more[self.reach[edge[more] - 1] >= drawn[more]]
+        return edge
+
     def _walk(self, nodes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Draw a path from each node to its unit's end: the edges of all paths, and their counts."""
         count = np.zeros(len(nodes), np.int64)
         taken, active, step = [], np.arange(len(nodes)), 0
         while len(active):
-            edge = np.searchsorted(self.reach, nodes + _uniform(keys))
+            edge = self._draw(nodes, nodes + _uniform(keys))
             taken.append((active, edge))
             count[active] += 1
             nodes = self.after[edge]
@@ -303,7 +318,7 @@ class Sampler:
             return
         # A set's chance falls with every edge before it. Noise from 52 random
         # bits stays under 37, so sets 100 below the first can't come next.
-        end = at + 128
+        end = at + 64
         while end < len(edges) and self.chance[edges[at:end]].sum() > -100:
             end = at + 2 * (end - at)
         edges = edges[:end]
@@ -312,7 +327,7 @@ class Sampler:
         gone = np.exp(chance[at:])
         closed = shut + (int(edges[at]),)
         gone[0] = np.exp(self.chance[list(closed)]).sum()
-        node = np.searchsorted(self.first, edges[at:], "right") - 1
+        node = self.lattices.node[edges[at:]]
         choices = self.first[node + 1] - self.first[node]
         alone = choices == 1
         alone[0] = len(closed) == choices[0]
@@ -356,8 +371,9 @@ class Sampler:
                 elif doc.queue:
                     value, path, at, shut = heapq.heappop(doc.queue)
                     doc.values.append(-value)
-                    node = np.searchsorted(self.first, doc.paths[path][at], "right") - 1
-                    open_edges = np.setdiff1d(np.arange(self.first[node], self.first[node + 1]), shut)
+                    node = lattices.node[doc.paths[path][at]]
+                    open_edges = np.array([e for e in range(self.first[node], self.first[node + 1])
+                                           if e not in shut])
                     share = np.cumsum(np.exp(self.chance[open_edges]))
                     drawn = _uniform(_keys(doc.key, 3 * sample + 2))[0]
                     edge = open_edges[min(np.searchsorted(share, drawn * share[-1]), len(share) - 1)]
