@@ -24,9 +24,11 @@ import math
 import os
 import re
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +39,7 @@ SAMPLES = 2
 SHARPNESS = 1.0        # exponent of the piece probabilities; larger draws likelier paths
 UNKNOWN_WEIGHT = -20.0  # log-weight of a character outside the vocabulary
 CACHED_NODES = 300_000
-SLICE_CHARS = 500_000
+SLICE_CHARS = 800_000
 MODEL_FILE = "piece_bpe_32k.model"
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 
@@ -85,11 +87,16 @@ def load_vocabulary(model_file: str) -> Vocabulary:
     return Vocabulary(pieces, texts, byte_ids)
 
 
-def decode(ids: list[int] | np.ndarray, vocabulary: Vocabulary) -> str:
-    """The text of an encoding. Reverses every segmentation exactly."""
-    texts = vocabulary.texts
-    ids = ids.tolist() if isinstance(ids, np.ndarray) else ids
-    return b"".join([texts[i] for i in ids]).decode("utf-8", "surrogatepass")[1:]
+def decode_all(ids: np.ndarray, ends: np.ndarray, vocabulary: Vocabulary) -> list[str]:
+    """The texts of encodings laid end to end, each up to its place in `ends`.
+
+    Reverses every segmentation exactly.
+    """
+    taken = pa.array(vocabulary.texts, pa.large_binary()).take(pa.array(ids, pa.int32()))
+    _, offsets, data = taken.buffers()
+    at = np.frombuffer(offsets, np.int64)[np.concatenate([[0], ends])]
+    return [data[a + 1:b].to_pybytes().decode("utf-8", "surrogatepass") if b > a else ""
+            for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True)] if data else [""] * len(ends)
 
 
 class PieceTree:
@@ -141,9 +148,8 @@ class Lattices:
     way to go on.
     """
 
-    def __init__(self, vocabulary: Vocabulary, sharpness: float) -> None:
-        self.vocabulary, self.sharpness = vocabulary, sharpness
-        self.tree = PieceTree(vocabulary.pieces)
+    def __init__(self, tree: PieceTree, byte_ids: list[int], sharpness: float) -> None:
+        self.tree, self.byte_ids, self.sharpness = tree, byte_ids, sharpness
         self.clear()
 
     def clear(self) -> None:
@@ -167,7 +173,7 @@ class Lattices:
         degree = np.bincount(at, minlength=total)
         # Number the places by their distance to the end: each then needs only
         # places before it, and all of one distance are done at once.
-        order = np.argsort(left, kind="stable")
+        order = np.argsort(left.astype(np.uint16) if left.max() < 2 ** 16 else left, kind="stable")
         place = np.empty(total + 1, np.int64)
         place[order] = np.arange(total)
         place[total] = -1
@@ -197,7 +203,7 @@ class Lattices:
         spelt: list[tuple[int, int]] = []
         for edge in np.flatnonzero(pieces < 0):
             raw = chr(codes[order[np.searchsorted(first, edge, "right") - 1]]).encode("utf-8", "surrogatepass")
-            pieces[edge], *more = [self.vocabulary.byte_ids[b] for b in raw]
+            pieces[edge], *more = [self.byte_ids[b] for b in raw]
             node = base + total + len(spelt)
             if more:
                 spelt += [(b, after[edge] if n == len(more) else node + n) for n, b in enumerate(more, 1)]
@@ -275,14 +281,14 @@ class Sampler:
     """Draws distinct segmentations of texts."""
 
     def __init__(self, vocabulary: Vocabulary, samples: int = SAMPLES, sharpness: float = SHARPNESS) -> None:
-        self.vocabulary, self.samples, self.sharpness = vocabulary, samples, sharpness
-        self.lattices = Lattices(vocabulary, sharpness)
+        self.units, self.samples = vocabulary.units, samples
+        self.lattices = Lattices(PieceTree(vocabulary.pieces), vocabulary.byte_ids, sharpness)
 
     def __getstate__(self) -> dict:
-        return {"vocabulary": self.vocabulary, "samples": self.samples, "sharpness": self.sharpness}
-
-    def __setstate__(self, state: dict) -> None:
-        self.__init__(**state)
+        """Tasks get the tree, and build lattices of their own."""
+        held = self.lattices
+        return {"units": self.units, "samples": self.samples,
+                "lattices": Lattices(held.tree, held.byte_ids, held.sharpness)}
 
     def _draw(self, nodes: np.ndarray, drawn: np.ndarray) -> np.ndarray:
         """The edge of each node that `drawn` falls to, tried from the longest piece down."""
@@ -311,34 +317,47 @@ class Sampler:
             edges[start[active] + step] = edge
         return edges, count
 
-    def _split(self, doc: _Search, path: int, shut: tuple[int, ...], at: int) -> None:
-        """Queue the sets of paths that leave a path at one of its edges from `at` on."""
-        edges, bound = doc.paths[path], doc.values[path]
-        if not len(edges):
-            return
-        # A set's chance falls with every edge before it. Noise from 52 random
-        # bits stays under 37, so sets 100 below the first can't come next.
-        end = at + 64
-        while end < len(edges) and self.chance[edges[at:end]].sum() > -100:
-            end = at + 2 * (end - at)
-        edges = edges[:end]
-        chance = self.chance[edges]
-        before = np.cumsum(chance) - chance
-        gone = np.exp(chance[at:])
-        closed = shut + (int(edges[at]),)
-        gone[0] = np.exp(self.chance[list(closed)]).sum()
-        node = self.lattices.node[edges[at:]]
-        choices = self.first[node + 1] - self.first[node]
-        alone = choices == 1
-        alone[0] = len(closed) == choices[0]
-        mass = before[at:] + np.log(np.maximum(1 - gone, 1e-15))
-        drawn = _uniform(_keys(doc.key, 3 * path + 1, np.arange(at, len(edges))))
-        value = mass - np.log(np.exp(np.minimum(mass - bound, 700)) - np.log(drawn))
-        value[alone] = -np.inf
-        for i in np.argsort(-value, kind="stable")[:self.samples + 1]:
-            if value[i] > -np.inf:
-                heapq.heappush(doc.queue, (-float(value[i]), path, at + int(i),
-                                           closed if i == 0 else (int(edges[at + i]),)))
+    def _split(self, docs: list[_Search], shut: list[tuple[int, ...]], at: np.ndarray) -> None:
+        """Queue, for each document, the sets of paths that leave its last path at one
+        of the edges from `at` on. `shut` has the edges already closed at `at`."""
+        paths = [doc.paths[-1] for doc in docs]
+        size = np.array([len(p) for p in paths])
+        start = np.cumsum(size) - size
+        flat = np.concatenate(paths)
+        total = np.concatenate([[0], np.cumsum(self.chance[flat])])
+        bound = np.array([doc.values[-1] for doc in docs])
+        keys = np.concatenate([_keys(doc.key, 3 * len(doc.paths) - 2) for doc in docs])
+        left, width = np.flatnonzero(size), 64
+        while len(left):
+            # A set's chance falls with every edge before it. Noise from 52 random
+            # bits stays under 37, so sets 100 below the first can't come next.
+            place = at[left, None] + np.arange(width)
+            where = np.minimum(start[left, None] + place, start[left, None] + size[left, None] - 1)
+            before = total[where] - total[start[left], None]
+            done = (before[:, -1] - before[:, 0] < -100) | (at[left] + width >= size[left])
+            rows, place, where, before = left[done], place[done], where[done], before[done]
+            left, width = left[~done], 4 * width
+            edge = flat[where]
+            node = self.lattices.node[edge]
+            gone, choices = np.exp(self.chance[edge]), self.first[node + 1] - self.first[node]
+            for i, row in enumerate(rows):
+                if shut[row]:
+                    gone[i, 0] += np.exp(self.chance[list(shut[row])]).sum()
+                    choices[i, 0] -= len(shut[row])
+            mass = before + np.log(np.maximum(1 - gone, 1e-15))
+            drawn = _uniform(keys[rows, None] + place.astype(np.uint64) * np.uint64(_STEP))
+            value = mass - np.log(np.exp(np.minimum(mass - bound[rows, None], 700)) - np.log(drawn))
+            value[(choices == 1) | (place >= size[rows, None])] = -np.inf
+            best = np.argsort(-value, axis=1, kind="stable")[:, :self.samples + 1]
+            tops = np.take_along_axis(value, best, axis=1).tolist()
+            for row, columns, values in zip(rows.tolist(), best.tolist(), tops, strict=True):
+                doc = docs[row]
+                for i, v in zip(columns, values, strict=True):
+                    if v > -np.inf:
+                        leave = int(at[row]) + i
+                        closed = (int(paths[row][leave]),)
+                        heapq.heappush(doc.queue, (-v, len(doc.paths) - 1, leave,
+                                                   shut[row] + closed if i == 0 else closed))
 
     def encode(self, texts: list[str | None], keys: np.ndarray) -> list[list[tuple[np.ndarray, float, float]]]:
         """For each text its samples, best first: (piece ids, log-chance, log-score of inclusion).
@@ -349,14 +368,16 @@ class Sampler:
         lattices = self.lattices
         if len(lattices.first) > CACHED_NODES:
             lattices.clear()
-        split = [self.vocabulary.units.findall(" " + text) if text else [] for text in texts]
-        new = {u: None for units in split for u in units if u not in lattices.roots}
-        if new:
-            lattices.add(list(new))
-        roots, docs = [], []
-        for units, key in zip(split, _hash(keys.astype(np.uint64)).tolist(), strict=True):
-            docs.append(_Search(key, slice(len(roots), len(roots) + len(units))))
-            roots += [lattices.roots[u] for u in units]
+        split = [self.units.findall(" " + text) if text else [] for text in texts]
+        units = list(chain.from_iterable(split))
+        roots = list(map(lattices.roots.get, units))
+        if None in roots:
+            lattices.add(list(dict.fromkeys(u for u, r in zip(units, roots, strict=True) if r is None)))
+            roots = list(map(lattices.roots.get, units))
+        docs, begin = [], 0
+        for own, key in zip(split, _hash(keys.astype(np.uint64)).tolist(), strict=True):
+            docs.append(_Search(key, slice(begin, begin + len(own))))
+            begin += len(own)
         self.first, self.after, self.reach = lattices.first, lattices.after, lattices.reach
         self.chance, piece = lattices.chance, lattices.piece
         roots = np.array(roots, np.int64)
@@ -393,10 +414,10 @@ class Sampler:
             edges, count = self._walk(np.concatenate([t[3] for t in todo]), seeds)
             places = np.repeat(units, count)
             ends = np.cumsum([0, *count])[np.cumsum([0, *(len(t[3]) for t in todo)])]
-            for (doc, kept, held, _, _, shut, at), a, b in zip(todo, ends[:-1], ends[1:], strict=True):
+            for (doc, kept, held, *_), a, b in zip(todo, ends[:-1], ends[1:], strict=True):
                 doc.paths.append(np.concatenate([kept, edges[a:b]]))
                 doc.places.append(np.concatenate([held, places[a:b]]))
-                self._split(doc, len(doc.paths) - 1, shut, at)
+            self._split([t[0] for t in todo], [t[5] for t in todo], np.array([t[6] for t in todo]))
         out = []
         for doc in docs:
             chances = [float(self.chance[p].sum()) for p in doc.paths]
@@ -430,11 +451,13 @@ def sample_encodings(docs: DataFrame, vocabulary: Vocabulary, samples: int = SAM
         each = [(i, n, *one) for i, some in enumerate(found) for n, one in enumerate(some, 1)]
         ids = batch.column("doc_id").to_pylist()
         sizes = np.cumsum([0, *(len(e[2]) for e in each)])
+        pieces = np.concatenate([e[2] for e in each])
+        decoded = decode_all(pieces, sizes[1:], vocabulary)
         return {"doc_id": [ids[e[0]] for e in each], "sample": [e[1] for e in each],
                 "pieces": pa.ListArray.from_arrays(
-                    pa.array(sizes, pa.int32()), pa.array(np.concatenate([e[2] for e in each]), pa.int32())),
+                    pa.array(sizes, pa.int32()), pa.array(pieces, pa.int32())),
                 "log_chance": [e[3] for e in each], "log_inclusion": [e[4] for e in each],
-                "restored": [decode(e[2], vocabulary) == (texts[e[0]] or "") for e in each]}
+                "restored": [text == (texts[e[0]] or "") for text, e in zip(decoded, each, strict=True)]}
 
     keyed = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"),
                         F.xxhash64(key).alias("key"))
@@ -447,10 +470,12 @@ def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def run(batches):
         for batch in batches:
+            pieces = batch.column("pieces")
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(pieces), 0).to_numpy(zero_copy_only=False))
+            texts = decode_all(pieces.flatten().to_numpy(zero_copy_only=False), ends, vocabulary)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("sample"),
-                 pa.array([None if p is None else decode(p, vocabulary)
-                           for p in batch.column("pieces").to_pylist()], pa.string())],
+                 pa.array(texts, pa.string(), mask=pieces.is_null().to_numpy(zero_copy_only=False))],
                 names=["doc_id", "sample", "text"])
 
     return encoded.select("doc_id", "sample", "pieces").mapInArrow(
