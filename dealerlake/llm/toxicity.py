@@ -31,7 +31,7 @@ WINDOW, STRIDE = 32, 16
 HIDDEN = 4
 TRAINING_ROWS = 3000  # of each label, the bound on the rows brought together to train
 PRIOR_DOCS = 10.0     # documents' worth of doubt in a word's or letter group's counts
-ROUNDS, EPOCHS, BATCH, RATE = 4, 3, 256, 0.02
+ROUNDS, STEPS, BATCH, RATE = 4, 100, 256, 0.02  # steps of each round
 CACHED_WORDS = 150_000
 _WORD = re.compile(r"\w+")
 _DIRECTIONS = ("f", "b")
@@ -274,18 +274,16 @@ def train(texts: list[str | None], labels: list[int]) -> ToxicityModel | None:
         other = first + (rng.random(len(first)) * (last - first)).astype(int)
         chosen = np.concatenate([best, other[y_learn == 0]])
         target = np.concatenate([y_learn, np.zeros(int((y_learn == 0).sum()), "f4")])
-        for _ in range(EPOCHS):
-            order = rng.permutation(len(chosen))
-            for a in range(0, len(order), BATCH):
-                some = chosen[order[a:a + BATCH]]
-                taken, real = window_words(ids, starts[some], ends[some])
-                step += 1
-                for k, g in network.gradients(inputs[taken], real, target[order[a:a + BATCH]]).items():
-                    m, v = moment[k]
-                    m += 0.1 * (g - m)
-                    v += 0.01 * (g * g - v)
-                    network.p[k] -= (RATE * (m / (1 - 0.9 ** step))
-                                     / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-6)).astype("f4")
+        for _ in range(STEPS):
+            some = rng.integers(0, len(chosen), min(BATCH, 4 * len(chosen)))
+            taken, real = window_words(ids, starts[chosen[some]], ends[chosen[some]])
+            step += 1
+            for k, g in network.gradients(inputs[taken], real, target[some]).items():
+                m, v = moment[k]
+                m += 0.1 * (g - m)
+                v += 0.01 * (g * g - v)
+                network.p[k] -= (RATE * (m / (1 - 0.9 ** step))
+                                 / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-6)).astype("f4")
         strength = score_windows(network, network.project(inputs), ids, starts, ends)
     # A document counts by its highest window, which many windows push up:
     # move even odds to where the documents' own scores part best.
@@ -296,7 +294,7 @@ def train(texts: list[str | None], labels: list[int]) -> ToxicityModel | None:
     cut = np.flatnonzero(wrong[:-1] == wrong[:-1].min())
     between = (level[order][cut] + level[order][cut + 1]) / 2
     network.p["bias"] -= np.float32(between[np.argmax(level[order][cut + 1] - level[order][cut])])
-    return ToxicityModel(word_statistics(split, y), network)
+    return ToxicityModel(statistics, network)
 
 
 def held_out(doc_id: Column) -> Column:
