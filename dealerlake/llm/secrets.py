@@ -85,6 +85,13 @@ def random_strings(count: int = 3000, seed: int = 3) -> list[str]:
             for i in range(count)]
 
 
+# Common words of identifiers, so that a small or foreign corpus also teaches them.
+IDENTIFIER_WORDS = (
+    "get set value name index count user data file path read write open close start end first last "
+    "next list item table column query result error message request response config option default "
+    "ordinary identifier create update delete insert select order group filter total number string").split()
+
+
 def joined_words(words: list[str], count: int = 3000, seed: int = 4) -> list[str]:
     """Identifiers made of ordinary words: camelCase, snake_case, kebab-case, with numbers."""
     rng = np.random.default_rng(seed)
@@ -100,8 +107,12 @@ def labelled_samples(docs: DataFrame, rows: int = TRAINING_DOCS) -> list[tuple[s
     """Labelled strings: values of fixed-form secrets and random strings, against
     the words of at most `rows` documents (the first by a hash of their text) and
     identifiers joined from them."""
-    texts = [r[0] for r in docs.select(F.col("text").cast("string").alias("t")).where("t is not null")
-             .distinct().orderBy(F.xxhash64("t"), "t").limit(rows).collect()]
+    read = docs.select(F.col("text").cast("string").alias("t")).where("t is not null")
+    read = read.select("t", F.xxhash64("t").alias("h"))
+    # Only hashes are sorted; the texts are fetched once the few are chosen.
+    chosen = read.select("h").distinct().orderBy("h").limit(rows)
+    texts = [r[0] for r in read.join(F.broadcast(chosen), "h").groupBy("h").agg(F.min("t").alias("t"))
+             .orderBy("h").select("t").collect()]
     secrets, words = [], []
     for text in texts:
         spans = pattern_spans(text)
@@ -109,7 +120,8 @@ def labelled_samples(docs: DataFrame, rows: int = TRAINING_DOCS) -> list[tuple[s
         for a, b in zip([0, *[s[2] for s in spans]], [*[s[1] for s in spans], len(text)], strict=True):
             words += [w for w in re.findall(r"[A-Za-z]{3,}", text[a:b])]
     return ([(s, 1) for s in secrets + random_strings()]
-            + [(w, 0) for w in words[:: max(1, len(words) // 50_000)] + joined_words(words)])
+            + [(w, 0) for w in words[:: max(1, len(words) // 50_000)] + joined_words(words)
+               + joined_words(IDENTIFIER_WORDS, seed=6)])
 
 
 def find_secrets(text: str | None, models: StringModels) -> tuple[list[Span], list[Span]]:
