@@ -11,8 +11,8 @@ from dealerlake.session import checkpoint_root
 def star_edges(links: DataFrame, node: str, via: str) -> DataFrame:
     """Edges (src, dst) joining every node of a `via` group to the group's
     smallest node: a star per group, linear in links, never all pairs."""
-    smallest = links.groupBy(via).agg(F.min(node).alias("_hub"))
-    return (links.join(smallest, via)
+    smallest = links.groupBy(via).agg(F.min(node).alias("_hub")).withColumnRenamed(via, "_via")
+    return (links.where(F.col(via).isNotNull()).join(smallest, F.col(via).eqNullSafe(F.col("_via")))
             .select(F.col(node).alias("src"), F.col("_hub").alias("dst"))
             .where(F.col("src") != F.col("dst")).distinct())
 
@@ -29,11 +29,21 @@ def _both_ways(edges: DataFrame) -> DataFrame:
         edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
 
 
+def _with_smallest(edges: DataFrame, smallest: DataFrame) -> DataFrame:
+    """Give each edge the smallest node around its `u`.
+
+    Null-safe equality makes the join shuffle anew instead of keeping the
+    aggregation's layout; only then can adaptive execution split a node with
+    many edges over tasks.
+    """
+    return edges.join(smallest.withColumnRenamed("u", "_u"), F.col("u").eqNullSafe(F.col("_u")))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every larger neighbour of u to the smallest node around u."""
     d = _both_ways(edges)
     smallest = d.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return _canonical(d.where(F.col("v") > F.col("u")).join(smallest, "u")
+    return _canonical(_with_smallest(d.where(F.col("v") > F.col("u")), smallest)
                       .select(F.col("v").alias("a"), F.col("m").alias("b")))
 
 
@@ -41,7 +51,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Connect u and its smaller neighbours to the smallest of them."""
     d = _both_ways(edges).where(F.col("v") < F.col("u"))
     smallest = d.groupBy("u").agg(F.min("v").alias("m"))
-    spokes = d.join(smallest, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    spokes = _with_smallest(d, smallest).select(F.col("v").alias("a"), F.col("m").alias("b"))
     centres = smallest.select(F.col("u").alias("a"), F.col("m").alias("b"))
     return _canonical(spokes.unionByName(centres))
 
@@ -53,7 +63,7 @@ def _same_edges(left: DataFrame, right: DataFrame) -> bool:
     return diff.limit(1).count() == 0
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id in its component.
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014)
@@ -71,13 +81,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     """
     checkpoint_root(edges.sparkSession)
     current = _canonical(edges, "src", "dst").checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         rewired = _small_star(_large_star(current)).checkpoint(eager=True)
         if _same_edges(current, rewired):
             break
         current = rewired
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     d = _both_ways(current)
     labels = d.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))
     return (nodes.join(labels, nodes["node"] == labels["u"], "left")
