@@ -48,7 +48,8 @@ SERVICE_PRIORITY_OTHER = "LOW"
 FEED_REQUIRED_COLUMNS: tuple[str, ...] = ("customer_id", "address", "city", "province")
 FEED_OPTIONAL_COLUMNS: tuple[str, ...] = ("id", "created_at")
 FEED_FILE_PREFIX = "customer_addresses_"
-FEED_FILE_PATTERN = r"customer_addresses_([0-9]{8})\.csv$"
+# The whole file name, behind the path's last slash.
+FEED_FILE_PATTERN = r"(?<![^/])customer_addresses_([0-9]{8})\.csv$"
 
 # Length limits of text columns in the published address table.
 ADDRESS_TEXT_LIMITS: dict[str, int] = {"city": 100, "province": 100}

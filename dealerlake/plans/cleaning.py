@@ -109,6 +109,17 @@ def valid_sales(sales: DataFrame) -> DataFrame:
     return flag_sales(sales).where(~F.col("is_duplicate") & F.col("price_clean").isNotNull())
 
 
+def valid_sale_values(sales: DataFrame) -> DataFrame:
+    """Buyer, model, invoice date and price of every valid sale.
+
+    Exactly one sale of each look-alike group is valid, so the different
+    values of the group columns are those of the valid sales: one
+    aggregation, without finding each group's first row.
+    """
+    return (with_price_clean(sales).where(F.col("price_clean").isNotNull())
+            .select(*DUPLICATE_GROUP).distinct())
+
+
 def clean_after_sales_frame(visits: DataFrame, sales: DataFrame, run_ts: _dt.datetime) -> DataFrame:
     """after_sales_raw plus vin_in_sales (exact, null-safe, against every
     raw sale) and cleaned_at."""
@@ -199,6 +210,6 @@ def clean_all(spark: SparkSession, tables_dir: str, as_of=None, run_ts=None,
 
 __all__ = [
     "clean_customers_frame", "clean_sales_frame", "clean_after_sales_frame", "flag_sales",
-    "valid_sales", "value_counts", "clean_customers", "clean_sales", "clean_after_sales",
+    "valid_sales", "valid_sale_values", "value_counts", "clean_customers", "clean_sales", "clean_after_sales",
     "clean_all", "clean_tables", "schemas",
 ]

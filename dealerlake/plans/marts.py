@@ -18,7 +18,7 @@ from dealerlake.functions import (audit_timestamp, format_address, month_period,
                                   price_class, service_priority, year_period)
 from dealerlake.operators.constraints import violations
 from dealerlake.operators.membership import matching_rows
-from dealerlake.plans.cleaning import SALES_CLEAN_SQL, valid_sales
+from dealerlake.plans.cleaning import SALES_CLEAN_SQL, valid_sale_values
 from dealerlake.session import workspace
 from dealerlake.sinks.snapshots import Lake, SnapshotTable
 from dealerlake.sources.tables import read_table
@@ -159,7 +159,7 @@ def _inputs(spark: SparkSession, tables_dir: str):
 def sales_mart_from_raw(spark: SparkSession, tables_dir: str, run_ts=None,
                         collation: str | None = None) -> DataFrame:
     sales = read_table(spark, tables_dir, "sales_raw")
-    return sales_mart_frame(valid_sales(sales), resolve_run_ts(run_ts), collation)
+    return sales_mart_frame(valid_sale_values(sales), resolve_run_ts(run_ts), collation)
 
 
 def aftersales_mart_from_raw(spark: SparkSession, tables_dir: str, run_ts=None,

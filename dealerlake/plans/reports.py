@@ -16,7 +16,8 @@ from dealerlake.functions import (customer_type, format_address, month_period, p
                                   trim_upper, whole_days)
 from dealerlake.operators.membership import matching_rows
 from dealerlake.plans.cleaning import (CUSTOMERS_CLEAN_SQL, SALES_CLEAN_SQL,
-                                       clean_customers_frame, valid_sales, value_counts,
+                                       clean_customers_frame, valid_sale_values, valid_sales,
+                                       value_counts,
                                        with_price_clean)
 from dealerlake.plans.marts import AFTERSALES_MART_SQL, aftersales_mart_from_raw
 from dealerlake.sources.tables import read_table
@@ -48,7 +49,7 @@ def customer_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sales_by_model_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units, revenue and average price per model and invoice year."""
-    valid = valid_sales(_t(spark, tables_dir, "sales_raw"))
+    valid = valid_sale_values(_t(spark, tables_dir, "sales_raw"))
     return (valid.groupBy(F.year("invoice_date").alias("year"), "model")
             .agg(F.count(F.lit(1)).alias("units"), F.sum("price_clean").alias("revenue"))
             .withColumn("avg_price", F.col("revenue") / F.col("units")))
@@ -56,14 +57,14 @@ def sales_by_model_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def units_by_price_class_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid sales per month and price class."""
-    valid = valid_sales(_t(spark, tables_dir, "sales_raw"))
+    valid = valid_sale_values(_t(spark, tables_dir, "sales_raw"))
     return (valid.groupBy(month_period("invoice_date").alias("periode"),
                           price_class("price_clean").alias("class"))
             .agg(F.count(F.lit(1)).alias("units")))
 
 
 def _sales_per_buyer_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    valid = valid_sales(_t(spark, tables_dir, "sales_raw"))
+    valid = valid_sale_values(_t(spark, tables_dir, "sales_raw"))
     return (valid.groupBy(F.year("invoice_date").alias("year"), "customer_id")
             .agg(F.count(F.lit(1)).alias("units"), F.sum("price_clean").alias("revenue")))
 
@@ -378,7 +379,7 @@ def approx_price_quantiles_by_model(spark: SparkSession, tables_dir: str,
     """Exact count and approximate median and 90th percentile of valid sale
     prices per model; each quantile is one of the model's prices, its rank
     within n/accuracy of the target rank."""
-    valid = valid_sales(_t(spark, tables_dir, "sales_raw"))
+    valid = valid_sale_values(_t(spark, tables_dir, "sales_raw"))
     q = F.percentile_approx("price_clean", [0.5, 0.9], accuracy)
     return (valid.groupBy("model").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("model", "n", F.col("_q")[0].cast("long").alias("p50"),

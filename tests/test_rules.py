@@ -17,7 +17,7 @@ from dealerlake.plans.cleaning import (clean_after_sales_frame, clean_customers_
                                        clean_sales_frame)
 from dealerlake.plans.marts import (aftersales_mart_frame, known_visit_counts,
                                     sales_mart_frame)
-from dealerlake.plans.cleaning import valid_sales
+from dealerlake.plans.cleaning import valid_sale_values, valid_sales
 
 AS_OF = dt.date(2026, 12, 31)
 RUN_TS = dt.datetime(2026, 12, 31)
@@ -85,28 +85,30 @@ def test_strip_removes_unicode_white_space(spark):
 
 # ---------------------------------------------------------------- golden scenario
 
+# A made-up dealer: two private buyers, a workshop firm and a visitor who never bought.
 CUSTOMERS = [
-    (1, "Ayu", "1990-02-03", None), (2, "Budi", "2002-06-30", None),
-    (3, "Citra", "1984/10/17", None), (4, "Dewi", "23/05/1993", None),
-    (5, "Eka", "1900-01-01", None), (6, "PT Sinar Pagi", None, None),
+    (11, "Rukmini Tan", "17-08-1979", None), (12, "CV Bengkel Laut", "-", None),
+    (13, "Oskar", None, None), (14, "Yohana", "1988-12-01", None),
 ]
 SALES = [
-    ("V1", 1, "ALFA", D(2025, 3, 1), "350.000.000", TS(2025, 3, 1, 9)),
-    ("V2", 3, "DELTA", D(2025, 5, 19), "430.000.000", TS(2025, 5, 19, 9)),
-    ("V3", 4, "BETA", D(2025, 5, 22), "600.000.000", TS(2025, 5, 22, 9)),
-    ("V4", 6, "GAMMA", D(2025, 8, 2), "390.000.000", TS(2025, 8, 2, 9)),
-    ("V5", 6, "GAMMA", D(2025, 8, 2), "390.000.000", TS(2025, 8, 2, 10)),
+    ("WX10", 12, "ORCA", D(2023, 11, 30), "99,000,000", TS(2023, 12, 1, 8)),
+    ("WX11", 12, "ORCA", D(2023, 11, 30), "99.000.000", TS(2023, 12, 1, 7)),
+    ("WX12", 12, "ORCA", D(2023, 11, 30), "99000000", TS(2023, 12, 2, 7)),
+    ("WX20", 11, "HERON", D(2024, 1, 9), "180.500.000", TS(2024, 1, 9, 12)),
+    ("WX21", 14, "HERON", D(2024, 1, 25), "210.000.000", TS(2024, 1, 26, 12)),
+    ("WX22", 11, "HERON", D(2024, 1, 25), "TBD", TS(2024, 1, 26, 13)),
+    ("WX30", 14, "EGRET", D(2024, 1, 31), "455.250.000", TS(2024, 2, 3, 12)),
 ]
 VISITS = [
-    ("K1", "V2", 3, "DELTA", D(2025, 7, 11), "BP", None),
-    ("K2", "V3", 4, "BETA", D(2025, 8, 4), "PM", None),
-    ("K3", "V9", 5, "ALFA", D(2026, 9, 10), "GR", None),
+    *[(f"S{n}", "WX11", 12, "ORCA", D(2024, 1 + n, 5), "PM", None) for n in range(6)],
+    ("S6", "WX20", 13, "HERON", D(2024, 6, 2), "GR", None),
+    ("S7", "WX20", 13, "HERON", D(2025, 6, 2), "GR", None),
+    ("S8", "QQ99", 14, "HERON", D(2025, 2, 2), "BP", None),
+    ("S9", "WX30", 77, "EGRET", D(2025, 2, 3), "PM", None),
 ]
 ADDRESSES = [
-    (1, 1, "Jl Melati 1, Blok A", "Depok", "Jawa Barat", None, None),
-    (2, 3, "Jl Kenari 3", "Serang", "Banten", None, None),
-    (3, 4, "Jl Cemara 4", "Bogor", "Jawa Barat", None, None),
-    (4, 6, "Menara Pagi, Jl Raya 6", "Bandung", "Jawa Barat", None, None),
+    (5, 12, "Dermaga 9", " ", "Maluku", None, None),
+    (8, 14, "Gang Sawo 21", "Malang", "Jawa Timur", None, None),
 ]
 
 
@@ -122,32 +124,40 @@ def test_golden_customers(spark):
     got = {r.id: (r.dob_clean, r.dob_flag, r.customer_type)
            for r in clean_customers_frame(customers, AS_OF, RUN_TS).collect()}
     assert got == {
-        1: (D(1990, 2, 3), "OK", "INDIVIDUAL"), 2: (D(2002, 6, 30), "OK", "INDIVIDUAL"),
-        3: (D(1984, 10, 17), "OK", "INDIVIDUAL"), 4: (D(1993, 5, 23), "OK", "INDIVIDUAL"),
-        5: (None, "INVALID_VALUE", "INDIVIDUAL"), 6: (None, "NULL", "CORPORATE")}
+        11: (D(1979, 8, 17), "OK", "INDIVIDUAL"), 12: (None, "INVALID_VALUE", "CORPORATE"),
+        13: (None, "NULL", "INDIVIDUAL"), 14: (D(1988, 12, 1), "OK", "INDIVIDUAL")}
 
 
 def test_golden_sales_and_mart(spark):
     _, sales, *_ = frames(spark)
     got = {r.vin: (r.price_clean, r.is_duplicate) for r in clean_sales_frame(sales, RUN_TS).collect()}
-    assert got == {"V1": (350000000, False), "V2": (430000000, False), "V3": (600000000, False),
-                   "V4": (390000000, False), "V5": (390000000, True)}
-    mart = sales_mart_frame(valid_sales(sales), RUN_TS)
-    assert sorted((r.periode, r["class"], r.model, r.total) for r in mart.collect()) == [
-        ("2025-03", "MEDIUM", "ALFA", 350000000), ("2025-05", "HIGH", "BETA", 600000000),
-        ("2025-05", "HIGH", "DELTA", 430000000), ("2025-08", "MEDIUM", "GAMMA", 390000000)]
+    assert got == {
+        "WX10": (99000000, True), "WX11": (99000000, False), "WX12": (99000000, True),
+        "WX20": (180500000, False), "WX21": (210000000, False), "WX22": (None, False),
+        "WX30": (455250000, False)}
+    expected = [("2023-11", "UNKNOWN", "ORCA", 99000000), ("2024-01", "HIGH", "EGRET", 455250000),
+                ("2024-01", "LOW", "HERON", 390500000)]
+    for valid in (valid_sales(sales), valid_sale_values(sales)):
+        assert sorted((r.periode, r["class"], r.model, r.total)
+                      for r in sales_mart_frame(valid, RUN_TS).collect()) == expected
+
+
+def test_monthly_mart_reads_sales_once(spark, sf0001):
+    from dealerlake.plans import marts
+    plan = marts.sales_mart_from_raw(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1 and "Join" not in plan
 
 
 def test_golden_visits_and_mart(spark):
     customers, sales, visits, addresses = frames(spark)
     flags = {r.service_ticket: r.vin_in_sales
              for r in clean_after_sales_frame(visits, sales, RUN_TS).collect()}
-    assert flags == {"K1": True, "K2": True, "K3": False}
+    assert flags == {**{f"S{n}": True for n in range(8)}, "S8": False, "S9": True}
     mart = aftersales_mart_frame(known_visit_counts(visits, sales), customers, addresses, RUN_TS)
     assert sorted((r.periode, r.vin, r.customer_name, r.address, r.count_service, r.priority)
                   for r in mart.collect()) == [
-        ("2025", "V2", "Citra", "Jl Kenari 3, Serang, Banten", 1, "LOW"),
-        ("2025", "V3", "Dewi", "Jl Cemara 4, Bogor, Jawa Barat", 1, "LOW")]
+        ("2024", "WX11", "CV Bengkel Laut", "Dermaga 9, Maluku", 6, "MED"),
+        ("2024", "WX20", "Oskar", "", 1, "LOW"), ("2025", "WX20", "Oskar", "", 1, "LOW")]
 
 
 def test_duplicates_on_parsed_price_nulls_and_identical_rows(spark):
