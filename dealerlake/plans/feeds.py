@@ -25,6 +25,7 @@ from dealerlake.operators.ids import with_dense_index
 from dealerlake.operators.latest import latest_per_key
 from dealerlake.operators.ordering import nulls_last_key
 from dealerlake.session import workspace
+from dealerlake.sinks.paths import path_exists
 from dealerlake.sinks.snapshots import Lake
 from dealerlake.sources import feeds as feed_source
 from dealerlake.sources.landing import retire_files
@@ -286,7 +287,7 @@ def ingest_address_feed(spark: SparkSession, tables_dir: str, source_file: str |
     """Load one landed feed file into the customer address table.
 
     Without source_file, the earliest landed file (by name date, then path)
-    is loaded. A failing file leaves the table unchanged and is logged; a
+    that no earlier run loaded into this lake is loaded. A failing file leaves the table unchanged and is logged; a
     loaded file is logged as retired after the new table is published.
     Returns the address table after the load.
     """
@@ -294,11 +295,16 @@ def ingest_address_feed(spark: SparkSession, tables_dir: str, source_file: str |
     lake = Lake(spark, workspace(spark, lake_dir, "ingest_address_feed"))
     lines = _lines(spark, tables_dir)
     if source_file is None:
-        first = (lines.where(F.col("line_no") == 1)
+        waiting = lines.where(F.col("line_no") == 1)
+        if path_exists(spark, f"{lake.root}/feed_log"):
+            retired = (spark.read.parquet(f"{lake.root}/feed_log").where(F.col("status") == "LOADED")
+                       .select("source_file").distinct())
+            waiting = waiting.join(retired, "source_file", "left_anti")
+        first = (waiting
                  .select("source_file", feed_source.feed_date("source_file").alias("d"))
                  .orderBy(F.col("d").asc_nulls_last(), "source_file").limit(1).collect())
         if not first:
-            raise FileNotFoundError("no address feed file has landed")
+            raise FileNotFoundError("no address feed file is waiting to be loaded")
         source_file = first[0]["source_file"]
     file_lines = lines.where(F.col("source_file") == F.lit(source_file))
     prepared = prepare_feed(file_lines).cache()
@@ -428,7 +434,7 @@ def latest_landed_day(lines: DataFrame) -> _dt.date:
     """The most recent date among landed feed file names."""
     day = lines.where(F.col("line_no") == 1).agg(F.max(feed_source.feed_date("source_file"))).collect()[0][0]
     if day is None:
-        raise FileNotFoundError("no address feed file has landed")
+        raise FileNotFoundError("no address feed file is waiting to be loaded")
     return day
 
 

@@ -25,9 +25,11 @@ from dealerlake import schemas
 from dealerlake.config import now_ts
 from dealerlake.functions.audit import audit_timestamp
 from dealerlake.plans.feeds import prepare_feed, publish_addresses, upsert_addresses
+from dealerlake.sinks.paths import path_exists
 from dealerlake.sinks.snapshots import Lake
 from dealerlake.sources.feeds import number_lines
 from dealerlake.sources.landing import retire_files
+from dealerlake.streaming.tags import batch_tag
 
 FEED_GLOB = "*/customer_addresses_*.csv"
 
@@ -67,9 +69,7 @@ def start(spark: SparkSession, landing_dir: str, lake_dir: str, checkpoint_dir:
             tag="initial")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
-        if table.has_tag(tag):
-            return
+        tag = batch_tag(spark, checkpoint_dir, batch_id)
         ts = now_ts()
         lines = number_lines(batch).persist()
         prepared = prepare_feed(lines).cache()
@@ -83,14 +83,20 @@ def start(spark: SparkSession, landing_dir: str, lake_dir: str, checkpoint_dir:
         files = prepared.files.select("source_file", "status", "reason").collect()
         if not files:
             return
-        new = upsert_addresses(table.read(), prepared.loaded_rows(), ts, track_positions=True)
-        _, published = publish_addresses(lake, new, tag, schema=TRACKED_ADDRESSES)
+        # A batch replayed after a crash may be published already; its files
+        # are still to be logged and retired.
+        published = table.has_tag(tag)
+        if not published:
+            new = upsert_addresses(table.read(), prepared.loaded_rows(), ts, track_positions=True)
+            _, published = publish_addresses(lake, new, tag, schema=TRACKED_ADDRESSES)
         log = prepared.files.select(
             "source_file",
             F.when(F.lit(published), F.col("status")).otherwise(F.lit("FAILED")).alias("status"),
             F.when(F.lit(published), F.col("reason")).otherwise(F.lit("TABLE_CHECK")).alias("reason"),
-            audit_timestamp(ts).alias("run_ts"), F.lit(batch_id).cast("long").alias("batch_id"))
-        log.coalesce(1).write.mode("append").parquet(f"{lake.root}/feed_log")
+            audit_timestamp(ts).alias("run_ts"), F.lit(batch_id).cast("long").alias("batch_id"), F.lit(tag).alias("tag"))
+        known = feed_log(spark, lake_dir) if path_exists(spark, f"{lake.root}/feed_log") else None
+        if known is None or "tag" not in known.columns or not known.where(F.col("tag") == tag).limit(1).count():
+            log.coalesce(1).write.mode("append").parquet(f"{lake.root}/feed_log")
         if published and archive_dir:
             retire_files(spark, [f["source_file"] for f in files if f["status"] == "LOADED"],
                          landing_dir, archive_dir)
@@ -109,4 +115,4 @@ def current_table(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def feed_log(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Outcome of every applied or failed file, per batch."""
-    return spark.read.parquet(f"{lake_dir.rstrip('/')}/feed_log")
+    return spark.read.option("mergeSchema", True).parquet(f"{lake_dir.rstrip('/')}/feed_log")

@@ -14,6 +14,7 @@ from dealerlake.operators.membership import distinct_keys
 from dealerlake.plans.marts import aftersales_mart_frame
 from dealerlake.sinks.partitioned import PartitionedTable
 from dealerlake.sinks.snapshots import SnapshotTable
+from dealerlake.streaming.tags import batch_tag, refuse_other_streams
 
 VISIT_COUNTS = T.StructType([
     T.StructField("periode", T.StringType(), True),
@@ -70,7 +71,8 @@ def start_daily_counts(spark: SparkSession, visits_stream: DataFrame, table_dir:
     table = SnapshotTable(spark, table_dir, DAILY_COUNTS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
+        tag = batch_tag(spark, checkpoint_dir, batch_id)
+        refuse_other_streams(table, tag)
         if table.has_tag(tag):
             return
         current = table.read()
@@ -111,7 +113,8 @@ def start_aftersales_mart(spark: SparkSession, visits_stream: DataFrame, sales:
     mart = aftersales_mart_store(spark, lake_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
+        tag = batch_tag(spark, checkpoint_dir, batch_id)
+        refuse_other_streams(counts_store, tag)
         ts = now_ts()
         delta = (batch.groupBy(year_period("service_date").alias("periode"), "vin", "customer_id")
                  .agg(F.count("service_ticket").alias("tickets"))).persist()

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dealerlake.config import now_ts
 from dealerlake.plans import incremental
+from dealerlake.streaming.tags import batch_tag, refuse_other_streams
 
 
 def start(spark: SparkSession, sales_stream: DataFrame, lake_dir: str, checkpoint_dir: str,
@@ -22,7 +23,8 @@ def start(spark: SparkSession, sales_stream: DataFrame, lake_dir: str, checkpoin
     mart = incremental.sales_mart_store(spark, lake_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
+        tag = batch_tag(spark, checkpoint_dir, batch_id)
+        refuse_other_streams(store, tag)
         ts = now_ts()
         batch = batch.persist()
         try:

@@ -255,3 +255,11 @@ def test_select_daily_feed(spark, sf001):
         feeds.select_daily_feed(spark, sf001, "2001-01-01")
     with pytest.raises(ValueError):
         feeds.select_daily_feed(spark, sf001, "2026-02-30")
+
+
+def test_each_run_loads_the_next_waiting_file(spark, sf0001, lake_dir):
+    from dealerlake.plans import feeds
+    for _ in range(2):
+        feeds.ingest_address_feed(spark, sf0001, lake_dir=lake_dir).count()
+    loaded = [r.source_file for r in spark.read.parquet(f"{lake_dir}/feed_log").where("status = 'LOADED'").collect()]
+    assert len(loaded) == len(set(loaded)) == 2
