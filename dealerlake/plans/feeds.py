@@ -33,6 +33,9 @@ from dealerlake.sources.tables import read_table
 
 POSITION = ("feed_date", "source_file", "line_no")
 ADDRESS_VALUES = ("address", "city", "province")
+# A day, with or without a time of day. Spark's cast alone would also take a bare
+# year, and would drop a zone offset.
+CREATED_AT_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?)?$"
 # Columns a position-tracking address table carries beyond the public ones.
 POSITION_COLUMNS = ("_addr_pos", "_created_pos")
 
@@ -75,7 +78,7 @@ def prepare_feed(lines: DataFrame, check_created_at: bool = True) -> PreparedFee
     parsed = feed_source.parse_feed_rows(lines, headers)
     key_text, key, reason = feed_source.key_status("customer_id")
     created_text = strip_ws("created_at")
-    created = F.when(created_text != "", created_text.try_cast("timestamp_ntz"))
+    created = F.when(created_text.rlike(CREATED_AT_SHAPE), created_text.try_cast("timestamp_ntz"))
     rows = parsed.select(
         "source_file", "line_no", "feed_date",
         key_text.alias("key_text"), key.alias("customer_id"), reason.alias("reason"),
@@ -133,7 +136,11 @@ def upsert_addresses(base: DataFrame, rows: DataFrame, run_ts: _dt.datetime,
                               POSITION, ["created_at", "_pos"])
                .select("customer_id", F.col("created_at").alias("_new_created"),
                        F.col("_pos").alias("_new_created_pos"), F.lit(True).alias("_has_created")))
-    updates = winners.join(created, "customer_id", "left")
+    # New customers are found on the key alone, so the full table is joined once.
+    start = base.agg(F.max("id")).collect()[0][0] or 0
+    new_keys = rows.select("customer_id").distinct().join(base.select("customer_id"), "customer_id", "left_anti")
+    new_ids = with_dense_index(new_keys, ["customer_id"], int(start), name="_new_id")
+    updates = winners.join(created, "customer_id", "left").join(new_ids, "customer_id", "left")
     cols = list(schemas.CUSTOMER_ADDRESSES.fieldNames())
     if track_positions:
         cols += [c for c in POSITION_COLUMNS if c in base.columns]
@@ -152,16 +159,12 @@ def upsert_addresses(base: DataFrame, rows: DataFrame, run_ts: _dt.datetime,
         extra = [F.when(touched, F.col("u._pos")).otherwise(old_addr).alias("_addr_pos"),
                  F.when(take_created, F.col("u._new_created_pos")).otherwise(old_created)
                  .alias("_created_pos")]
-    out = merged.select(
-        F.col("b.id").alias("id"), "customer_id",
+    return merged.select(
+        F.coalesce("b.id", "u._new_id").alias("id"), "customer_id",
         *[F.when(touched, F.col(f"u.{c}")).otherwise(F.col(f"b.{c}")).alias(c) for c in ADDRESS_VALUES],
         F.when(take_created, F.col("u._new_created")).otherwise(F.col("b.created_at")).alias("created_at"),
         F.when(touched, audit_timestamp(run_ts)).otherwise(F.col("b.ingested_at")).alias("ingested_at"),
         *extra)
-    start = base.agg(F.max("id")).collect()[0][0] or 0
-    known = out.where(F.col("id").isNotNull())
-    new = with_dense_index(out.where(F.col("id").isNull()).drop("id"), ["customer_id"], int(start))
-    return known.unionByName(new.select(*known.columns))
 
 
 def replay(base: DataFrame, lines: DataFrame, run_ts: _dt.datetime,
@@ -268,6 +271,15 @@ def log_feed_files(lake: Lake, files: DataFrame, run_ts: _dt.datetime,
      .coalesce(1).write.mode("append").parquet(f"{lake.root}/feed_log"))
 
 
+def waiting_lines(lake: Lake, lines: DataFrame) -> DataFrame:
+    """Lines of the feed files that no run has loaded into this lake yet."""
+    log = f"{lake.root}/feed_log"
+    if not path_exists(lake.spark, log):
+        return lines
+    loaded = lake.spark.read.parquet(log).where(F.col("status") == "LOADED").select("source_file").distinct()
+    return lines.join(loaded, "source_file", "left_anti")
+
+
 def publish_addresses(lake: Lake, table: DataFrame, tag: str | None = None,
                       schema=None) -> tuple[DataFrame, bool]:
     """Stage the new address table, check its keys and limits, and publish
@@ -287,20 +299,16 @@ def ingest_address_feed(spark: SparkSession, tables_dir: str, source_file: str |
     """Load one landed feed file into the customer address table.
 
     Without source_file, the earliest landed file (by name date, then path)
-    that no earlier run loaded into this lake is loaded. A failing file leaves the table unchanged and is logged; a
-    loaded file is logged as retired after the new table is published.
+    that no earlier run loaded into this lake is loaded. A failing file leaves
+    the table unchanged and is logged; a loaded file is logged as retired
+    after the new table is published.
     Returns the address table after the load.
     """
     run_ts = resolve_run_ts(run_ts)
     lake = Lake(spark, workspace(spark, lake_dir, "ingest_address_feed"))
     lines = _lines(spark, tables_dir)
     if source_file is None:
-        waiting = lines.where(F.col("line_no") == 1)
-        if path_exists(spark, f"{lake.root}/feed_log"):
-            retired = (spark.read.parquet(f"{lake.root}/feed_log").where(F.col("status") == "LOADED")
-                       .select("source_file").distinct())
-            waiting = waiting.join(retired, "source_file", "left_anti")
-        first = (waiting
+        first = (waiting_lines(lake, lines.where(F.col("line_no") == 1))
                  .select("source_file", feed_source.feed_date("source_file").alias("d"))
                  .orderBy(F.col("d").asc_nulls_last(), "source_file").limit(1).collect())
         if not first:
@@ -371,10 +379,22 @@ def replay_address_feeds(spark: SparkSession, tables_dir: str, run_ts=None,
     publish the final table and log each file's outcome (skipped files
     with their reason). Returns the final table; when its keys or limits
     break, it is returned but not published, and the log says so."""
-    run_ts = resolve_run_ts(run_ts)
     lake = Lake(spark, workspace(spark, lake_dir, "replay_address_feeds"))
-    table, prepared = replay(_base(spark, lake, tables_dir), _lines(spark, tables_dir), run_ts,
-                             cache=True)
+    return _load_files(lake, _base(spark, lake, tables_dir), _lines(spark, tables_dir), resolve_run_ts(run_ts))
+
+
+def load_waiting_feeds(lake: Lake, lines: DataFrame, run_ts=None) -> DataFrame:
+    """Apply the files that the lake has not loaded yet, such as failed ones that
+    were corrected under their own name, in feed order to the lake's address
+    table. An older file overwrites newer values. Returns the new table."""
+    base = lake.table("customer_addresses").read()
+    if base is None:
+        raise ValueError("the lake has no address table yet")
+    return _load_files(lake, base, waiting_lines(lake, lines), resolve_run_ts(run_ts))
+
+
+def _load_files(lake: Lake, base: DataFrame, lines: DataFrame, run_ts: _dt.datetime) -> DataFrame:
+    table, prepared = replay(base, lines, run_ts, cache=True)
     try:
         rows, published = publish_addresses(lake, table)
         log_feed_files(lake, prepared.files, run_ts, published)

@@ -36,8 +36,8 @@ def _no_cr(line: Column) -> Column:
     return F.regexp_replace(line, "\r", "")
 
 
-def read_landed_file(spark: SparkSession, path: str) -> DataFrame:
-    """Read one named feed file into (source_file, line_no, line)."""
+def read_landed_file(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Read one named feed file, or several, into (source_file, line_no, line)."""
     return number_lines(_text_lines(spark.read.text(path, lineSep="\n")))
 
 

@@ -10,24 +10,25 @@ whatever the landing order. Each batch publishes the new table as one
 version tagged with the batch id (a replayed batch finds its tag and
 changes nothing), logs each file's outcome, and moves applied files to the
 archive. Failing files change nothing, stay in the landing folder and are
-logged as FAILED.
+logged as FAILED; each start tries those still there again.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from dealerlake import schemas
-
 from dealerlake.config import now_ts
 from dealerlake.functions.audit import audit_timestamp
 from dealerlake.plans.feeds import prepare_feed, publish_addresses, upsert_addresses
 from dealerlake.sinks.paths import path_exists
 from dealerlake.sinks.snapshots import Lake
-from dealerlake.sources.feeds import number_lines
+from dealerlake.sources.feeds import number_lines, read_landed_file
 from dealerlake.sources.landing import retire_files
 from dealerlake.streaming.tags import batch_tag
 
@@ -69,9 +70,11 @@ def start(spark: SparkSession, landing_dir: str, lake_dir: str, checkpoint_dir:
             tag="initial")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        tag = batch_tag(spark, checkpoint_dir, batch_id)
+        apply_lines(number_lines(batch), batch_id, batch_tag(spark, checkpoint_dir, batch_id))
+
+    def apply_lines(lines: DataFrame, batch_id: int | None, tag: str) -> None:
         ts = now_ts()
-        lines = number_lines(batch).persist()
+        lines = lines.persist()
         prepared = prepare_feed(lines).cache()
         try:
             _apply_files(prepared, batch_id, tag, ts)
@@ -79,7 +82,7 @@ def start(spark: SparkSession, landing_dir: str, lake_dir: str, checkpoint_dir:
             prepared.release()
             lines.unpersist()
 
-    def _apply_files(prepared, batch_id: int, tag: str, ts) -> None:
+    def _apply_files(prepared, batch_id: int | None, tag: str, ts) -> None:
         files = prepared.files.select("source_file", "status", "reason").collect()
         if not files:
             return
@@ -101,6 +104,9 @@ def start(spark: SparkSession, landing_dir: str, lake_dir: str, checkpoint_dir:
             retire_files(spark, [f["source_file"] for f in files if f["status"] == "LOADED"],
                          landing_dir, archive_dir)
 
+    failed = failed_files(spark, lake_dir)
+    if failed:
+        apply_lines(read_landed_file(spark, failed), None, f"retry-{uuid.uuid4().hex}")
     writer = (feed_file_stream(spark, landing_dir, files_per_batch=files_per_batch)
               .writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -116,3 +122,12 @@ def current_table(spark: SparkSession, lake_dir: str) -> DataFrame:
 def feed_log(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Outcome of every applied or failed file, per batch."""
     return spark.read.option("mergeSchema", True).parquet(f"{lake_dir.rstrip('/')}/feed_log")
+
+
+def failed_files(spark: SparkSession, lake_dir: str) -> list[str]:
+    """Files that failed when last tried and are still in the landing folder."""
+    if not path_exists(spark, f"{lake_dir.rstrip('/')}/feed_log"):
+        return []
+    last = (feed_log(spark, lake_dir).groupBy("source_file")
+            .agg(F.count_if(F.col("status") == "LOADED").alias("loaded")).where("loaded = 0"))
+    return [r[0] for r in last.select("source_file").collect() if path_exists(spark, r[0])]

@@ -68,6 +68,17 @@ def test_stream_applies_each_file_once_in_feed_order(spark, tmp_path):
     assert len(ids) == len(set(ids))
 
 
+def test_corrected_file_is_applied_at_the_next_start(spark, tmp_path):
+    root = str(tmp_path)
+    base = spark.createDataFrame([(5, 1, "Old 1", "Town", "Prov", None, None)], schemas.CUSTOMER_ADDRESSES)
+    land(f"{root}/landing", "b1", "20260301", HEADER + "1;x1;Bad key;City;P;\n2;1;Mended;City;P;\n", 1_700_000_000)
+    assert run(spark, root, base)[1].address == "Old 1"
+    land(f"{root}/landing", "b1", "20260301", HEADER + "2;1;Mended;City;P;\n", 1_700_000_000)
+    assert run(spark, root, base)[1].address == "Mended"
+    assert os.listdir(f"{root}/landing/b1") == []
+    assert run(spark, root, base)[1].address == "Mended"
+
+
 def test_batch_load_of_landed_files_for_a_day(spark, tmp_path):
     from dealerlake.plans import feeds
     from dealerlake.sources.feeds import read_feed_csv
