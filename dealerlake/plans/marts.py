@@ -163,10 +163,12 @@ def sales_mart_from_raw(spark: SparkSession, tables_dir: str, run_ts=None,
 
 
 def aftersales_mart_from_raw(spark: SparkSession, tables_dir: str, run_ts=None,
-                             collation: str | None = None) -> DataFrame:
+                             collation: str | None = None, addresses: DataFrame | None = None) -> DataFrame:
     t = _inputs(spark, tables_dir)
+    if addresses is None:
+        addresses = t["customer_addresses"]
     counts = known_visit_counts(t["after_sales_raw"], t["sales_raw"])
-    return aftersales_mart_frame(counts, t["customers_raw"], t["customer_addresses"],
+    return aftersales_mart_frame(counts, t["customers_raw"], addresses,
                                  resolve_run_ts(run_ts), collation)
 
 
@@ -181,10 +183,15 @@ def dm_sales_summary(spark: SparkSession, tables_dir: str, run_ts=None,
 
 def dm_aftersales_summary(spark: SparkSession, tables_dir: str, run_ts=None,
                           lake_dir: str | None = None) -> DataFrame:
-    """Refresh the yearly after-sales mart; returns its rows in mart order."""
+    """Refresh the yearly after-sales mart; returns its rows in mart order.
+
+    Addresses are those that feed loads keep in the lake, or the raw table's
+    where the lake has none.
+    """
     lake = Lake(spark, workspace(spark, lake_dir, "dm_aftersales_summary"))
     written, _ = refresh(lake.table("dm_aftersales_summary"),
-                         aftersales_mart_from_raw(spark, tables_dir, run_ts),
+                         aftersales_mart_from_raw(spark, tables_dir, run_ts,
+                                                  addresses=lake.table("customer_addresses").read()),
                          "dm_aftersales_summary")
     return written.orderBy(*aftersales_mart_order())
 

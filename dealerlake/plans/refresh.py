@@ -9,8 +9,9 @@ from dealerlake.config import resolve_as_of, resolve_run_ts
 from dealerlake.functions import year_period
 from dealerlake.plans.cleaning import clean_tables
 from dealerlake.plans.feeds import (latest_landed_day, log_feed_files, prepare_feed,
-                                    publish_addresses, upsert_addresses)
-from dealerlake.plans.marts import aftersales_mart_frame, refresh, sales_mart_frame
+                                    publish_addresses, replay_address_feeds, upsert_addresses)
+from dealerlake.plans.marts import (aftersales_mart_frame, dm_aftersales_summary, refresh,
+                                    sales_mart_frame)
 from dealerlake.session import workspace
 from dealerlake.sinks.snapshots import Lake
 from dealerlake.sources import feeds as feed_source
@@ -72,3 +73,12 @@ def daily_refresh(spark: SparkSession, tables_dir: str, day=None, as_of=None, ru
         ("dm_aftersales_summary", aftersales_mart.count(), aftersales_published),
     ]
     return spark.createDataFrame(report, "table_name string, rows bigint, published boolean")
+
+
+def aftersales_mart_after_feeds(spark: SparkSession, tables_dir: str, run_ts=None,
+                                lake_dir: str | None = None) -> DataFrame:
+    """Load every landed address feed, then refresh the yearly after-sales mart
+    on the addresses published by that load; returns the mart's rows."""
+    lake_dir = workspace(spark, lake_dir, "aftersales_mart_after_feeds")
+    replay_address_feeds(spark, tables_dir, run_ts, lake_dir)
+    return dm_aftersales_summary(spark, tables_dir, run_ts, lake_dir)
