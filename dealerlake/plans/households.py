@@ -26,6 +26,8 @@ def vehicle_customer_components(spark: SparkSession, tables_dir: str) -> DataFra
     nodes = links.select(F.col("customer_id").alias("node")).distinct()
     labels = connected_components(nodes, star_edges(links, "customer_id", "vin"))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return (labels.join(sizes, "component")
+    # Null-safe equality lets adaptive execution split the customers of a large component.
+    sizes = sizes.withColumnRenamed("component", "_component")
+    return (labels.join(sizes, F.col("component").eqNullSafe(F.col("_component")))
             .select(F.col("node").alias("customer_id"), F.col("component").cast("long"),
                     F.col("size").cast("long")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,16 +18,17 @@ OPERATIONAL_TABLES = tuple(SPLIT_COLUMNS)
 
 def copy_tables(spark: SparkSession, read: Callable[[str], DataFrame], lake_dir: str,
                 names=OPERATIONAL_TABLES) -> DataFrame:
-    """Write each table read by `read` to `<lake_dir>/<name>.parquet` with
-    its declared schema; one row per table with the rows read (counted
-    while writing) and the rows the written table holds. Raises when the
-    two differ, after writing every table."""
+    """Write each table read by `read`, with its declared schema, to a new
+    folder; one row per table with the rows read (counted while writing)
+    and the rows the written table holds. Raises when the two differ; only
+    a copy without differences becomes the one that latest_copy names."""
+    folder = f"{lake_dir.rstrip('/')}/copies/{uuid.uuid4().hex}"
     report, broken = [], []
     for name in names:
         seen = Observation(f"read-{name}")
         rows = schemas.conform(read(name), schemas.DECLARED[name])
-        path = f"{lake_dir.rstrip('/')}/{name}.parquet"
-        rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        path = f"{folder}/{name}.parquet"
+        rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
         read_count = int(seen.get["rows"])
         written = spark.read.parquet(path).count()
         report.append((name, read_count, written))
@@ -34,9 +36,17 @@ def copy_tables(spark: SparkSession, read: Callable[[str], DataFrame], lake_dir:
             broken.append(name)
     if broken:
         raise RuntimeError(f"row counts differ after copying: {', '.join(broken)}")
+    (spark.createDataFrame([(folder,)], "folder string").withColumn("copied_at", F.current_timestamp())
+     .coalesce(1).write.mode("append").parquet(f"{lake_dir.rstrip('/')}/copies_done"))
     return spark.createDataFrame(report, "table_name string, rows_read bigint, rows_written bigint")
 
 
+def latest_copy(spark: SparkSession, lake_dir: str) -> str:
+    """The folder of the last complete copy, to give to jobs as their tables."""
+    done = spark.read.parquet(f"{lake_dir.rstrip('/')}/copies_done")
+    return done.agg(F.max_by("folder", "copied_at")).first()[0]
+
+
 def extract_raw_tables(spark: SparkSession, tables_dir: str | None = None,
                        lake_dir: str | None = None, jdbc_url: str | None = None,
                        jdbc_properties: dict[str, str] | None = None,

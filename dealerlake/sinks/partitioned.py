@@ -24,6 +24,7 @@ from dealerlake.sinks.paths import child_folders, path_exists
 
 NULL_PART = "__null__"
 _PART_COL = "_part"
+_NOTHING = "__empty__"  # stands in the manifest for a version without partitions
 _SAFE = re.compile(r"^[A-Za-z0-9_\-]+$")
 
 MANIFEST_SCHEMA = T.StructType([
@@ -66,7 +67,7 @@ class PartitionedTable:
         if top is None:
             return 0, {}
         rows = manifest.where(F.col("version") == top).select("part", "path").collect()
-        return int(top), {r["part"]: r["path"] for r in rows}
+        return int(top), {r["part"]: r["path"] for r in rows if r["part"] != _NOTHING}
 
     def has_tag(self, tag: str) -> bool:
         manifest = self._manifest()
@@ -117,8 +118,6 @@ class PartitionedTable:
         now = _dt.datetime.now().replace(tzinfo=None)
         manifest = self.spark.createDataFrame(
             [(version + 1, p, path, tag, now) for p, path in sorted(entries.items())]
-            or [(version + 1, NULL_PART + "_empty", folder, tag, now)], MANIFEST_SCHEMA)
-        if not entries:
-            manifest = manifest.limit(0)
+            or [(version + 1, _NOTHING, folder, tag, now)], MANIFEST_SCHEMA)
         manifest.coalesce(1).write.mode("append").parquet(self.manifest_path)
         return version + 1

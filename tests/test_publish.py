@@ -49,6 +49,33 @@ def test_partitioned_table_rewrites_only_touched_parts(spark, lake_dir):
     assert [r.total for r in table.read(["2025-01"]).collect()] == [1]
 
 
+def test_emptied_partitioned_table_stays_empty_and_keeps_its_tag(spark, lake_dir):
+    table = PartitionedTable(spark, f"{lake_dir}/mart", schemas.DM_SALES_SUMMARY, "periode")
+    rows = mart_rows(spark, [("2025-01", "LOW", "A", 1)])
+    table.replace_parts(rows, ["2025-01"])
+    table.replace_parts(rows.limit(0), ["2025-01"], tag="emptied")
+    assert table.read().count() == 0 and table.has_tag("emptied")
+    table.replace_parts(rows, ["2025-01"])
+    assert [r.total for r in table.read().collect()] == [1]
+
+
+def test_copy_with_missing_rows_leaves_the_last_good_copy(spark, sf0001, tmp_path, monkeypatch):
+    from dealerlake.plans import transfer
+    lake = str(tmp_path / "lake")
+    transfer.extract_raw_tables(spark, sf0001, lake_dir=lake)
+    good = transfer.latest_copy(spark, lake)
+
+    class Miscounted(transfer.Observation):
+        @property
+        def get(self):
+            return {"rows": super().get["rows"] + 1}
+
+    monkeypatch.setattr(transfer, "Observation", Miscounted)
+    with pytest.raises(RuntimeError):
+        transfer.extract_raw_tables(spark, sf0001, lake_dir=lake)
+    assert transfer.latest_copy(spark, lake) == good
+
+
 def test_daily_refresh_reports_every_table(spark, sf0001, lake_dir):
     out = {r.table_name: (r.rows, r.published)
            for r in refresh.daily_refresh(spark, sf0001, lake_dir=lake_dir).collect()}
@@ -94,7 +121,7 @@ def test_extract_raw_tables_copies_rows_and_types(spark, sf0001, tmp_path):
               for r in transfer.extract_raw_tables(spark, sf0001, lake_dir=lake).collect()}
     for name in transfer.OPERATIONAL_TABLES:
         source = spark.read.parquet(f"{sf0001}/{name}.parquet")
-        copy = spark.read.parquet(f"{lake}/{name}.parquet")
+        copy = spark.read.parquet(f"{transfer.latest_copy(spark, lake)}/{name}.parquet")
         assert copy.dtypes == [(f.name, f.dataType.simpleString()) for f in schemas.DECLARED[name]]
         assert Counter(map(tuple, copy.collect())) == Counter(map(tuple, source.collect()))
         assert report[name] == (source.count(), source.count())
