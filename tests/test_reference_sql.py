@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from dealerlake.plans import cleaning, marts, quality, reports
+from dealerlake.plans import cleaning, marts, quality, reports, vehicles
 from tests.compare import assert_same_rows, duck
 
 CASES = {
@@ -43,6 +43,12 @@ CASES = {
     "quality_counts": (quality.quality_counts, quality.QUALITY_COUNTS_SQL),
     "service_reminders": (reports.service_reminders, reports.SERVICE_REMINDERS_SQL),
     "repeat_buyers": (reports.repeat_buyers, reports.REPEAT_BUYERS_SQL),
+    "repeat_repairs": (vehicles.repeat_repairs, vehicles.REPEAT_REPAIRS_SQL),
+    "service_retention_cohorts": (vehicles.service_retention_cohorts,
+                                  vehicles.SERVICE_RETENTION_COHORTS_SQL),
+    "vehicle_ownership_history": (vehicles.vehicle_ownership_history,
+                                  vehicles.VEHICLE_OWNERSHIP_HISTORY_SQL),
+    "price_outliers": (vehicles.price_outliers, vehicles.PRICE_OUTLIERS_SQL),
     "address_table_violations": (quality.address_table_violations,
                                  quality.ADDRESS_TABLE_VIOLATIONS_SQL),
 }
