@@ -24,7 +24,7 @@ import math
 import os
 import re
 from dataclasses import dataclass, field
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +38,7 @@ from dealerlake.llm.texts import map_texts, read_source
 SAMPLES = 2
 SHARPNESS = 1.0        # exponent of the piece probabilities; larger draws likelier paths
 UNKNOWN_WEIGHT = -20.0  # log-weight of a character outside the vocabulary
-CACHED_NODES = 300_000
+CACHED_NODES = 800_000
 SLICE_CHARS = 800_000
 MODEL_FILE = "piece_bpe_32k.model"
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
@@ -370,17 +370,18 @@ class Sampler:
             lattices.clear()
         split = [self.units.findall(" " + text) if text else [] for text in texts]
         units = list(chain.from_iterable(split))
-        roots = list(map(lattices.roots.get, units))
-        if None in roots:
-            lattices.add(list(dict.fromkeys(u for u, r in zip(units, roots, strict=True) if r is None)))
-            roots = list(map(lattices.roots.get, units))
+        roots = np.fromiter(map(lattices.roots.get, units, repeat(-1)), np.int64, len(units))
+        unseen = np.flatnonzero(roots < 0)
+        if len(unseen):
+            new = [units[i] for i in unseen.tolist()]
+            lattices.add(list(dict.fromkeys(new)))
+            roots[unseen] = list(map(lattices.roots.get, new))
         docs, begin = [], 0
         for own, key in zip(split, _hash(keys.astype(np.uint64)).tolist(), strict=True):
             docs.append(_Search(key, slice(begin, begin + len(own))))
             begin += len(own)
         self.first, self.after, self.reach = lattices.first, lattices.after, lattices.reach
         self.chance, piece = lattices.chance, lattices.piece
-        roots = np.array(roots, np.int64)
         for sample in range(self.samples):
             # What every document still has to draw: (document, kept edges, their units, nodes, units).
             todo = []
