@@ -48,3 +48,13 @@ def test_only_files_not_loaded_before_are_tried_again(spark, tables, lake_dir):
     lake = Lake(spark, lake_dir)
     assert feeds.load_waiting_feeds(lake, corrected).first().address == "Newer"
     assert feeds.waiting_lines(lake, corrected).count() == 0
+
+
+def test_sales_mart_ignoring_case_accents_and_trailing_spaces(spark, tmp_path):
+    # Made-up sales: four spellings of one model, and another model.
+    day = dt.date(2026, 2, 3)
+    rows = [(f"V{n}", n, model, day, "100.000.000", None)
+            for n, model in enumerate(["Rio", "RIO", "río", "Rio  ", "Rio 2"])]
+    spark.createDataFrame(rows, schemas.SALES_RAW).write.parquet(f"{tmp_path}/sales_raw.parquet")
+    got = [(r.periode, r["class"], r.total) for r in marts.dm_sales_summary_ci(spark, str(tmp_path)).collect()]
+    assert sorted(got) == [("2026-02", "LOW", 100_000_000), ("2026-02", "LOW", 400_000_000)]
