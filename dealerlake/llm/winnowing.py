@@ -57,9 +57,13 @@ def kept_hashes(words: Column, run_words: int, window: int) -> Column:
 
 
 def _places(rows: DataFrame, key: str, run_words: int, window: int) -> DataFrame:
-    """(key, run, hash, place) of the kept hashes of `rows` (key, text)."""
+    """(key, hash, place) of the kept hashes of `rows` (key, text).
+
+    Words that differ only in the case of A-Z hash alike. Upper case is used
+    as it doesn't depend on a letter's neighbours; some lower case does.
+    """
     kept = rows.select(key, F.explode(
-        kept_hashes(split_words(F.lower("text")), run_words, window)).alias("kept"))
+        kept_hashes(split_words(F.upper("text")), run_words, window)).alias("kept"))
     return kept.select(key, F.shiftright("kept", _PLACE_BITS).alias("hash"),
                        (F.lit(_PLACES) - F.col("kept").bitwiseAND(F.lit(_PLACES))).cast("int").alias("place"))
 
