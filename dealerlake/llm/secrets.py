@@ -3,8 +3,9 @@
 The patterns find assigned passwords and tokens, cloud access keys and long
 hexadecimal strings. Other keys have no fixed form, but they look random.
 Two character models tell: one trained on random strings, one on ordinary
-words and identifiers. A long token is a secret if its letters follow the
-first model much better than the second, by log-likelihood ratio.
+words and identifiers. A long token holds a secret where its letters follow
+the first model much better than the second, by log-likelihood ratio. A token
+can be a path or an address with a key in it, so its best stretches count.
 """
 
 from __future__ import annotations
@@ -26,11 +27,13 @@ _NAMES = r"password|passwd|secret|token|api_?key"
 _ASSIGN = re.compile(rf"""(?:{_NAMES})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_TOKEN = re.compile(r"[A-Za-z0-9+/_-]{16,}")
+MIN_LENGTH = 16       # letters in a token, and in a stretch of it, that can be a secret
+_TOKEN = re.compile(rf"[A-Za-z0-9+/_-]{{{MIN_LENGTH},}}")
+_JOINT = re.compile(r"[+/_-]")
 _WORDS = ("password", "passwd", "secret", "token", "api")
 
 TRAINING_DOCS = 1000  # the bound on the documents whose words teach ordinary strings
-MIN_RATIO = 0.9       # log-likelihood ratio per character from which a token is a secret
+MIN_RATIO = 0.9       # log-likelihood ratio per character from which a stretch is a secret
 
 
 def pattern_spans(text: str) -> list[Span]:
@@ -76,6 +79,38 @@ class StringModels:
         codes = _codes(token)
         return float(self.ratio[codes[:-1], codes[1:]].mean()) if token else 0.0
 
+    def stretches(self, token: str) -> list[tuple[int, int]]:
+        """(start, end) of the parts that look like secrets, by start.
+
+        A token that scores as a secret throughout is one part. Otherwise the
+        best stretch is taken, widened to the joints around it, and what lies
+        before and after it is searched again.
+        """
+        found, left = [], [(0, len(token))]
+        codes = _codes(token)
+        above = self.ratio[codes[:-1], codes[1:]] - MIN_RATIO
+        while left:
+            start, end = left.pop()
+            if end - start < MIN_LENGTH:
+                continue
+            total = np.concatenate(([0.0], np.cumsum(above[start:end])))
+            if total[-1] >= 0:
+                found.append((start, end))
+                continue
+            # The highest sum up to each end, over stretches that are long enough.
+            before = total[:len(total) - MIN_LENGTH]
+            gain = total[MIN_LENGTH:] - np.minimum.accumulate(before)
+            last = int(gain.argmax())
+            if gain[last] < 0:
+                continue
+            a, b = start + int(before[:last + 1].argmin()), start + last + MIN_LENGTH
+            a = max((m.end() for m in _JOINT.finditer(token, start, a)), default=start)
+            joint = _JOINT.search(token, b, end)
+            b = joint.start() if joint else end
+            found.append((a, b))
+            left += [(start, a), (b, end)]
+        return sorted(found)
+
 
 def random_strings(count: int = 3000, seed: int = 3) -> list[str]:
     """Made-up secrets: random strings over the alphabets that keys are written in."""
@@ -127,20 +162,23 @@ def labelled_samples(docs: DataFrame, rows: int = TRAINING_DOCS) -> list[tuple[s
 def find_secrets(text: str | None, models: StringModels) -> tuple[list[Span], list[Span]]:
     """(pattern spans, further spans that look random, of kind "random"); null is empty.
 
-    A random-looking token that touches a pattern span is left out. It must
-    hold a digit or mixed case, as words in an unknown language can also look
-    unusual.
+    Pattern spans are cut out of a token before it is judged. What looks random
+    must hold a digit or mixed case, as words in an unknown language can also
+    look unusual; in a stretch of a longer token, one of its words must.
     """
     text = text or ""
     base = pattern_spans(text)
     more = []
     for m in _TOKEN.finditer(text):
-        token = m.group()
-        if (any(a < m.end() and m.start() < b for _, a, b in base)
-                or token.isalpha() and (token[1:].islower() or token.isupper())):
-            continue
-        if models.score(token) >= MIN_RATIO:
-            more.append(("random", *m.span()))
+        start = m.start()
+        for a, b in [*((a, b) for _, a, b in base if a < m.end() and m.start() < b), (m.end(), m.end())]:
+            piece = text[start:max(start, a)]
+            for first, last in models.stretches(piece):
+                part = piece[first:last]
+                words = [part] if part == piece else _JOINT.split(part)
+                if not all(w.isalpha() and (w[1:].islower() or w.isupper()) for w in words if w[1:]):
+                    more.append(("random", start + first, start + last))
+            start = max(start, b)
     return base, more
 
 

@@ -155,6 +155,20 @@ def test_secrets(spark, odd):
     assert secrets.secret_spans(odd, models).count() == len(ODD)
 
 
+def test_secrets_inside_paths(odd):
+    """Made-up keys behind, between and in front of ordinary words."""
+    models = secrets.StringModels(secrets.labelled_samples(odd))
+    rng = np.random.default_rng(9)
+    missed, folder = 0, "download/reports/production/archive/"
+    for _ in range(200):
+        one, two = ("".join(rng.choice(list(secrets._ALPHABET[:62]), 24)) for _ in range(2))
+        text = f"see {folder}{one}/{folder}{two}"
+        spans = [text[a:b] for _, a, b in secrets.find_secrets(text, models)[1]]
+        missed += sum(not any(key in s for s in spans) for key in (one, two))
+    assert missed <= 4
+    assert secrets.find_secrets(f"{folder}monthly_summary_of_orders_2024", models) == ([], [])
+
+
 def test_toxicity_on_held_out_labels(spark):
     folder = tables_dir("sf0.1")
     docs, labels = read_source(spark, folder, "documents"), read_source(spark, folder, "labels")
