@@ -1,7 +1,8 @@
 """Lines repeated across sites: menus, notices and other boilerplate.
 
 A line that stands on many different sites isn't part of any document's own
-text. The sites of each line are counted with HyperLogLog sketches, which
+text. Short lines also recur by chance, so they must stand on more sites. The
+sites of each line are counted with HyperLogLog sketches, which
 merge from task to task at a fixed size however often a line occurs. A
 sketch is inexact, so lines whose estimate is near the threshold get an exact
 count of distinct sites.
@@ -16,7 +17,8 @@ from dealerlake.llm.texts import read_source
 from dealerlake.session import checkpoint_root
 
 MIN_SITES = 2
-MIN_WORDS = 4        # shorter lines recur by chance
+MIN_WORDS = 4        # lines with fewer are short
+SHORT_SITES = 20     # sites of a short line, which also recurs by chance
 SKETCH_BITS = 10     # log2 of a sketch's registers; its error is about 1.04 / sqrt(2 ** bits)
 ERROR_WIDTHS = 4.0   # standard errors around the threshold that are counted exactly
 
@@ -30,41 +32,48 @@ def _key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def _long_enough(line: Column, min_words: int) -> Column:
-    return line.rlike(rf"^\s*+(?:\S++\s++){{{min_words - 1}}}\S")
+# Letters of scripts that put no space between words; two count as a word.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 
 
-def line_places(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """(line, site, doc) of every line of at least `min_words` words."""
+def _has_words(line: Column, count: int) -> Column:
+    """Whether a line has at least `count` words."""
+    return line.rlike(rf"^(?:\s*+(?:\S++\s++){{{count - 1}}}\S|(?:[^{_UNSPACED}]*+[{_UNSPACED}]){{{2 * count}}})")
+
+
+def line_places(docs: DataFrame, min_sites: int = MIN_SITES, min_words: int = MIN_WORDS,
+                short_sites: int = SHORT_SITES) -> DataFrame:
+    """(line, site, doc, need) of every line that isn't blank; `need` is the number of sites that make it spread."""
     rows = docs.select(F.col("doc_id").alias("doc"), F.xxhash64("source").alias("site"),
                        F.explode(_lines(F.col("text"))).alias("one"))
-    return rows.where(_long_enough(F.col("one"), min_words)).select(
-        _key(F.col("one")).alias("line"), "site", "doc")
+    need = F.when(_has_words(F.col("one"), min_words), min_sites).otherwise(max(min_sites, short_sites))
+    return rows.where(F.col("one").rlike(r"\S")).select(_key(F.col("one")).alias("line"), "site", "doc", need.alias("need"))
 
 
-def spread_lines(docs: DataFrame, min_sites: int = MIN_SITES, min_words: int = MIN_WORDS) -> DataFrame:
-    """(line, keeper) of the lines on at least `min_sites` distinct sites.
+def spread_lines(places: DataFrame) -> DataFrame:
+    """(line, keeper) of the lines on as many distinct sites as they need.
 
     `line` is a hash of the trimmed text and `keeper` the smallest doc_id
     that has it. A null source counts as a site of its own.
     """
-    places = line_places(docs, min_words)
     about = places.groupBy("line").agg(
-        F.min("doc").alias("keeper"),
+        F.min("doc").alias("keeper"), F.max("need").alias("need"),
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"))
-    error = max(0.5, ERROR_WIDTHS * 1.04 / 2 ** (SKETCH_BITS / 2) * min_sites)
-    about = about.where(F.col("sites") >= min_sites - error)
-    near = about.where(F.col("sites") <= min_sites + error)
+    error = F.greatest(F.lit(0.5), ERROR_WIDTHS * 1.04 / 2 ** (SKETCH_BITS / 2) * F.col("need"))
+    about = about.where(F.col("sites") >= F.col("need") - error)
+    near = about.where(F.col("sites") <= F.col("need") + error)
     exact = (places.join(near.select(F.col("line").alias("near")), F.col("line").eqNullSafe(F.col("near")),
                          "left_semi")
-             .select("line", "site", "doc").groupBy("line", "site").agg(F.min("doc").alias("keeper"))
-             .groupBy("line").agg(F.min("keeper").alias("keeper"), F.count(F.lit(1)).alias("sites"))
-             .where(F.col("sites") >= min_sites))
-    return (about.where(F.col("sites") > min_sites + error).select("line", "keeper")
+             .groupBy("line", "site").agg(F.min("doc").alias("keeper"), F.max("need").alias("need"))
+             .groupBy("line").agg(F.min("keeper").alias("keeper"), F.max("need").alias("need"),
+                                  F.count(F.lit(1)).alias("sites"))
+             .where(F.col("sites") >= F.col("need")))
+    return (about.where(F.col("sites") > F.col("need") + error).select("line", "keeper")
             .unionByName(exact.select("line", "keeper")))
 
 
-def drop_spread_lines(docs: DataFrame, min_sites: int = MIN_SITES, min_words: int = MIN_WORDS) -> DataFrame:
+def drop_spread_lines(docs: DataFrame, min_sites: int = MIN_SITES, min_words: int = MIN_WORDS,
+                      short_sites: int = SHORT_SITES) -> DataFrame:
     """`docs` with each cross-site line left only in the document with the smallest id.
 
     Adds the column `lines_dropped`. Needs doc_id, text and source; all other
@@ -73,13 +82,12 @@ def drop_spread_lines(docs: DataFrame, min_sites: int = MIN_SITES, min_words: in
     doc_id are treated alike.
     """
     checkpoint_root(docs.sparkSession)
-    spread = spread_lines(docs, min_sites, min_words).checkpoint()
-    places = line_places(docs, min_words)
+    spread = spread_lines(line_places(docs, min_sites, min_words, short_sites)).checkpoint()
+    places = line_places(docs, min_sites, min_words, short_sites)
     drops = (places.join(spread, places["line"].eqNullSafe(spread["line"])
                          & (places["doc"] != spread["keeper"]))
              .groupBy(places["doc"].alias("doc")).agg(F.collect_set(places["line"]).alias("drop")))
-    kept = F.filter(_lines(docs["text"]), lambda line: ~(
-        F.array_contains(drops["drop"], _key(line)) & _long_enough(line, min_words)))
+    kept = F.filter(_lines(docs["text"]), lambda line: ~F.array_contains(drops["drop"], _key(line)))
     joined = docs.join(drops, docs["doc_id"] == drops["doc"], "left")
     changed = drops["drop"].isNotNull()
     text = F.when(changed, F.array_join(kept, "\n")).otherwise(docs["text"])

@@ -94,6 +94,17 @@ def test_spread_lines_leave_one_copy(spark):
                      6: ("short\nline", 0), 7: ("short\nline", 0)}
 
 
+def test_short_and_unspaced_lines_spread(spark):
+    """A short line goes if it stands on many sites, and a long one without spaces counts as long."""
+    unspaced = "本网站的所有内容均受版权保护"
+    rows = [(i, f"s{i}", "Back to top\n \n" + ("Rare\n" if i < 19 else "") + (unspaced if i < 2 else f"n{i}"))
+            for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    found = {r.doc_id: r.text for r in lines.drop_spread_lines(docs).collect()}
+    assert found == {i: t if i == 0 else t.replace("Back to top\n", "").replace(f"\n{unspaced}", "")
+                     for i, _, t in rows}
+
+
 def test_encodings_follow_the_path_law():
     """Without replacement, a pair comes out with chance p(a) * p(b) / (1 - p(a))."""
     pieces = {" a": (0, -1.0), "b": (1, -1.0), " ab": (2, -1.5), "a": (3, -2.0), " ": (4, -2.0), "bb": (5, -1.2)}
