@@ -1,7 +1,9 @@
 """Lines repeated across sites: menus, notices and other boilerplate.
 
 A line that stands on many different sites isn't part of any document's own
-text. Short lines also recur by chance, so they must stand on more sites. The
+text. Short lines also recur by chance, so they must stand on more sites. A
+passage is too long to recur by chance, so two documents are enough, also of
+one site. The
 sites of each line are counted with HyperLogLog sketches, which
 merge from task to task at a fixed size however often a line occurs. A
 sketch is inexact, so lines whose estimate is near the threshold get an exact
@@ -19,6 +21,8 @@ from dealerlake.session import checkpoint_root
 MIN_SITES = 2
 MIN_WORDS = 4        # lines with fewer are short
 SHORT_SITES = 20     # sites of a short line, which also recurs by chance
+PASSAGE_WORDS = 51   # lines with as many are passages
+MIN_DOCS = 2         # documents of a passage, whatever their sites
 SKETCH_BITS = 10     # log2 of a sketch's registers; its error is about 1.04 / sqrt(2 ** bits)
 ERROR_WIDTHS = 4.0   # standard errors around the threshold that are counted exactly
 
@@ -43,10 +47,17 @@ def _has_words(line: Column, count: int) -> Column:
 
 def line_places(docs: DataFrame, min_sites: int = MIN_SITES, min_words: int = MIN_WORDS,
                 short_sites: int = SHORT_SITES) -> DataFrame:
-    """(line, site, doc, need) of every line that isn't blank; `need` is the number of sites that make it spread."""
-    rows = docs.select(F.col("doc_id").alias("doc"), F.xxhash64("source").alias("site"),
+    """(line, site, doc, need) of every line that isn't blank.
+
+    `need` is the number of sites that make it spread. For a passage, each
+    document counts as a site.
+    """
+    rows = docs.select(F.col("doc_id").alias("doc"), F.xxhash64("source").alias("source"),
                        F.explode(_lines(F.col("text"))).alias("one"))
-    need = F.when(_has_words(F.col("one"), min_words), min_sites).otherwise(max(min_sites, short_sites))
+    passage = _has_words(F.col("one"), PASSAGE_WORDS)
+    rows = rows.withColumn("site", F.when(passage, F.xxhash64("doc")).otherwise(F.col("source")))
+    need = F.when(passage, MIN_DOCS).when(_has_words(F.col("one"), min_words), min_sites).otherwise(
+        max(min_sites, short_sites))
     return rows.where(F.col("one").rlike(r"\S")).select(_key(F.col("one")).alias("line"), "site", "doc", need.alias("need"))
 
 
@@ -74,7 +85,7 @@ def spread_lines(places: DataFrame) -> DataFrame:
 
 def drop_spread_lines(docs: DataFrame, min_sites: int = MIN_SITES, min_words: int = MIN_WORDS,
                       short_sites: int = SHORT_SITES) -> DataFrame:
-    """`docs` with each cross-site line left only in the document with the smallest id.
+    """`docs` with each spread line or passage left only in the document with the smallest id.
 
     Adds the column `lines_dropped`. Needs doc_id, text and source; all other
     columns pass through. Rows

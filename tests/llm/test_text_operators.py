@@ -105,6 +105,14 @@ def test_short_and_unspaced_lines_spread(spark):
                      for i, _, t in rows}
 
 
+def test_passages_of_one_site_leave_one_copy(spark):
+    passage, line = (" ".join(f"w{i}" for i in range(n)) for n in (51, 50))
+    docs = spark.createDataFrame([(i, "s", f"own {i}\n{passage}\n{line}") for i in range(9)],
+                                 "doc_id long, source string, text string")
+    found = {r.doc_id: r.text for r in lines.drop_spread_lines(docs).collect()}
+    assert found == {i: f"own {i}\n{line}" if i else f"own 0\n{passage}\n{line}" for i in range(9)}
+
+
 def test_encodings_follow_the_path_law():
     """Without replacement, a pair comes out with chance p(a) * p(b) / (1 - p(a))."""
     pieces = {" a": (0, -1.0), "b": (1, -1.0), " ab": (2, -1.5), "a": (3, -2.0), " ": (4, -2.0), "bb": (5, -1.2)}
