@@ -3,15 +3,18 @@
 A catalogue names the sentences that licence notices are made of, and each
 licence rule is an ordered list of those names. Texts are cut into sentences,
 which are normalised and looked up by a join; a rule matches where its
-sentences follow each other. A notice can be wrapped over lines or have a
-line to itself, so texts are read both ways: sentence by sentence across line
-ends, and line by line.
+sentences follow each other. The notices of the catalogue are cut the same
+way, so both break at the same places. A notice can be wrapped over lines or
+have a line to itself, so texts are read both ways: sentence by sentence
+across line ends up to the next blank line, and with a break at each line end.
 
 Everything runs as column expressions, joins and aggregations.
 """
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,19 +66,34 @@ def normalise(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
 
 
-def _rows(spark: SparkSession, listing: str, *names: str) -> DataFrame:
-    """A table from lines with fields between bars."""
-    line = spark.range(1).select(F.explode(F.split(F.lit(listing.strip()), "\n")).alias("line"))
-    return line.select(*[F.split("line", r"\|").getItem(i).alias(n) for i, n in enumerate(names)])
+_END = r"(?<=[.!?;:])\s+"                      # the space behind a sentence
+_BLANK = r"\n(?:[^\p{L}\p{N}\n]*+\n)++"        # lines without letters, such as " *" in a comment
+_NUMBER = r"^[^\p{L}\p{N}]*(?:\p{N}{1,3}|\p{L})[.)](?:\s+|$)"  # of a list: "1.", "(b)"
+
+
+def cut(text: Column, breaks: str = _BLANK) -> Column:
+    """The normalised sentences of a text, without list numbers and empty ones."""
+    some = F.transform(F.split(text, f"{_END}|{breaks}"), lambda s: normalise(F.regexp_replace(s, _NUMBER, "")))
+    return F.filter(some, lambda s: s != "")
 
 
 def catalogue(spark: SparkSession, sentences: str = SENTENCES, rules: str = RULES) -> DataFrame:
-    """(sentence, licence, rule, place, length): where each sentence stands in the rules."""
-    known = _rows(spark, sentences, "name", "sentence").select("name", normalise(F.col("sentence")).alias("sentence"))
-    ordered = _rows(spark, rules, "licence", "rule").select(
-        "licence", "rule", F.posexplode(F.split("rule", ",")).alias("place", "name"))
-    return known.distinct().join(ordered, "name").select(
-        "sentence", "licence", "rule", "place", (F.size(F.split("rule", ","))).alias("length"))
+    """(sentence, licence, rule, notice, place, length): where each sentence stands in the rules.
+
+    A name can have several wordings; `notice` numbers their combinations.
+    """
+    wordings: dict[str, list[str]] = {}
+    for line in sentences.strip().splitlines():
+        name, wording = line.split("|", 1)
+        wordings.setdefault(name, []).append(wording)
+    notices = [(licence, rule, " ".join(some))
+               for licence, rule in (line.split("|") for line in rules.strip().splitlines())
+               for some in product(*[wordings[name] for name in rule.split(",")])]
+    rows = F.array(*[F.struct(F.lit(licence).alias("licence"), F.lit(rule).alias("rule"), F.lit(i).alias("notice"),
+                              F.lit(text).alias("text")) for i, (licence, rule, text) in enumerate(notices)])
+    read = spark.range(1).select(F.inline(rows)).withColumn("some", cut(F.col("text")))
+    return read.select("licence", "rule", "notice", F.size("some").alias("length"),
+                       F.posexplode("some").alias("place", "sentence"))
 
 
 def licence_notices(docs: DataFrame, rules: DataFrame) -> DataFrame:
@@ -86,16 +104,14 @@ def licence_notices(docs: DataFrame, rules: DataFrame) -> DataFrame:
     together.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    flowing = F.split(F.regexp_replace(text, r"\s*\n\s*", " "), r"(?<=[.!?;:])\s+")
-    lines = F.split(text, r"\n")
-    sentences = docs.select("doc_id", F.posexplode(F.array(flowing, lines)).alias("reading", "some")).select(
+    sentences = docs.select("doc_id", F.posexplode(F.array(cut(text), cut(text, r"\n"))).alias("reading", "some")).select(
         "doc_id", "reading", F.posexplode("some").alias("at", "sentence"))
-    known = sentences.select("doc_id", "reading", "at", normalise(F.col("sentence")).alias("sentence")).join(
-        rules, "sentence")
-    # The sentences of one notice agree on where its rule starts.
-    whole = (known.groupBy("doc_id", "licence", "rule", "reading", "length", (F.col("at") - F.col("place")).alias("start"))
+    known = sentences.join(rules, "sentence")
+    # The sentences of one notice agree on where it starts.
+    start = (F.col("at") - F.col("place")).alias("start")
+    whole = (known.groupBy("doc_id", "licence", "rule", "notice", "reading", "length", start)
              .agg(F.countDistinct("place").alias("found")).where(F.col("found") == F.col("length")))
-    return (whole.groupBy("doc_id", "licence", "rule", "reading").agg(F.count(F.lit(1)).alias("notices"))
+    return (whole.groupBy("doc_id", "licence", "rule", "reading").agg(F.countDistinct("start").alias("notices"))
             .groupBy("doc_id", "licence").agg(F.max("notices").alias("notices")))
 
 

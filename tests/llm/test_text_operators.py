@@ -245,3 +245,54 @@ def test_urls(spark):
         (3, "a.example.net", "/en/x", "example.net/en/", "allow"), (4, "b.net", "/x", "net/", "block"),
         (5, "net", "", None, "allow"), (6, "notexample.com", "/de/", None, "allow"),
         (7, "example.com", "/de/1", "example.com/de/", "block"), spam, spam]
+
+
+NOTICES = {
+    "MIT": """MIT License
+
+Copyright (c) 2020 Name
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+""",
+    "GPL-3.0-or-later": """    Copyright (C) 2020  Name
+
+    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU General Public License for more details.
+""",
+    "BSD-2-Clause": """Copyright (c) 2020, Name
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+""",
+}
+
+
+def test_wrapped_licence_notices(spark):
+    """The usual licence files, also as a comment and with other list numbers."""
+    texts = [(name, change(text)) for name, text in NOTICES.items() for change in (
+        str, lambda t: "/*\n" + re.sub("(?m)^", " * ", t) + "/", lambda t: re.sub(r"(?m)^(\d)\.", r"(\1)", t))]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string")
+    found = licences.licence_notices(docs, licences.catalogue(spark)).collect()
+    assert sorted((r.doc_id, r.licence, r.notices) for r in found) == [(i, n, 1) for i, (n, _) in enumerate(texts)]
