@@ -164,6 +164,15 @@ def test_random_field_reads_new_values():
     assert pii.find_spans([None, ""], field) == [([], []), ([], [])]
 
 
+@pytest.mark.parametrize("address", [
+    "anna (AT) mailhost.org", "anna at mailhost dot org", "Peter.Smith [At] example DOT net"])
+def test_random_field_reads_spelt_out_addresses(address):
+    field = pii.ShapeCrf().fit(pii.labelled_rows())
+    for text in (f"please write to {address} today", f"in room 12 ask {address} for help"):
+        assert [text[a:b] for _, a, b in pii.find_spans([text], field)[0][1]] == [address]
+    assert pii.find_spans(["they looked at the dot and left"], field) == [([], [])]
+
+
 def test_secrets(spark, odd):
     models = secrets.StringModels(secrets.labelled_samples(odd))
     key = "".join(np.random.default_rng(8).choice(list("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRST23456789"), 40))
