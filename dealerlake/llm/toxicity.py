@@ -33,7 +33,7 @@ TRAINING_ROWS = 3000  # of each label, the bound on the rows brought together to
 PRIOR_DOCS = 10.0     # documents' worth of doubt in a word's or letter group's counts
 ROUNDS, STEPS, BATCH, RATE = 4, 100, 256, 0.02  # steps of each round
 CACHED_WORDS = 150_000
-_WORD = re.compile(r"\w+")
+_WORD = re.compile(r"\w{1,40}")  # a longer run, as in a script without spaces, is several words
 _DIRECTIONS = ("f", "b")
 
 
@@ -42,7 +42,7 @@ def _words(text: str | None) -> list[str]:
 
 
 def _letter_groups(word: str) -> list[str]:
-    marked = f"<{word[:40]}>"
+    marked = f"<{word}>"
     return [marked[i:i + 3] for i in range(len(marked) - 2)]
 
 

@@ -209,6 +209,11 @@ def test_toxicity_on_held_out_labels(spark):
     assert toxicity.train(["a"], [0]) is None
 
 
+def test_every_letter_of_a_long_run_is_read():
+    groups = {g for w in toxicity._words("good_" * 10 + "vile") for g in toxicity._letter_groups(w)}
+    assert {"vil", "ile"} <= groups
+
+
 def test_windows_cover_every_word():
     lengths = [0, 1, 32, 33, 48, 49, 1000]
     first, starts, ends = toxicity.windows(lengths)
