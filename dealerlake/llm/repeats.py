@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +35,7 @@ from dealerlake.llm.texts import read_source, slices
 MIN_WORDS = 20
 PREFIX_WORDS = 5
 GROUP_ROWS = 50_000  # pieces of text of up to 2 * MIN_WORDS words in a group: some 10 MB
+SEEN_PIECES = 1_000_000  # pieces that a task remembers, to combine equal ones
 
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -135,28 +137,46 @@ def _listed(batch: pa.RecordBatch, column: str) -> tuple[np.ndarray, dict[str, n
 
 
 def _texts_by_prefix(marked: DataFrame, min_words: int) -> DataFrame:
-    """The pieces of text behind repeated prefixes that fit into a group."""
+    """The pieces of text behind repeated prefixes that fit into a group.
+
+    Equal pieces within a task are combined: the first goes on with its text, and
+    each later one as a repeat that is known already (piece null), so a passage in
+    many documents moves about once a task.
+    """
     schema = pa.schema([*_MARKS, ("prefix", pa.int64()), ("piece", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[tuple[int, int], tuple[int, int, int]] = {}
         for batch in slices(batches):
             words = _Words(_texts(batch))
             row, piece = _listed(batch, "_pieces")
             light = ~piece["heavy"].astype(bool)
-            row, at, n = row[light], piece["at"][light], piece["n"][light]
+            row, at, n, prefix = row[light], piece["at"][light], piece["n"][light], piece["prefix"][light]
+            doc, copy = batch["_doc"].to_numpy()[row], batch["_copy"].to_numpy()[row]
             first = words.first[row] + at
-            data = words.bytes.tobytes()
-            cut = [data[a:b] for a, b in zip(words.start[first].tolist(),
-                                             words.end[first + n + min_words - 2].tolist(), strict=True)]
+            node = words.runs(min_words)
+            data, cut, known = words.bytes.tobytes(), [], np.zeros(len(row), bool)
+            if len(seen) > SEEN_PIECES:
+                seen = {}
+            for i, (ends, place, start, end) in enumerate(zip(
+                    zip(node[first].tolist(), node[first + n - 1].tolist(), strict=True),
+                    zip(doc.tolist(), copy.tolist(), at.tolist(), strict=True),
+                    words.start[first].tolist(), words.end[first + n + min_words - 2].tolist(), strict=True)):
+                known[i] = seen.get(ends, place) < place
+                cut.append(None if known[i] else data[start:end])
+                if not known[i]:
+                    seen[ends] = place
             yield pa.RecordBatch.from_arrays(
-                [batch["_doc"].take(pa.array(row)), batch["_copy"].take(pa.array(row)), pa.array(at, pa.int32()),
-                 pa.array(n, pa.int32()), pa.array(piece["prefix"][light]), pa.array(cut, pa.binary())], schema=schema)
+                [pa.array(doc), pa.array(copy), pa.array(at, pa.int32()), pa.array(n, pa.int32()),
+                 pa.array(np.where(known, copy, prefix)), pa.array(cut, pa.binary())], schema=schema)
 
     return marked.mapInArrow(run, _MARKS_SQL + ", prefix bigint, piece binary")
 
 
-def _subtree(rows: pa.Table, min_words: int) -> pa.RecordBatch:
+def _subtree(rows: pa.Table, min_words: int) -> list[pa.RecordBatch]:
     """Runs of suffixes that start a repeat, from whole groups sorted by prefix and place."""
+    told = rows["piece"].is_null()
+    known, rows = rows.filter(told).select(_MARKS.names), rows.filter(pc.invert(told))
     keys = np.stack([rows[c].to_numpy() for c in ("prefix", "_doc", "_copy", "at")])
     new = np.ones(len(rows), bool)  # a document that is in the table twice doesn't repeat itself
     new[1:] = (keys[:, 1:] != keys[:, :-1]).any(axis=0)
@@ -172,11 +192,11 @@ def _subtree(rows: pa.Table, min_words: int) -> pa.RecordBatch:
     before = np.concatenate([[False], repeats[:-1]]) & (nth > 0)
     after = np.concatenate([repeats[1:], [False]]) & np.append(nth[1:] > 0, False)
     begins, ends = np.flatnonzero(repeats & ~before), np.flatnonzero(repeats & ~after)
-    owner = pa.array(row[begins])
-    return pa.RecordBatch.from_arrays(
-        [rows["_doc"].combine_chunks().take(owner), rows["_copy"].combine_chunks().take(owner),
-         pa.array(rows["at"].to_numpy()[row[begins]] + nth[begins], pa.int32()),
-         pa.array(ends - begins + 1, pa.int32())], schema=_MARKS)
+    owner = row[begins]
+    found = pa.table([rows["_doc"].to_numpy()[owner], rows["_copy"].to_numpy()[owner],
+                      (rows["at"].to_numpy()[owner] + nth[begins]).astype(np.int32),
+                      (ends - begins + 1).astype(np.int32)], schema=_MARKS)
+    return pa.concat_tables([known, found]).combine_chunks().to_batches()
 
 
 def _repeats_in_groups(pieces: DataFrame, min_words: int) -> DataFrame:
@@ -186,16 +206,16 @@ def _repeats_in_groups(pieces: DataFrame, min_words: int) -> DataFrame:
             prefix = batch["prefix"].to_numpy()
             changes = np.flatnonzero(np.diff(prefix)) + 1
             if held and len(prefix) and held[-1]["prefix"][-1].as_py() != prefix[0]:
-                yield _subtree(pa.Table.from_batches(held), min_words)
+                yield from _subtree(pa.Table.from_batches(held), min_words)
                 held = []
             if len(changes):
                 whole = pa.Table.from_batches([*held, batch.slice(0, changes[-1])])
-                yield _subtree(whole, min_words)
+                yield from _subtree(whole, min_words)
                 held = [batch.slice(changes[-1])]
             elif len(prefix):
                 held.append(batch)
         if held:
-            yield _subtree(pa.Table.from_batches(held), min_words)
+            yield from _subtree(pa.Table.from_batches(held), min_words)
 
     grouped = pieces.repartition("prefix").sortWithinPartitions("prefix", "_doc", "_copy", "at")
     return grouped.mapInArrow(run, _MARKS_SQL)
@@ -223,7 +243,8 @@ def _repeats_of_common(marked: DataFrame, min_words: int) -> DataFrame:
                 .mapInArrow(run, _MARKS_SQL + ", a bigint, b bigint"))
     place = F.struct("_doc", "_copy", "at")
     earliest = suffixes.groupBy("a", "b").agg(F.min(place).alias("earliest"))
-    return suffixes.join(earliest, ["a", "b"]).where(place != F.col("earliest")).select("_doc", "_copy", "at", "n")
+    return suffixes.join(earliest.toDF("_a", "_b", "earliest"), F.col("a").eqNullSafe(F.col("_a"))
+                         & F.col("b").eqNullSafe(F.col("_b"))).where(place != F.col("earliest")).select("_doc", "_copy", "at", "n")
 
 
 def _without_marked(rows: DataFrame, min_words: int, schema: T.StructType) -> DataFrame:
@@ -276,10 +297,13 @@ def drop_repeats(docs: DataFrame, min_words: int = MIN_WORDS, prefix_words: int
     keyed = docs.withColumn("_doc", F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63))).withColumn(
         "_copy", F.xxhash64("text"))
     pieces = _prefixes(keyed, min_words, prefix_words)
-    counts = pieces.groupBy("prefix").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    listed = (pieces.join(counts, "prefix").groupBy("_doc", "_copy").agg(F.collect_list(
+    # Null-safe joins shuffle anew instead of keeping the counts' layout; only then can
+    # adaptive execution split a common prefix over tasks.
+    counts = pieces.groupBy(F.col("prefix").alias("_prefix")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    listed = (pieces.join(counts, F.col("prefix").eqNullSafe(F.col("_prefix"))).groupBy("_doc", "_copy").agg(F.collect_list(
         F.struct("at", "n", "prefix", (F.col("_n") > group_rows).alias("heavy"))).alias("_pieces")))
-    marked = keyed.join(listed, ["_doc", "_copy"]).select("_doc", "_copy", "text", "_pieces")
+    # All columns, so that the shuffle behind this join serves the last one too.
+    marked = keyed.join(listed, ["_doc", "_copy"])
     marks = (_repeats_in_groups(_texts_by_prefix(marked, min_words), min_words)
              .unionByName(_repeats_of_common(marked, min_words))
              .groupBy("_doc", "_copy").agg(F.collect_list(F.struct("at", "n")).alias("_marks")))
