@@ -150,8 +150,9 @@ def _texts_by_prefix(marked: DataFrame, min_words: int) -> DataFrame:
         for batch in slices(batches):
             words = _Words(_texts(batch))
             row, piece = _listed(batch, "_pieces")
-            light = ~piece["heavy"].astype(bool)
-            row, at, n, prefix = row[light], piece["at"][light], piece["n"][light], piece["prefix"][light]
+            order = np.lexsort((piece["at"], row))
+            order = order[~piece["heavy"].astype(bool)[order]]
+            row, at, n, prefix = row[order], piece["at"][order], piece["n"][order], piece["prefix"][order]
             doc, copy = batch["_doc"].to_numpy()[row], batch["_copy"].to_numpy()[row]
             first = words.first[row] + at
             node = words.runs(min_words)
@@ -166,9 +167,14 @@ def _texts_by_prefix(marked: DataFrame, min_words: int) -> DataFrame:
                 cut.append(None if known[i] else data[start:end])
                 if not known[i]:
                     seen[ends] = place
+            # Known repeats that follow on from each other become one.
+            joins = known & np.concatenate([[False], known[:-1] & (row[1:] == row[:-1]) & (at[1:] == at[:-1] + n[:-1])])
+            begins = np.flatnonzero(~joins)
+            n = np.add.reduceat(n, begins) if len(begins) else n
             yield pa.RecordBatch.from_arrays(
-                [pa.array(doc), pa.array(copy), pa.array(at, pa.int32()), pa.array(n, pa.int32()),
-                 pa.array(np.where(known, copy, prefix)), pa.array(cut, pa.binary())], schema=schema)
+                [pa.array(doc[begins]), pa.array(copy[begins]), pa.array(at[begins], pa.int32()), pa.array(n, pa.int32()),
+                 pa.array(np.where(known, copy, prefix)[begins]), pa.array(cut, pa.binary()).take(pa.array(begins))],
+                schema=schema)
 
     return marked.mapInArrow(run, _MARKS_SQL + ", prefix bigint, piece binary")
 
