@@ -71,7 +71,7 @@ def prepare_feed(lines: DataFrame, check_created_at: bool = True) -> PreparedFee
 
     Row values are trimmed of Unicode white space (empty field null, blank
     ''); the key is read as bigint. A file fails on a missing required or an
-    unknown column, on any non-integer key, and (with check_created_at) on a
+    unknown column, a quote that is never closed, any non-integer key, and (with check_created_at) on a
     created_at that is not a timestamp; a blank created_at is null.
     """
     headers = feed_source.feed_headers(lines)
@@ -85,18 +85,20 @@ def prepare_feed(lines: DataFrame, check_created_at: bool = True) -> PreparedFee
         *[strip_ws(c).alias(c) for c in ADDRESS_VALUES],
         created_text.alias("created_at_text"), created.alias("created_at"),
         (created_text.isNotNull() & (created_text != "") & created.isNull()).alias("bad_created_at"),
-        "has_created_at")
+        "has_created_at", "unclosed")
     per_file = rows.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(F.col("reason") == "EMPTY_KEY").alias("rows_dropped"),
         F.count_if(F.col("reason") == "BAD_KEY").alias("bad_keys"),
         F.count_if(F.col("bad_created_at")).alias("bad_created_at"),
+        F.count_if("unclosed").alias("unclosed"),
         F.count_distinct("customer_id").alias("keys"))
     files = headers.join(per_file, "source_file", "left").fillna(
-        0, ["rows_read", "rows_dropped", "bad_keys", "bad_created_at", "keys"])
+        0, ["rows_read", "rows_dropped", "bad_keys", "bad_created_at", "unclosed", "keys"])
     bad_created = (F.col("bad_created_at") > 0) if check_created_at else F.lit(False)
     reason_expr = (F.when(F.size("missing") > 0, F.concat(F.lit("MISSING_COLUMNS: "), F.array_join("missing", ",")))
                    .when(F.size("unknown") > 0, F.concat(F.lit("UNKNOWN_COLUMNS: "), F.array_join("unknown", ",")))
+                   .when(F.col("unclosed") > 0, F.lit("UNCLOSED_QUOTE"))
                    .when(F.col("bad_keys") > 0, F.lit("BAD_KEY"))
                    .when(bad_created, F.lit("BAD_CREATED_AT")))
     files = (files.withColumn("reason", reason_expr)
@@ -271,13 +273,31 @@ def log_feed_files(lake: Lake, files: DataFrame, run_ts: _dt.datetime,
      .coalesce(1).write.mode("append").parquet(f"{lake.root}/feed_log"))
 
 
-def waiting_lines(lake: Lake, lines: DataFrame) -> DataFrame:
-    """Lines of the feed files that no run has loaded into this lake yet."""
+def tried_files(lake: Lake) -> DataFrame:
+    """Feed files that a run has tried (source_file), and whether one loaded them (loaded)."""
     log = f"{lake.root}/feed_log"
     if not path_exists(lake.spark, log):
-        return lines
-    loaded = lake.spark.read.parquet(log).where(F.col("status") == "LOADED").select("source_file").distinct()
-    return lines.join(loaded, "source_file", "left_anti")
+        return lake.spark.createDataFrame([], "source_file string, loaded boolean")
+    return lake.spark.read.parquet(log).groupBy("source_file").agg(
+        F.bool_or(F.col("status") == "LOADED").alias("loaded"))
+
+
+def waiting_lines(lake: Lake, lines: DataFrame) -> DataFrame:
+    """Lines of the feed files that no run has loaded into this lake yet."""
+    return lines.join(tried_files(lake).where("loaded"), "source_file", "left_anti")
+
+
+def next_feed_file(lake: Lake, lines: DataFrame) -> str:
+    """The feed file to load next: the earliest (by name date, then path) that no
+    run has tried, so a bad file holds up none after it; with none left, the
+    earliest of those that failed."""
+    files = (waiting_lines(lake, lines.where(F.col("line_no") == 1)).select("source_file")
+             .join(tried_files(lake).withColumn("_tried", F.lit(1)), "source_file", "left"))
+    first = files.orderBy(F.col("_tried").asc_nulls_first(), feed_source.feed_date("source_file").asc_nulls_last(),
+                          "source_file").limit(1).collect()
+    if not first:
+        raise FileNotFoundError("no address feed file is waiting to be loaded")
+    return first[0]["source_file"]
 
 
 def publish_addresses(lake: Lake, table: DataFrame, tag: str | None = None,
@@ -298,22 +318,19 @@ def ingest_address_feed(spark: SparkSession, tables_dir: str, source_file: str |
                         run_ts=None, lake_dir: str | None = None) -> DataFrame:
     """Load one landed feed file into the customer address table.
 
-    Without source_file, the earliest landed file (by name date, then path)
-    that no earlier run loaded into this lake is loaded. A failing file leaves
-    the table unchanged and is logged; a loaded file is logged as retired
-    after the new table is published.
+    Without source_file, next_feed_file picks one of those that no earlier run
+    loaded into this lake. A failing file leaves the table unchanged and is
+    logged; a loaded file is logged as retired after the new table is published,
+    and naming it again is an error.
     Returns the address table after the load.
     """
     run_ts = resolve_run_ts(run_ts)
     lake = Lake(spark, workspace(spark, lake_dir, "ingest_address_feed"))
     lines = _lines(spark, tables_dir)
     if source_file is None:
-        first = (waiting_lines(lake, lines.where(F.col("line_no") == 1))
-                 .select("source_file", feed_source.feed_date("source_file").alias("d"))
-                 .orderBy(F.col("d").asc_nulls_last(), "source_file").limit(1).collect())
-        if not first:
-            raise FileNotFoundError("no address feed file is waiting to be loaded")
-        source_file = first[0]["source_file"]
+        source_file = next_feed_file(lake, lines)
+    elif not tried_files(lake).where((F.col("source_file") == source_file) & F.col("loaded")).isEmpty():
+        raise ValueError(f"feed file was loaded before: {source_file}")
     file_lines = lines.where(F.col("source_file") == F.lit(source_file))
     prepared = prepare_feed(file_lines).cache()
     try:
@@ -383,6 +400,15 @@ def replay_address_feeds(spark: SparkSession, tables_dir: str, run_ts=None,
     return _load_files(lake, _base(spark, lake, tables_dir), _lines(spark, tables_dir), resolve_run_ts(run_ts))
 
 
+def replay_landed_feeds(spark: SparkSession, landing_dir: str, tables_dir: str, run_ts=None,
+                        lake_dir: str | None = None) -> DataFrame:
+    """Backfill like replay_address_feeds, from all feed files under a landing
+    folder, whose records may run over several lines inside quotes."""
+    lake = Lake(spark, workspace(spark, lake_dir, "replay_landed_feeds"))
+    lines = feed_source.read_landed_files(spark, landing_dir, f"{FEED_FILE_PREFIX}*.csv")
+    return _load_files(lake, _base(spark, lake, tables_dir), lines, resolve_run_ts(run_ts))
+
+
 def load_waiting_feeds(lake: Lake, lines: DataFrame, run_ts=None) -> DataFrame:
     """Apply the files that the lake has not loaded yet, such as failed ones that
     were corrected under their own name, in feed order to the lake's address
@@ -432,7 +458,7 @@ def latest_feed_row_per_customer(spark: SparkSession, tables_dir: str) -> DataFr
 
 def read_feed_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed data lines as text rows under normalised header names."""
-    return feed_source.parse_feed_rows(_lines(spark, tables_dir)).drop("has_created_at")
+    return feed_source.parse_feed_rows(_lines(spark, tables_dir)).drop("has_created_at", "unclosed")
 
 
 def check_feed_headers(spark: SparkSession, tables_dir: str) -> DataFrame:

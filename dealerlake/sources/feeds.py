@@ -2,10 +2,10 @@
 
 A landed feed is a CSV file named customer_addresses_YYYYMMDD.csv under a
 branch folder. Files are handled as rows of (source_file, line_no, line),
-either as they are kept in a lines table or read from a landing folder;
-parsing then runs as column expressions (from_csv) on the JVM, one row per
-line, so a day's files are parsed in parallel and never pass through the
-driver.
+either as they are kept in a lines table or read from a landing folder. There a
+record that runs over several lines inside quotes is one row. Parsing then runs
+as column expressions (from_csv) on the JVM, one row per record, so a day's files
+are parsed in parallel and never pass through the driver.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from dealerlake.config import (FEED_FILE_PATTERN, FEED_FILE_PREFIX, FEED_OPTIONA
                                FEED_REQUIRED_COLUMNS)
 from dealerlake.functions.text import strip_ws
 from dealerlake.functions.numbers import parse_integer_key
+from dealerlake.sources.records import join_quoted_lines, leaves_quote_open
 
 FEED_FIELDS = ("id", "customer_id", "address", "city", "province", "created_at")
 
@@ -38,19 +39,19 @@ def _no_cr(line: Column) -> Column:
 
 def read_landed_file(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read one named feed file, or several, into (source_file, line_no, line)."""
-    return number_lines(_text_lines(spark.read.text(path, lineSep="\n")))
+    return number_records(_text_lines(spark.read.text(path, lineSep="\n")))
 
 
 def read_landed_files(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
     """Read landed CSV files under a folder into (source_file, line_no, line).
 
     Files are read line by line in parallel splits, so even a very large
-    file is spread over many tasks; number_lines restores exact line
-    numbers. Lines end at line feeds only; carriage returns stay in the
+    file is spread over many tasks; number_records restores exact line
+    numbers and joins the lines of a record. Lines end at line feeds only; carriage returns stay in the
     text and the parser ignores them.
     """
     reader = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", glob)
-    return number_lines(_text_lines(reader.text(folder, lineSep="\n")))
+    return number_records(_text_lines(reader.text(folder, lineSep="\n")))
 
 
 def _text_lines(df: DataFrame) -> DataFrame:
@@ -60,8 +61,9 @@ def _text_lines(df: DataFrame) -> DataFrame:
                      F.col("value").alias("line"))
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """(source_file, block, line) rows, as read, to (source_file, line_no, line).
+def number_records(lines: DataFrame) -> DataFrame:
+    """(source_file, block, line) rows, as read, to (source_file, line_no, line),
+    one row per record.
 
     A split's lines are read in order into one partition, where
     monotonically_increasing_id numbers them consecutively. Per (file,
@@ -78,10 +80,11 @@ def number_lines(lines: DataFrame) -> DataFrame:
         Window.unboundedPreceding, -1)
     offsets = splits.select("source_file", "block", "_first",
                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    return (tagged.join(offsets, ["source_file", "block"])
-            .select("source_file",
-                    (F.col("_before") + F.col("_mid") - F.col("_first") + 1).cast("int").alias("line_no"),
-                    "line"))
+    numbered = (tagged.join(offsets, ["source_file", "block"])
+                .select("source_file", "block",
+                        (F.col("_before") + F.col("_mid") - F.col("_first") + 1).cast("int").alias("line_no"),
+                        "line"))
+    return join_quoted_lines(numbered)
 
 
 def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -97,7 +100,7 @@ def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
         raise ValueError(f"empty feed file: {path}")
     sep = ";" if ";" in header[0][0] else ","
     df = (spark.read.option("header", True).option("sep", sep).option("quote", '"')
-          .option("escape", '"').option("inferSchema", False).csv(path))
+          .option("escape", '"').option("inferSchema", False).option("multiLine", True).csv(path))
     return df.toDF(*[c.strip().lower() for c in df.columns])
 
 
@@ -166,8 +169,8 @@ def parse_feed_rows(lines: DataFrame, headers: DataFrame | None = None) -> DataF
 
     Columns: source_file, line_no, feed_date, the text of id, customer_id,
     address, city, province and created_at exactly as in the file (empty
-    field or absent column gives null), and has_created_at (whether the
-    file's header has that column).
+    field or absent column gives null), has_created_at (whether the file's
+    header has that column) and unclosed (whether a quote stays open).
 
     Fields are split with from_csv: the header's separator, double-quote
     quoting with doubled quotes inside. The per-file header row is joined
@@ -180,7 +183,7 @@ def parse_feed_rows(lines: DataFrame, headers: DataFrame | None = None) -> DataF
     schema = ", ".join(f"c{i} string" for i in range(width))
     body = _no_cr(F.col("line"))
     data = (lines.where((F.col("line_no") > 1) & (body != ""))
-            .select("source_file", "line_no", body.alias("_text")))
+            .select("source_file", "line_no", body.alias("_text"), leaves_quote_open(body).alias("unclosed")))
     hdr = headers.select("source_file", "feed_date", "separator", "columns")
     joined = data.join(hdr, "source_file", "inner")
     opts = {"escape": '"', "quote": '"', "mode": "PERMISSIVE"}
@@ -197,7 +200,7 @@ def parse_feed_rows(lines: DataFrame, headers: DataFrame | None = None) -> DataF
     return joined.select(
         "source_file", "line_no", "feed_date",
         *[pick(name).alias(name) for name in FEED_FIELDS],
-        F.array_contains(F.col("columns"), F.lit("created_at")).alias("has_created_at"))
+        F.array_contains(F.col("columns"), F.lit("created_at")).alias("has_created_at"), "unclosed")
 
 
 def key_status(customer_id_text: Column | str) -> tuple[Column, Column, Column]:

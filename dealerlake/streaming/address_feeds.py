@@ -28,7 +28,7 @@ from dealerlake.functions.audit import audit_timestamp
 from dealerlake.plans.feeds import prepare_feed, publish_addresses, upsert_addresses
 from dealerlake.sinks.paths import path_exists
 from dealerlake.sinks.snapshots import Lake
-from dealerlake.sources.feeds import number_lines, read_landed_file
+from dealerlake.sources.feeds import number_records, read_landed_file
 from dealerlake.sources.landing import retire_files
 from dealerlake.streaming.tags import batch_tag
 
@@ -70,7 +70,7 @@ def start(spark: SparkSession, landing_dir: str, lake_dir: str, checkpoint_dir:
             tag="initial")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_lines(number_lines(batch), batch_id, batch_tag(spark, checkpoint_dir, batch_id))
+        apply_lines(number_records(batch), batch_id, batch_tag(spark, checkpoint_dir, batch_id))
 
     def apply_lines(lines: DataFrame, batch_id: int | None, tag: str) -> None:
         ts = now_ts()

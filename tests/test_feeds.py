@@ -15,6 +15,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from dealerlake import schemas
 from dealerlake.plans import feeds
 from dealerlake.sources import feeds as feed_source
 from tests.conftest import tables_dir
@@ -263,3 +264,20 @@ def test_each_run_loads_the_next_waiting_file(spark, sf0001, lake_dir):
         feeds.ingest_address_feed(spark, sf0001, lake_dir=lake_dir).count()
     loaded = [r.source_file for r in spark.read.parquet(f"{lake_dir}/feed_log").where("status = 'LOADED'").collect()]
     assert len(loaded) == len(set(loaded)) == 2
+
+
+def test_a_bad_feed_does_not_hold_up_the_next(spark, tmp_path):
+    """Made-up feeds: the first fails, the second loads."""
+    head = "customer_id;address;city;province"
+    lines = [("in/a/customer_addresses_20260101.csv", 1, head), ("in/a/customer_addresses_20260101.csv", 2, "x;A;B;C"),
+             ("in/a/customer_addresses_20260102.csv", 1, head), ("in/a/customer_addresses_20260102.csv", 2, "7;A;B;C")]
+    tables, lake = str(tmp_path / "tables"), str(tmp_path / "lake")
+    spark.createDataFrame(lines, "source_file string, line_no int, line string").write.parquet(
+        f"{tables}/address_feed_lines.parquet")
+    spark.createDataFrame([], schemas.CUSTOMER_ADDRESSES).write.parquet(f"{tables}/customer_addresses.parquet")
+    sizes = [feeds.ingest_address_feed(spark, tables, lake_dir=lake).count() for _ in range(3)]
+    assert sizes == [0, 1, 1]  # the failed file is tried again once nothing else waits
+    log = spark.read.parquet(f"{lake}/feed_log").groupBy("source_file").count().orderBy("source_file").collect()
+    assert [r["count"] for r in log] == [2, 1]
+    with pytest.raises(ValueError, match="loaded before"):
+        feeds.ingest_address_feed(spark, tables, source_file=lines[2][0], lake_dir=lake)
