@@ -185,8 +185,9 @@ def clean_after_sales(spark: SparkSession, tables_dir: str, run_ts=None,
 
 def clean_tables(spark: SparkSession, tables_dir: str, lake: Lake, as_of: _dt.date,
                  run_ts: _dt.datetime) -> dict[str, DataFrame]:
-    """Compute the three clean tables from raw tables only and replace
-    them, each written with its declared types; returns what was written."""
+    """Compute the three clean tables from raw tables only, each written with
+    its declared types, then replace all three in one step: a failure leaves
+    all as they were. Returns what was written."""
     customers = read_table(spark, tables_dir, "customers_raw")
     sales = read_table(spark, tables_dir, "sales_raw")
     visits = read_table(spark, tables_dir, "after_sales_raw")
@@ -195,7 +196,9 @@ def clean_tables(spark: SparkSession, tables_dir: str, lake: Lake, as_of: _dt.da
         "sales_clean": clean_sales_frame(sales, run_ts),
         "after_sales_clean": clean_after_sales_frame(visits, sales, run_ts),
     }
-    return {name: lake.table(name).write(frame) for name, frame in frames.items()}
+    staged = {name: lake.table(name).stage(frame) for name, frame in frames.items()}
+    lake.publish_together(staged)
+    return {name: lake.table(name).read_staged(version) for name, version in staged.items()}
 
 
 def clean_all(spark: SparkSession, tables_dir: str, as_of=None, run_ts=None,
