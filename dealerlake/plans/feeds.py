@@ -116,7 +116,7 @@ def feed_key_rejects(lines: DataFrame) -> DataFrame:
 
 
 def upsert_addresses(base: DataFrame, rows: DataFrame, run_ts: _dt.datetime,
-                     track_positions: bool = False) -> DataFrame:
+                     track_positions: bool = False, last_id: int | None = None) -> DataFrame:
     """Apply valid feed rows, in feed order, to an address table.
 
     Known customers keep their id and take address, city and province of
@@ -129,6 +129,9 @@ def upsert_addresses(base: DataFrame, rows: DataFrame, run_ts: _dt.datetime,
     position (name date, path, line) behind its address values and behind
     its created_at, and a row only wins over a later position. Files then
     give the feed-order result whatever order they are applied in.
+
+    `base` may be a part of the table that holds all customers of the rows; then
+    `last_id` is the highest id of the whole table.
     """
     pos = F.struct(*[F.col(c) for c in POSITION])
     winners = (latest_per_key(rows.withColumn("_pos", pos), ["customer_id"], POSITION,
@@ -139,7 +142,7 @@ def upsert_addresses(base: DataFrame, rows: DataFrame, run_ts: _dt.datetime,
                .select("customer_id", F.col("created_at").alias("_new_created"),
                        F.col("_pos").alias("_new_created_pos"), F.lit(True).alias("_has_created")))
     # New customers are found on the key alone, so the full table is joined once.
-    start = base.agg(F.max("id")).collect()[0][0] or 0
+    start = last_id if last_id is not None else base.agg(F.max("id")).collect()[0][0] or 0
     new_keys = rows.select("customer_id").distinct().join(base.select("customer_id"), "customer_id", "left_anti")
     new_ids = with_dense_index(new_keys, ["customer_id"], int(start), name="_new_id")
     updates = winners.join(created, "customer_id", "left").join(new_ids, "customer_id", "left")

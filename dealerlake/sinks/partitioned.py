@@ -13,9 +13,9 @@ from __future__ import annotations
 import datetime as _dt
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,6 +44,7 @@ class PartitionedTable:
         self.root = root.rstrip("/")
         self.schema = schema
         self.part_col = part_col
+        self.rows_written = 0  # by the last replace_parts
 
     def part_token(self, col: Column | None = None) -> Column:
         """The partition of a row: its partition column as text, or NULL_PART."""
@@ -92,9 +93,28 @@ class PartitionedTable:
         driver, a count bounded by the partitioning (months, years)."""
         return [r[0] for r in df.select(self.part_token().alias("p")).distinct().collect()]
 
-    def replace_parts(self, df: DataFrame, parts: Iterable[str], tag: str | None = None) -> int:
+    def changed_parts(self, tag: str) -> list[str]:
+        """Partitions that the version with this tag wrote anew or emptied."""
+        manifest = self._manifest()
+        if manifest is None:
+            return []
+        version = manifest.where(F.col("tag") == tag).agg(F.max("version")).collect()[0][0]
+        if version is None:
+            return []
+        paths: dict[int, dict[str, str]] = {version: {}, version - 1: {}}
+        for r in manifest.where(F.col("version").isin(version - 1, version)).collect():
+            if r.part != _NOTHING:
+                paths[r.version][r.part] = r.path
+        old, new = paths[version - 1], paths[version]
+        return sorted(p for p in {*old, *new} if old.get(p) != new.get(p))
+
+    def replace_parts(self, df: DataFrame, parts: Iterable[str], tag: str | None = None,
+                      check: Callable[[DataFrame], bool] | None = None) -> int | None:
         """Publish a version whose listed partitions hold exactly df's rows
-        (df must hold rows of those partitions only); others are kept."""
+        (df must hold rows of those partitions only); others are kept.
+
+        With a check, the rows written are handed to it first, and None is
+        returned, with nothing published, if it refuses them."""
         parts = sorted(set(parts))
         for p in parts:
             if not _SAFE.match(p):
@@ -105,15 +125,19 @@ class PartitionedTable:
         # Rebalance by partition value: adaptive execution splits a hot
         # month over several tasks and packs small months together, so files
         # come out near the advisory size instead of one per task and month.
-        rows.hint("rebalance", _PART_COL).write.mode("errorifexists") \
-            .partitionBy(_PART_COL).parquet(folder)
+        written = Observation()
+        (rows.hint("rebalance", _PART_COL).observe(written, F.count(F.lit(1)).alias("rows"))
+         .write.mode("errorifexists").partitionBy(_PART_COL).parquet(folder))
+        self.rows_written = int(written.get["rows"])
         prefix = f"{_PART_COL}="
-        written = {name[len(prefix):] for name in child_folders(self.spark, folder)
+        filled = {name[len(prefix):] for name in child_folders(self.spark, folder)
                    if name.startswith(prefix)}
+        if check and not check(self.spark.read.schema(self.schema).parquet(folder)):
+            return None
         version, entries = self._current_entries()
         for p in parts:
             entries.pop(p, None)
-            if p in written:
+            if p in filled:
                 entries[p] = f"{folder}/{_PART_COL}={p}"
         now = _dt.datetime.now().replace(tzinfo=None)
         manifest = self.spark.createDataFrame(
@@ -121,3 +145,22 @@ class PartitionedTable:
             or [(version + 1, _NOTHING, folder, tag, now)], MANIFEST_SCHEMA)
         manifest.coalesce(1).write.mode("append").parquet(self.manifest_path)
         return version + 1
+
+
+class KeyedTable(PartitionedTable):
+    """A table split into buckets by the hash of a key, so that a small change
+    rewrites, and joins, only the buckets of the keys in it.
+
+    The number of buckets is set when the table is first written; choose it so
+    that a bucket fills at least one file of a good size.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str, buckets: int = 32):
+        super().__init__(spark, root, schema, key)
+        existing = next(iter(self._current_entries()[1]), None)
+        self.buckets = int(existing.partition("of")[2]) if existing else buckets
+
+    def part_token(self, col: Column | None = None) -> Column:
+        """The bucket of a row, such as 7of32; a null key has one too."""
+        bucket = F.pmod(F.xxhash64(F.col(self.part_col) if col is None else col), F.lit(self.buckets))
+        return F.concat(bucket.cast("string"), F.lit(f"of{self.buckets}"))

@@ -6,16 +6,18 @@ none of them. Each micro-batch applies its files with the rules of the
 batch load. The table remembers the feed position (date in the name,
 path, line) behind each customer's values, so a file landing late with an
 older date never overwrites newer data: the result is the feed-order one
-whatever the landing order. Each batch publishes the new table as one
-version tagged with the batch id (a replayed batch finds its tag and
-changes nothing), logs each file's outcome, and moves applied files to the
-archive. Failing files change nothing, stay in the landing folder and are
+whatever the landing order. The table is kept in buckets of customers, and
+a batch reads and rewrites only those its customers are in. It publishes them
+as one version tagged with the batch id (a replayed batch finds its tag and
+changes nothing), logs each file's outcome and row counts, and moves applied
+files to the archive. Failing files change nothing, stay in the landing folder and are
 logged as FAILED; each start tries those still there again.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +27,10 @@ from pyspark.sql.streaming import StreamingQuery
 from dealerlake import schemas
 from dealerlake.config import now_ts
 from dealerlake.functions.audit import audit_timestamp
-from dealerlake.plans.feeds import prepare_feed, publish_addresses, upsert_addresses
+from dealerlake.operators.constraints import violations
+from dealerlake.plans.feeds import prepare_feed, upsert_addresses
+from dealerlake.sinks.partitioned import KeyedTable
 from dealerlake.sinks.paths import path_exists
-from dealerlake.sinks.snapshots import Lake
 from dealerlake.sources.feeds import number_records, read_landed_file
 from dealerlake.sources.landing import retire_files
 from dealerlake.streaming.tags import batch_tag
@@ -56,18 +59,32 @@ def feed_file_stream(spark: SparkSession, landing_dir: str, glob: str = FEED_GLO
                     F.col("value").alias("line")))
 
 
+def address_store(spark: SparkSession, lake_dir: str, buckets: int = 32) -> KeyedTable:
+    return KeyedTable(spark, f"{lake_dir.rstrip('/')}/customer_addresses", TRACKED_ADDRESSES, "customer_id", buckets)
+
+
+def _valid(rows: DataFrame) -> bool:
+    return violations(rows, schemas.CONSTRAINTS["customer_addresses"], ("id", "customer_id")).isEmpty()
+
+
 def start(spark: SparkSession, landing_dir: str, lake_dir: str, checkpoint_dir: str,
           initial_table: DataFrame, archive_dir: str | None = None,
-          files_per_batch: int = 10, available_now: bool = True) -> StreamingQuery:
+          files_per_batch: int = 10, available_now: bool = True, buckets: int = 32,
+          on_change: Callable[[DataFrame, str], None] | None = None) -> StreamingQuery:
     """Start the stream; the address table lives in `lake_dir`. The first
-    run publishes `initial_table` as the starting version."""
-    lake = Lake(spark, lake_dir)
-    table = lake.table("customer_addresses", schema=TRACKED_ADDRESSES)
-    if table.current() is None:
-        table.write(initial_table.select(
+    run publishes `initial_table` as the starting version, in `buckets` buckets.
+
+    `on_change` is called after each published batch, and again if the batch is
+    replayed, with the customers (customer_id) in its files and the batch's tag.
+    """
+    lake_dir = lake_dir.rstrip("/")
+    table = address_store(spark, lake_dir, buckets)
+    if not table.has_tag("initial"):
+        first = initial_table.select(
             *schemas.CUSTOMER_ADDRESSES.fieldNames(),
-            *[F.lit(None).cast(_POSITION).alias(c) for c in ("_addr_pos", "_created_pos")]),
-            tag="initial")
+            *[F.lit(None).cast(_POSITION).alias(c) for c in ("_addr_pos", "_created_pos")])
+        if table.replace_parts(first, table.parts_of(first), "initial", check=_valid) is None:
+            raise ValueError("the starting address table breaks its keys or limits")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         apply_lines(number_records(batch), batch_id, batch_tag(spark, checkpoint_dir, batch_id))
@@ -89,17 +106,24 @@ def start(spark: SparkSession, landing_dir: str, lake_dir: str, checkpoint_dir:
         # A batch replayed after a crash may be published already; its files
         # are still to be logged and retired.
         published = table.has_tag(tag)
+        rows = prepared.loaded_rows()
         if not published:
-            new = upsert_addresses(table.read(), prepared.loaded_rows(), ts, track_positions=True)
-            _, published = publish_addresses(lake, new, tag, schema=TRACKED_ADDRESSES)
+            parts = table.parts_of(rows)
+            last_id = table.read().agg(F.max("id")).collect()[0][0] or 0
+            new = upsert_addresses(table.read(parts), rows, ts, track_positions=True, last_id=last_id)
+            published = table.replace_parts(new, parts, tag, check=_valid) is not None
+        if published and on_change:
+            on_change(rows.select("customer_id").distinct(), tag)
         log = prepared.files.select(
             "source_file",
             F.when(F.lit(published), F.col("status")).otherwise(F.lit("FAILED")).alias("status"),
             F.when(F.lit(published), F.col("reason")).otherwise(F.lit("TABLE_CHECK")).alias("reason"),
-            audit_timestamp(ts).alias("run_ts"), F.lit(batch_id).cast("long").alias("batch_id"), F.lit(tag).alias("tag"))
-        known = feed_log(spark, lake_dir) if path_exists(spark, f"{lake.root}/feed_log") else None
+            audit_timestamp(ts).alias("run_ts"), F.lit(batch_id).cast("long").alias("batch_id"), F.lit(tag).alias("tag"),
+            "rows_read", "rows_dropped",
+            F.when(F.lit(published) & (F.col("status") == "LOADED"), F.col("keys")).otherwise(0).alias("rows_written"))
+        known = feed_log(spark, lake_dir) if path_exists(spark, f"{lake_dir}/feed_log") else None
         if known is None or "tag" not in known.columns or not known.where(F.col("tag") == tag).limit(1).count():
-            log.coalesce(1).write.mode("append").parquet(f"{lake.root}/feed_log")
+            log.coalesce(1).write.mode("append").parquet(f"{lake_dir}/feed_log")
         if published and archive_dir:
             retire_files(spark, [f["source_file"] for f in files if f["status"] == "LOADED"],
                          landing_dir, archive_dir)
@@ -115,12 +139,12 @@ def start(spark: SparkSession, landing_dir: str, lake_dir: str, checkpoint_dir:
 
 def current_table(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The address table as last published by the stream."""
-    tracked = Lake(spark, lake_dir).table("customer_addresses", schema=TRACKED_ADDRESSES).read()
-    return schemas.conform(tracked, schemas.CUSTOMER_ADDRESSES)
+    return schemas.conform(address_store(spark, lake_dir).read(), schemas.CUSTOMER_ADDRESSES)
 
 
 def feed_log(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Outcome of every applied or failed file, per batch."""
+    """Outcome of every applied or failed file, per batch, with its rows read,
+    dropped for want of a key, and written (one a customer)."""
     return spark.read.option("mergeSchema", True).parquet(f"{lake_dir.rstrip('/')}/feed_log")
 
 

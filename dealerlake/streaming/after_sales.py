@@ -78,10 +78,14 @@ def start_daily_counts(spark: SparkSession, visits_stream: DataFrame, table_dir:
         current = table.read()
         if current is None:
             current = spark.createDataFrame([], DAILY_COUNTS)
-        cond = (current["day"].eqNullSafe(batch["day"])
-                & current["service_type"].eqNullSafe(batch["service_type"]))
-        kept = current.join(batch, cond, "left_anti")
-        table.write(kept.unionByName(batch.select(*DAILY_COUNTS.fieldNames())), tag)
+        batch = batch.persist()  # used twice; the running aggregation behind it is computed once
+        try:
+            cond = (current["day"].eqNullSafe(batch["day"])
+                    & current["service_type"].eqNullSafe(batch["service_type"]))
+            kept = current.join(batch, cond, "left_anti")
+            table.write(kept.unionByName(batch.select(*DAILY_COUNTS.fieldNames())), tag)
+        finally:
+            batch.unpersist()
 
     writer = counts.writeStream.outputMode("update").foreachBatch(apply)
     return _finish(writer, checkpoint_dir, available_now)

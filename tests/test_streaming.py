@@ -79,6 +79,23 @@ def test_corrected_file_is_applied_at_the_next_start(spark, tmp_path):
     assert run(spark, root, base)[1].address == "Mended"
 
 
+def test_a_small_feed_rewrites_only_the_buckets_of_its_customers(spark, tmp_path):
+    root = str(tmp_path)
+    base = spark.createDataFrame([(i, i, f"Old {i}", "Town", "Prov", None, None) for i in range(1, 200)],
+                                 schemas.CUSTOMER_ADDRESSES)
+    run(spark, root, base)
+    table = address_feeds.address_store(spark, f"{root}/lake")
+    before = table._current_entries()[1]
+    land(f"{root}/landing", "b1", "20260301", HEADER + "1;7;New;C;P;\n1;7;Newer;C;P;\n2;;No key;C;P;\n3;500;Added;C;P;\n", 1)
+    rows = run(spark, root, base)
+    after = table._current_entries()[1]
+    touched = set(table.parts_of(spark.createDataFrame([(7,), (500,)], "customer_id long")))
+    assert len(before) == 32 and {p for p in after if after[p] != before[p]} == touched
+    assert len(rows) == 200 and (rows[7].address, rows[7].id, rows[500].id) == ("Newer", 7, 200)
+    log = address_feeds.feed_log(spark, f"{root}/lake").collect()
+    assert [(r.rows_read, r.rows_dropped, r.rows_written) for r in log] == [(4, 1, 2)]
+
+
 def test_batch_load_of_landed_files_for_a_day(spark, tmp_path):
     from dealerlake.plans import feeds
     from dealerlake.sources.feeds import read_feed_csv
