@@ -1,11 +1,13 @@
-"""Document fingerprints from closed syncmers.
+"""Document fingerprints from closed syncmers, matched by place.
 
 A syncmer is a run of words whose smallest inner run, by hash, lies at its
 start or end. Whether a run is one depends on its own words only, so the same
 passage gives the same anchors in any document and at any place, and an edit
-disturbs only the anchors it touches. The fingerprint keeps the smallest
-anchor hashes of a text; the share that two fingerprints have in common
-estimates how much of their anchors the texts share.
+disturbs only the anchors it touches. A fingerprint links each anchor of a text to
+the one before it, with the distance between them. Two texts share a link where both
+have the same two anchors equally far apart, so a shared passage counts as such, and
+anchors that are merely common don't. All links are kept: however long the texts, a
+passage with two anchors in it is found.
 
 Everything runs as column expressions.
 """
@@ -17,20 +19,18 @@ from pyspark.sql import functions as F
 
 from dealerlake.llm.texts import let, read_source
 
-RUN_WORDS = 6      # words in a syncmer
+RUN_WORDS = 8      # words in a syncmer
 INNER_WORDS = 2    # words in the inner runs that decide
-SIZE = 64          # hashes in a fingerprint
+ANCHORS = "array<struct<place: int, hash: bigint>>"
 
 
-def _runs(hashes: Column, length: int) -> Column:
-    """A hash of every `length` neighbouring hashes; a shorter array is one run."""
-    return F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size(hashes) - length, F.lit(0))),
-        lambda i: F.xxhash64(*[F.get(hashes, i + j) for j in range(length)]))
+def _run(hashes: Column, at: Column, length: int) -> Column:
+    """A hash of `length` neighbouring hashes; those beyond the end are left out."""
+    return F.xxhash64(*[F.get(hashes, at + j) for j in range(length)])
 
 
-def syncmers(text: Column, run_words: int = RUN_WORDS, inner_words: int = INNER_WORDS) -> Column:
-    """Hashes of the closed syncmers of a text, in text order.
+def anchors(text: Column, run_words: int = RUN_WORDS, inner_words: int = INNER_WORDS) -> Column:
+    """The closed syncmers of a text, in text order: the place of the first word, from 0, and a hash.
 
     Words are separated by white space. A text with fewer words than a
     syncmer is one itself; a text without words has none.
@@ -38,39 +38,49 @@ def syncmers(text: Column, run_words: int = RUN_WORDS, inner_words: int = INNER_
     words = F.array_remove(F.split(F.coalesce(text.cast("string"), F.lit("")), r"[\s]+"), "")
     span = run_words - inner_words  # from a syncmer's first inner run to its last
 
-    def anchors(hashes: Column) -> Column:
+    def anchor(hashes: Column, place: Column) -> Column:
+        return F.struct(place.alias("place"), _run(hashes, place, run_words).alias("hash"))
+
+    def found(hashes: Column) -> Column:
+        inner_runs = F.transform(F.sequence(F.lit(0), F.size(hashes) - inner_words),
+                                 lambda i: _run(hashes, i, inner_words))
+
         def chosen(inner: Column) -> Column:
             places = F.filter(F.sequence(F.lit(0), F.size(hashes) - run_words), lambda i: let(
                 F.array_min(F.slice(inner, i + 1, span + 1)),
                 lambda least: (F.get(inner, i) == least) | (F.get(inner, i + span) == least)))
-            return F.transform(places, lambda i: F.xxhash64(*[F.get(hashes, i + j) for j in range(run_words)]))
+            return F.transform(places, lambda i: anchor(hashes, i))
+
+        return (F.when(F.size(hashes) >= run_words, let(inner_runs, chosen))
+                .when(F.size(hashes) > 0, F.array(anchor(hashes, F.lit(0))))
+                .otherwise(F.array().cast(ANCHORS)))
 
-        return (F.when(F.size(hashes) >= run_words, let(_runs(hashes, inner_words), chosen))
-                .when(F.size(hashes) > 0, _runs(hashes, run_words))
-                .otherwise(F.array().cast("array<bigint>")))
+    return let(F.transform(words, lambda w: F.xxhash64(w)), found)
 
-    return let(F.transform(words, lambda w: F.xxhash64(w)), anchors)
 
+def fingerprint(text: Column) -> Column:
+    """A hash per pair of neighbouring anchors and their distance, in text order; a lone anchor's own hash."""
+    def links(found: Column) -> Column:
+        pairs = F.zip_with(found, F.slice(found, 2, F.size(found)), lambda a, b: F.when(
+            b.isNotNull(), F.xxhash64(a["hash"], b["hash"], b["place"] - a["place"])))
+        return F.when(F.size(found) < 2, F.transform(found, lambda a: a["hash"])).otherwise(
+            F.slice(pairs, 1, F.size(found) - 1))
 
-def fingerprint(text: Column, size: int = SIZE) -> Column:
-    """The `size` smallest different syncmer hashes, sorted."""
-    return F.slice(F.array_sort(F.array_distinct(syncmers(text))), 1, size)
+    return let(anchors(text), links)
 
 
-def likeness(a: Column, b: Column, size: int = SIZE) -> Column:
-    """From 0 to 1: the shared part of the smallest hashes of both fingerprints together.
+def likeness(a: Column, b: Column) -> Column:
+    """From 0 to 1: the share of links that two fingerprints have in common (Jaccard similarity).
 
-    It estimates the Jaccard similarity of the texts' syncmers. Two texts
-    without words are alike.
+    Two texts without words are alike.
     """
-    both = F.slice(F.array_sort(F.array_union(a, b)), 1, size)
-    return F.when(F.size(both) == 0, 1.0).otherwise(
-        F.size(F.array_intersect(both, F.array_intersect(a, b))) / F.size(both))
+    return let(F.size(F.array_union(a, b)), lambda n: F.when(n == 0, 1.0).otherwise(
+        F.size(F.array_intersect(a, b)) / n))
 
 
 def as_text(fingerprint: Column) -> Column:
-    """16 hexadecimal digits a hash, joined."""
-    return F.array_join(F.transform(fingerprint, lambda h: F.lower(F.lpad(F.hex(h), 16, "0"))), "")
+    """8 hexadecimal digits a link, joined."""
+    return F.array_join(F.transform(fingerprint, lambda h: F.right(F.lpad(F.lower(F.hex(h)), 16, "0"), F.lit(8))), "")
 
 
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -117,17 +127,17 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     docs = read_source(spark, tables_dir, "documents").select(
         "doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
-    marked = docs.withColumn("print", fingerprint(F.col("text")))
     half = F.floor(F.char_length("text") / 2).cast("int")
-    edited = with_next(marked, ["text", "print"]).withColumn("edited", F.concat(
+    edited = with_next(docs, ["text"]).withColumn("edited", F.concat(
         F.expr("left(text, char_length(text) - cast(floor(char_length(text) / 2) as int))"),
         F.substring(F.col("next_text"), F.lit(1), half)))
     done = edited.select(
         "doc_id", F.char_length("text").cast("long").alias("n_chars"),
-        F.sha2("edited", 256).alias("edited_sha256"), "print", "next_print",
-        fingerprint(F.col("edited")).alias("edited_print"))
-    return done.select(
-        "doc_id", "n_chars", "edited_sha256", as_text(F.col("print")).alias("fingerprint"),
-        as_text(F.col("edited_print")).alias("edited_fingerprint"),
-        likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
-        likeness(F.col("print"), F.col("next_print")).alias("near_next"))
+        F.sha2("edited", 256).alias("edited_sha256"),
+        F.array(*[fingerprint(F.col(c)) for c in ("text", "next_text", "edited")]).alias("prints"))
+    # Generated rows keep the fingerprints from being worked out again for each use.
+    own, following, changed = F.col("prints")[0], F.col("prints")[1], F.col("prints")[2]
+    return done.withColumn("prints", F.explode(F.array("prints"))).select(
+        "doc_id", "n_chars", "edited_sha256", as_text(own).alias("fingerprint"),
+        as_text(changed).alias("edited_fingerprint"),
+        likeness(own, changed).alias("near_edited"), likeness(own, following).alias("near_next"))
