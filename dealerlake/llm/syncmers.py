@@ -83,9 +83,12 @@ def as_text(fingerprint: Column) -> Column:
     return F.array_join(F.transform(fingerprint, lambda h: F.right(F.lpad(F.lower(F.hex(h)), 16, "0"), F.lit(8))), "")
 
 
-def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
+def with_next(docs: DataFrame, columns: list[str], **derived: Column) -> DataFrame:
     """Add next_<column>: the values of the next row in descending doc_id.
 
+    Derived columns, made from the others, are added in the same way. They are
+    worked out once a row, after it has moved.
+
     The last row's next is the first. Rows are cut into ranges of doc_id that
     each hold a like share, and each range also gets the row that follows it,
     so all ranges run side by side and every row moves once. Rows without a
@@ -113,9 +116,11 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
                         & F.col("doc_id").eqNullSafe(F.col("_top")))
     heads = heads.select("doc_id", *columns, F.col("_for").alias("_range"), F.lit(1).alias("_copy"))
     placed = ranged.withColumn("_copy", F.lit(0)).unionByName(heads)
+    if derived:
+        placed = placed.repartition("_range").withColumns(derived)
     following = Window.partitionBy("_range").orderBy("_copy", *order)
-    return (placed.select("doc_id", *columns, "_copy",
-                          *[F.lead(c).over(following).alias(f"next_{c}") for c in columns])
+    return (placed.select("doc_id", *columns, *derived, "_copy",
+                          *[F.lead(c).over(following).alias(f"next_{c}") for c in (*columns, *derived)])
             .where(F.col("_copy") == 0).drop("_copy"))
 
 
@@ -128,16 +133,16 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_source(spark, tables_dir, "documents").select(
         "doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
     half = F.floor(F.char_length("text") / 2).cast("int")
-    edited = with_next(docs, ["text"]).withColumn("edited", F.concat(
+    edited = with_next(docs, ["text"], print=fingerprint(F.col("text"))).withColumn("edited", F.concat(
         F.expr("left(text, char_length(text) - cast(floor(char_length(text) / 2) as int))"),
         F.substring(F.col("next_text"), F.lit(1), half)))
+    # explode keeps the second fingerprint from being worked out again for each use.
     done = edited.select(
         "doc_id", F.char_length("text").cast("long").alias("n_chars"),
-        F.sha2("edited", 256).alias("edited_sha256"),
-        F.array(*[fingerprint(F.col(c)) for c in ("text", "next_text", "edited")]).alias("prints"))
-    # Generated rows keep the fingerprints from being worked out again for each use.
-    own, following, changed = F.col("prints")[0], F.col("prints")[1], F.col("prints")[2]
-    return done.withColumn("prints", F.explode(F.array("prints"))).select(
-        "doc_id", "n_chars", "edited_sha256", as_text(own).alias("fingerprint"),
-        as_text(changed).alias("edited_fingerprint"),
-        likeness(own, changed).alias("near_edited"), likeness(own, following).alias("near_next"))
+        F.sha2("edited", 256).alias("edited_sha256"), "print", "next_print",
+        F.explode(F.array(fingerprint(F.col("edited")))).alias("edited_print"))
+    return done.select(
+        "doc_id", "n_chars", "edited_sha256", as_text(F.col("print")).alias("fingerprint"),
+        as_text(F.col("edited_print")).alias("edited_fingerprint"),
+        likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
+        likeness(F.col("print"), F.col("next_print")).alias("near_next"))
