@@ -2,10 +2,11 @@
 
 Both sides hash every run of K words and keep, from each window of W
 neighbouring hashes, the smallest. Equal passages keep equal hashes, so two
-texts that share K + W - 1 words or more always share a kept hash. A join on
-kept hashes gives the places where a document and a benchmark item may
-overlap; each is then extended over the item word by word, which finds exactly
-the shared passages.
+texts that share K + W - 1 words or more always share a kept hash. A join drops
+the hashes that no benchmark item keeps. Each one left is extended to the windows
+of K + W - 1 words around it, and a second join keeps those that are in an item as
+well. A document's places are never paired with an item's, so a phrase that is
+common on both sides costs no more than its places.
 
 Everything runs as column expressions and joins.
 """
@@ -16,14 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealerlake.llm.texts import let, read_source
+from dealerlake.session import checkpoint_root
 
 WINDOW_WORDS = 13    # the shortest passage that counts
 RUN_WORDS = 5        # words in a hash
 SHARE = 20           # contaminated from 1 / SHARE of the words on
-_PLACE_BITS = 28     # low bits of a kept hash that hold its place in the text
+_PLACE_BITS = 28     # low bits of a run's rank that hold its place in the text
 _PLACES = (1 << _PLACE_BITS) - 1
 _BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def split_words(text: Column) -> Column:
@@ -31,68 +32,75 @@ def split_words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text.cast("string"), F.lit("")), _BETWEEN), "")
 
 
-def _run_hashes(words: Column, run_words: int) -> Column:
-    """A hash of each run of words, with its place in the low bits.
+def kept_runs(words: Column, run_words: int, length: int) -> Column:
+    """The least run of `run_words` words of each window of `length` words, once a place.
 
-    The place counts down, so among equal hashes the last is the smallest.
+    Each comes as its hash, the start of the first window that holds it, and a hash
+    of each such window. Among equal runs of a window the last is kept.
     """
-    def packed(hashes: Column) -> Column:
-        return F.transform(
-            F.when(F.size(hashes) >= run_words, F.sequence(F.lit(0), F.size(hashes) - run_words)),
-            lambda i: F.xxhash64(*[F.get(hashes, i + j) for j in range(run_words)])
-            .bitwiseAND(F.lit(~_PLACES)).bitwiseOR(F.lit(_PLACES).cast("long") - i))
+    reach = length - run_words  # from a window's first run to its last
+    # Runs that together cover a window.
+    cover = sorted({*range(0, reach, run_words), reach})
 
-    return let(F.transform(words, lambda w: F.xxhash64(w)), packed)
+    def kept(runs: Column) -> Column:
+        def places(ranks: Column) -> Column:
+            least = F.transform(F.sequence(F.lit(1), F.size(ranks) - reach),
+                                lambda i: F.array_min(F.slice(ranks, i, reach + 1)))
+            return F.transform(F.array_distinct(least), lambda r: (
+                F.lit(_PLACES) - r.bitwiseAND(F.lit(_PLACES))).cast("int"))
 
+        # A rank holds the high bits of the hash, then the place, counting down.
+        ranks = F.transform(runs, lambda h, i: h.bitwiseAND(F.lit(~_PLACES)).bitwiseOR(F.lit(_PLACES).cast("long") - i))
 
-def kept_hashes(words: Column, run_words: int, window: int) -> Column:
-    """The smallest run hash of every `window` neighbours, each place once."""
-    def smallest(runs: Column) -> Column:
-        return F.array_distinct(F.transform(
-            F.when(F.size(runs) >= window, F.sequence(F.lit(1), F.size(runs) - window + 1)),
-            lambda i: F.array_min(F.slice(runs, i, window))))
+        def marked(place: Column) -> Column:
+            first = F.greatest(place - reach, F.lit(0))
+            return F.struct(F.get(runs, place).alias("hash"), first.alias("first"), F.transform(
+                F.sequence(first, F.least(place, F.size(runs) - 1 - reach)),
+                lambda i: F.xxhash64(F.lit(length), *[F.get(runs, i + c) for c in cover])).alias("windows"))
 
-    runs = _run_hashes(words, run_words)
-    return runs if window == 1 else let(runs, smallest)
+        return F.transform(let(ranks, places), marked)
 
+    def runs(hashes: Column) -> Column:
+        return F.when(F.size(hashes) >= length, let(F.transform(
+            F.sequence(F.lit(0), F.size(hashes) - run_words),
+            lambda i: F.xxhash64(*[F.get(hashes, i + j) for j in range(run_words)])), kept))
 
-def _places(rows: DataFrame, key: str, run_words: int, window: int) -> DataFrame:
-    """(key, hash, place) of the kept hashes of `rows` (key, text).
+    return let(F.transform(words, lambda w: F.xxhash64(w)), runs)
+
+
+def _kept(rows: DataFrame, run_words: int, length: int) -> DataFrame:
+    """The kept runs of `rows`, whose text is replaced by hash, first and windows.
 
     Words that differ only in the case of A-Z hash alike. Upper case is used
     as it doesn't depend on a letter's neighbours; some lower case does.
     """
-    kept = rows.select(key, F.explode(
-        kept_hashes(split_words(F.upper("text")), run_words, window)).alias("kept"))
-    return kept.select(key, F.shiftright("kept", _PLACE_BITS).alias("hash"),
-                       (F.lit(_PLACES) - F.col("kept").bitwiseAND(F.lit(_PLACES))).cast("int").alias("place"))
+    kept = rows.withColumn("kept", F.explode(kept_runs(split_words(F.upper("text")), run_words, length)))
+    return kept.select(*[c for c in rows.columns if c != "text"], "kept.*")
 
 
-def overlaps(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """(doc_id, item_id, words, offset): where an item may lie in a document.
+def shared_windows(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS) -> tuple[DataFrame, DataFrame]:
+    """Windows of `docs` (doc_id, copy, text) that are in an item, and the items' windows.
 
-    `offset` is the document word at which the item's first word would be,
-    and `words` are the item's words.
+    The first has (doc_id, copy, start, length, window), the second (item, window),
+    where `window` is a hash of its words. An item with fewer than `window_words`
+    words is one window.
     """
-    items = items.select("item_id", "text", split_words(F.translate("text", _UPPER, _LOWER)).alias("words"))
-    items = items.where(F.size("words") > 0)
-    short = [r[0] for r in items.select(F.least(F.size("words"), F.lit(window_words)).alias("n"))
-             .distinct().orderBy("n").collect()]  # at most `window_words` lengths
-    found = None
-    for length in short:
-        # An item shorter than a passage must occur whole: every run of its length is kept.
-        run = min(RUN_WORDS, length) if length == window_words else length
-        window = length - run + 1
-        same = items.where(F.least(F.size("words"), F.lit(window_words)) == length)
-        theirs = _places(same.select(F.struct("item_id", "words").alias("item"), "text"), "item", run, window)
-        ours = _places(docs.select("doc_id", "text"), "doc_id", run, window)
-        met = ours.join(theirs, ours["hash"] == theirs["hash"]).select(
-            "doc_id", "item.item_id", "item.words", (ours["place"] - theirs["place"]).alias("offset"))
-        found = met if found is None else found.unionByName(met)
-    if found is None:
-        return docs.select("doc_id", F.lit(None).cast("long").alias("item_id"),
-                           F.array(F.lit("")).alias("words"), F.lit(0).alias("offset")).where(F.lit(False))
-    return found
+    items = items.select(F.col("item_id").cast("string").alias("item"), "text")
+    sizes = items.withColumn("length", F.least(F.size(split_words(F.col("text"))), F.lit(window_words))).where("length > 0")
+    lengths = [r[0] for r in sizes.select("length").distinct().orderBy("length").collect()]  # at most `window_words`
+    found = docs.select("doc_id", "copy", F.lit(0).alias("start"), F.lit(0).alias("length"),
+                        F.lit(0).cast("long").alias("window")).where(F.lit(False))
+    known = items.select("item", F.lit(0).cast("long").alias("window")).where(F.lit(False))
+    for length in lengths:
+        run_words = min(RUN_WORDS, length) if length == window_words else length
+        theirs = _kept(sizes.where(F.col("length") == length).drop("length"), run_words, length)
+        windows = theirs.select("item", F.explode("windows").alias("window")).distinct()
+        ours = _kept(docs, run_words, length).join(theirs.select("hash").distinct(), "hash", "left_semi")
+        ours = ours.select("doc_id", "copy", "first", F.posexplode("windows").alias("nth", "window"))
+        found = found.unionByName(ours.join(windows.select("window").distinct(), "window", "left_semi").select(
+            "doc_id", "copy", (F.col("first") + F.col("nth")).alias("start"), F.lit(length).alias("length"), "window"))
+        known = known.unionByName(windows)
+    return found, known
 
 
 def contamination(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS,
@@ -104,40 +112,26 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_
     document's words, those inside a shared passage, the sorted ids of the
     items with shared passages (as strings), and whether a `share`-th of the
     words or more is hit. Null texts have no words, and items without words
-    never occur.
+    never occur. Rows may repeat a doc_id; each is judged by its own text.
     """
-    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    places = overlaps(docs, items, window_words).groupBy("doc_id").agg(
-        F.collect_set(F.struct("item_id", "words", "offset")).alias("places"))
-    places = places.withColumnRenamed("doc_id", "place_doc")
-    joined = docs.join(places, F.col("doc_id").eqNullSafe(F.col("place_doc")), "left")
-
-    def passages(words: Column) -> Column:
-        """Each place with the document words at which a shared passage starts."""
-        def starts(place: Column) -> Column:
-            length = F.least(F.size(place["words"]), F.lit(window_words))
-            return F.filter(
-                F.sequence(F.lit(0), F.size(place["words"]) - length),
-                lambda i: (place["offset"] + i >= 0) & (F.slice(
-                    words, F.greatest(place["offset"] + i, F.lit(0)) + 1, length)
-                    == F.slice(place["words"], i + 1, length)))
-
-        return F.filter(F.transform(F.col("places"), lambda p: F.struct(
-            p["item_id"].cast("string").alias("item"),
-            F.flatten(F.transform(starts(p), lambda i: F.sequence(
-                p["offset"] + i, p["offset"] + i + F.least(F.size(p["words"]), F.lit(window_words)) - 1)
-            )).alias("hit"))), lambda p: F.size(p["hit"]) > 0)
-
-    hits = F.when(F.col("places").isNotNull(),
-                  let(split_words(F.translate("text", _UPPER, _LOWER)), passages))
-    found = joined.select("doc_id", F.size(split_words(F.col("text"))).cast("long").alias("n_words"),
-                          hits.alias("hits"))
-    counted = found.select(
-        "doc_id", "n_words",
-        F.when(F.col("hits").isNull(), 0).otherwise(
-            F.size(F.array_distinct(F.flatten("hits.hit")))).cast("long").alias("n_hit"),
-        F.coalesce(F.array_sort(F.array_distinct(F.array_compact("hits.item"))),
-                   F.array().cast("array<string>")).alias("items"))
+    checkpoint_root(docs.sparkSession)
+    docs = docs.select("doc_id", F.xxhash64("text").alias("copy"), F.col("text").cast("string").alias("text"))
+    found, known = shared_windows(docs, items, window_words)
+    hits = found.groupBy("doc_id", "copy").agg(
+        F.collect_set(F.struct("start", "length")).alias("passages"), F.collect_set("window").alias("windows")).checkpoint()
+    named = (hits.select("doc_id", "copy", F.explode("windows").alias("window")).join(known, "window")
+             .groupBy("doc_id", "copy").agg(F.array_sort(F.collect_set("item")).alias("items")))
+
+    def of(other: str) -> Column:
+        return F.col("d.doc_id").eqNullSafe(F.col(f"{other}.doc_id")) & (F.col("d.copy") == F.col(f"{other}.copy"))
+
+    hits = hits.alias("d").join(named.alias("n"), of("n"), "left").select("d.doc_id", "d.copy", F.size(F.array_distinct(
+        F.flatten(F.transform("passages", lambda p: F.sequence(p["start"], p["start"] + p["length"] - 1))))).alias("n_hit"),
+        "items")
+    counted = docs.alias("d").join(hits.alias("h"), of("h"), "left").select(
+        "d.doc_id", F.size(split_words(F.col("text"))).cast("long").alias("n_words"),
+        F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+        F.coalesce("items", F.array().cast("array<string>")).alias("items"))
     return counted.withColumn(
         "contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * share >= F.col("n_words")))
 
