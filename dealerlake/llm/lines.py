@@ -32,8 +32,8 @@ def _lines(text: Column) -> Column:
 
 
 def _key(line: Column) -> Column:
-    """A line's identity: its text without space at the ends."""
-    return F.xxhash64(F.trim(line))
+    """A line's identity: its text without white space at the ends, such as that of Windows line ends."""
+    return F.xxhash64(F.trim(line, F.lit(" \t\r\f\v\u00a0\ufeff")))
 
 
 # Letters of scripts that put no space between words; two count as a word.
