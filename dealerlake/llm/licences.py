@@ -7,6 +7,7 @@ sentences follow each other. The notices of the catalogue are cut the same
 way, so both break at the same places. A notice can be wrapped over lines or
 have a line to itself, so texts are read both ways: sentence by sentence
 across line ends up to the next blank line, and with a break at each line end.
+Where one licence's notice is part of another's, the longer one counts.
 
 Everything runs as column expressions, joins and aggregations.
 """
@@ -22,48 +23,90 @@ from dealerlake.llm.texts import read_source
 
 # The sentences of common public licence notices, by name.
 SENTENCES = """\
-mit-short|Released under the MIT License.
-mit-short|Licensed under the MIT License.
-mit-short|This project is licensed under the MIT License.
 mit-grant|Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 mit-notice|The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
-apache-short|Licensed under the Apache License, Version 2.0.
 apache-head|Licensed under the Apache License, Version 2.0 (the "License");
 apache-head-full|Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.
 apache-copy|You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
-gpl3-short|This work is licensed under the GNU General Public License, version 3.
-gpl3-short|Licensed under the GNU General Public License v3.0.
-gpl-free|This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.
+gpl3-free|This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.
 gpl-hope|This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
-cc-by|Licensed under CC BY 4.0.
-cc-by|This work is licensed under a Creative Commons Attribution 4.0 International License.
-cc-by-sa|Licensed under CC BY-SA 4.0.
-cc-by-sa|This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.
-cc-by-nc|Licensed under CC BY-NC 4.0.
-cc-by-nc|This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.
 bsd-grant|Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
 bsd-source|Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
 bsd-binary|Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+holder-names|Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.
+gpl2-free|This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.
+gpl2-only|This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; version 2 of the License.
+gpl2-only|This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation.
+lgpl2-free|This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.
+lgpl3-free|This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.
+agpl3-free|This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.
+mpl-terms|This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
+isc-grant|Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
+isc-grant|Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
+unlicense-free|This is free and unencumbered software released into the public domain.
 """
 # Licence, then the names of its sentences in order.
 RULES = """\
-MIT|mit-short
 MIT|mit-grant,mit-notice
-Apache-2.0|apache-short
 Apache-2.0|apache-head
 Apache-2.0|apache-head-full,apache-copy
-GPL-3.0|gpl3-short
-GPL-3.0-or-later|gpl-free,gpl-hope
-CC-BY-4.0|cc-by
-CC-BY-SA-4.0|cc-by-sa
-CC-BY-NC-4.0|cc-by-nc
+GPL-2.0-only|gpl2-only
+GPL-2.0-or-later|gpl2-free
+GPL-3.0-or-later|gpl3-free,gpl-hope
+LGPL-2.1-or-later|lgpl2-free
+LGPL-3.0-or-later|lgpl3-free
+AGPL-3.0-or-later|agpl3-free
 BSD-2-Clause|bsd-grant,bsd-source,bsd-binary
+BSD-3-Clause|bsd-grant,bsd-source,bsd-binary,holder-names
+MPL-2.0|mpl-terms
+ISC|isc-grant
+Unlicense|unlicense-free
 """
+# Licence, then the names that short notices give it.
+NAMES = """\
+MIT|MIT License,MIT license (MIT),MIT
+Apache-2.0|Apache License; Version 2.0,Apache License 2.0,Apache 2.0 License,Apache-2.0
+GPL-2.0|GNU General Public License; version 2,GNU General Public License v2.0,GPLv2,GPL-2.0
+GPL-3.0|GNU General Public License; version 3,GNU General Public License v3.0,GPLv3,GPL-3.0
+LGPL-2.1|GNU Lesser General Public License; version 2.1,GNU Lesser General Public License v2.1,LGPLv2.1,LGPL-2.1
+LGPL-3.0|GNU Lesser General Public License; version 3,GNU Lesser General Public License v3.0,LGPLv3,LGPL-3.0
+AGPL-3.0|GNU Affero General Public License; version 3,GNU Affero General Public License v3.0,AGPLv3,AGPL-3.0
+BSD-2-Clause|BSD 2-Clause License,Simplified BSD License,BSD-2-Clause
+BSD-3-Clause|BSD 3-Clause License,New BSD License,BSD-3-Clause
+MPL-2.0|Mozilla Public License 2.0,Mozilla Public License; version 2.0,MPL-2.0
+ISC|ISC License,ISC
+Unlicense|Unlicense
+CC0-1.0|CC0 1.0,CC0 1.0 Universal,CC0-1.0
+CC-BY-4.0|CC BY 4.0,Creative Commons Attribution 4.0 International License
+CC-BY-SA-4.0|CC BY-SA 4.0,Creative Commons Attribution-ShareAlike 4.0 International License
+CC-BY-NC-4.0|CC BY-NC 4.0,Creative Commons Attribution-NonCommercial 4.0 International License
+"""
+# The usual short notices around a name.
+SHORT_NOTICES = """\
+Licensed under {}.
+Licensed under the {}.
+Released under {}.
+Released under the {}.
+Distributed under the {}.
+This project is licensed under the {}.
+This project is licensed under the {} - see the LICENSE file for details.
+This project is licensed under the {} - see the LICENSE.md file for details.
+This project is licensed under the {} - see the [LICENSE](LICENSE) file for details.
+This project is licensed under the {} - see the [LICENSE.md](LICENSE.md) file for details.
+This software is licensed under the {}.
+This work is licensed under the {}.
+This work is licensed under a {}.
+"""
+# Source files name their licence by identifier; those of the GNU licences end in one of these.
+TAG = "SPDX-License-Identifier: "
+TAG_ENDINGS = ("", "-only", "-or-later")
 
 
 def normalise(sentence: Column) -> Column:
-    """Lower-case words and numbers, one space apart."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    """Lower-case words and numbers, one space apart, with "the copyright holder" for the one a notice names."""
+    words = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    return F.regexp_replace(words, r"^neither the name of .{1,200}? nor the names of (?:its|their) contributors",
+                            "neither the name of the copyright holder nor the names of its contributors")
 
 
 _END = r"(?<=[.!?;:])\s+"                      # the space behind a sentence
@@ -77,6 +120,17 @@ def cut(text: Column, breaks: str = _BLANK) -> Column:
     return F.filter(some, lambda s: s != "")
 
 
+def short_notices(names: str = NAMES, frames: str = SHORT_NOTICES) -> list[tuple[str, str, str]]:
+    """(licence, rule, text) of notices that only name a licence or give its identifier."""
+    out = []
+    for licence, some in (line.split("|") for line in names.strip().splitlines()):
+        out += [(licence, "named", frame.format(name.replace(";", ",")))
+                for name in some.split(",") for frame in frames.strip().splitlines()]
+        out += [(licence, "tagged", f"{TAG}{licence}{ending}")
+                for ending in (TAG_ENDINGS if "GPL" in licence else TAG_ENDINGS[:1])]
+    return out
+
+
 def catalogue(spark: SparkSession, sentences: str = SENTENCES, rules: str = RULES) -> DataFrame:
     """(sentence, licence, rule, notice, place, length): where each sentence stands in the rules.
 
@@ -89,13 +143,25 @@ def catalogue(spark: SparkSession, sentences: str = SENTENCES, rules: str = RULE
     notices = [(licence, rule, " ".join(some))
                for licence, rule in (line.split("|") for line in rules.strip().splitlines())
                for some in product(*[wordings[name] for name in rule.split(",")])]
-    rows = F.array(*[F.struct(F.lit(licence).alias("licence"), F.lit(rule).alias("rule"), F.lit(i).alias("notice"),
-                              F.lit(text).alias("text")) for i, (licence, rule, text) in enumerate(notices)])
-    read = spark.range(1).select(F.inline(rows)).withColumn("some", cut(F.col("text")))
+    listing = "\n".join("|".join(notice) for notice in notices + short_notices())
+    line = spark.range(1).select(F.posexplode(F.split(F.lit(listing), "\n")).alias("notice", "line"))
+    part = [F.split("line", r"\|", 3).getItem(i) for i in range(3)]
+    read = line.select(part[0].alias("licence"), part[1].alias("rule"), "notice", cut(part[2]).alias("some"))
     return read.select("licence", "rule", "notice", F.size("some").alias("length"),
                        F.posexplode("some").alias("place", "sentence"))
 
 
+def contained_notices(rules: DataFrame) -> DataFrame:
+    """(outer, inner, shift): notices that are part of a longer one of another licence, `shift` sentences in."""
+    a, b = rules.alias("a"), rules.alias("b")
+    return (a.join(b, (F.col("a.sentence") == F.col("b.sentence")) & (F.col("a.licence") != F.col("b.licence"))
+                   & (F.col("a.length") < F.col("b.length")))
+            .groupBy(F.col("b.notice").alias("outer"), F.col("a.notice").alias("inner"), F.col("a.length").alias("size"),
+                     (F.col("b.place") - F.col("a.place")).alias("shift"))
+            .agg(F.count(F.lit(1)).alias("found")).where(F.col("found") == F.col("size"))
+            .select("outer", "inner", "shift"))
+
+
 def licence_notices(docs: DataFrame, rules: DataFrame) -> DataFrame:
     """(doc_id, licence, notices) of every licence found in a row of `docs`.
 
@@ -111,7 +177,18 @@ def licence_notices(docs: DataFrame, rules: DataFrame) -> DataFrame:
     start = (F.col("at") - F.col("place")).alias("start")
     whole = (known.groupBy("doc_id", "licence", "rule", "notice", "reading", "length", start)
              .agg(F.countDistinct("place").alias("found")).where(F.col("found") == F.col("length")))
-    return (whole.groupBy("doc_id", "licence", "rule", "reading").agg(F.countDistinct("start").alias("notices"))
+    # Each match also marks the shorter notices inside it, which then don't count.
+    inside = contained_notices(rules).groupBy("outer").agg(F.collect_list(F.struct("inner", "shift")).alias("inside"))
+    own = F.struct(F.col("notice").alias("inner"), F.lit(0).alias("shift"), "licence", "rule")
+    marks = F.transform(F.coalesce("inside", F.array()), lambda m: F.struct(
+        m["inner"].alias("inner"), m["shift"].alias("shift"), F.lit(None).cast("string").alias("licence"),
+        F.lit(None).cast("string").alias("rule")))
+    marked = whole.join(inside, F.col("notice") == F.col("outer"), "left").select(
+        "doc_id", "reading", "start", F.explode(F.concat(F.array(own), marks)).alias("m"))
+    counted = (marked.groupBy("doc_id", "reading", "m.inner", (F.col("start") + F.col("m.shift")).alias("start"))
+               .agg(F.max("m.licence").alias("licence"), F.max("m.rule").alias("rule"),
+                    F.bool_or(F.col("m.licence").isNull()).alias("hidden")).where(~F.col("hidden")))
+    return (counted.groupBy("doc_id", "licence", "rule", "reading").agg(F.countDistinct("start").alias("notices"))
             .groupBy("doc_id", "licence").agg(F.max("notices").alias("notices")))
 
 
