@@ -31,6 +31,8 @@ SALES_CLEAN = T.StructType(SALES_RAW.fields + _struct(
     ("price_clean", L), ("is_duplicate", B), ("cleaned_at", TS)).fields)
 AFTER_SALES_CLEAN = T.StructType(AFTER_SALES_RAW.fields + _struct(
     ("vin_in_sales", B), ("cleaned_at", TS)).fields)
+CUSTOMER_ADDRESSES_CLEAN = T.StructType(CUSTOMER_ADDRESSES.fields + _struct(
+    ("city_clean", S), ("province_clean", S), ("province_filled", B), ("cleaned_at", TS)).fields)
 
 DM_SALES_SUMMARY = _struct(("periode", S), ("class", S), ("model", S), ("total", L),
                            ("updated_at", TS))
@@ -47,6 +49,7 @@ DECLARED: dict[str, T.StructType] = {
     "customers_clean": CUSTOMERS_CLEAN,
     "sales_clean": SALES_CLEAN,
     "after_sales_clean": AFTER_SALES_CLEAN,
+    "customer_addresses_clean": CUSTOMER_ADDRESSES_CLEAN,
     "dm_sales_summary": DM_SALES_SUMMARY,
     "dm_aftersales_summary": DM_AFTERSALES_SUMMARY,
 }
