@@ -11,6 +11,7 @@ can be a path or an address with a key in it, so its best stretches count.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable
 
 import numpy as np
@@ -30,9 +31,15 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 MIN_LENGTH = 16       # letters in a token, and in a stretch of it, that can be a secret
 _TOKEN = re.compile(rf"[A-Za-z0-9+/_-]{{{MIN_LENGTH},}}")
 _JOINT = re.compile(r"[+/_-]")
+# Identifiers and times that look random but have a public form of their own.
+_PUBLIC = re.compile(r"""(?<![A-Za-z0-9])(?:
+    [0-9A-Fa-f]{8}-(?:[0-9A-Fa-f]{4}-){3}[0-9A-Fa-f]{12}             # UUID
+    | [0-9]{4}-?[0-9]{2}-?[0-9]{2}[T_-][0-9]{2}[-_]?[0-9]{2}(?:[-_]?[0-9]{2})?Z?   # date and time
+    )(?![A-Za-z0-9])""", re.X)
 _WORDS = ("password", "passwd", "secret", "token", "api")
 
 TRAINING_DOCS = 1000  # the bound on the documents whose words teach ordinary strings
+TRAINING_WORDS = 50_000  # about how many of their words are used
 MIN_RATIO = 0.9       # log-likelihood ratio per character from which a stretch is a secret
 
 
@@ -138,10 +145,32 @@ def joined_words(words: list[str], count: int = 3000, seed: int = 4) -> list[str
     return out
 
 
-def labelled_samples(docs: DataFrame, rows: int = TRAINING_DOCS) -> list[tuple[str, int]]:
+# Words of product names and system paths, which mix capitals, letters and numbers.
+PRODUCT_WORDS = (
+    "Phone Pad Book Watch Galaxy Pixel Note Tab Surface Station Box Switch Cam Drive Core Pro Max Plus Mini Ultra Lite "
+    "Air Case Cover Leather Glass Cable Charger Edition Series Gen Inch Black Silver Wireless Bundle").split()
+PATH_WORDS = (
+    "usr lib bin etc var opt home tmp src dist build node modules site packages python java linux gnu x86_64 amd64 "
+    "arm64 aarch64 darwin win32 generic release debug v1 v2 utf8 mp4 h264 sha256 base64 log cache img").split()
+
+
+def ordinary_strings(count: int = 3000, seed: int = 7) -> list[str]:
+    """Made-up product names and system paths, with numbers between their words."""
+    rng = np.random.default_rng(seed)
+    out = []
+    for i in range(count):
+        words, joint = ((PRODUCT_WORDS, ""), (PATH_WORDS, "/"), (PATH_WORDS, "-"), (PATH_WORDS, "_"))[i % 4]
+        some = [str(w) for w in rng.choice(words, 4)]
+        some.insert(int(rng.integers(1, 5)), str(rng.integers(1, 10 ** int(rng.integers(1, 5)))))
+        out.append(joint.join(some))
+    return out
+
+
+def labelled_samples(docs: DataFrame, rows: int = TRAINING_DOCS, words_taken: int = TRAINING_WORDS) -> list[tuple[str, int]]:
     """Labelled strings: values of fixed-form secrets and random strings, against
     the words of at most `rows` documents (the first by a hash of their text) and
-    identifiers joined from them."""
+    identifiers joined from them, product names and paths. Of the words, every
+    n-th is taken so that about `words_taken` are left."""
     read = docs.select(F.col("text").cast("string").alias("t")).where("t is not null")
     read = read.select("t", F.xxhash64("t").alias("h"))
     # Only hashes are sorted; the texts are fetched once the few are chosen.
@@ -155,23 +184,28 @@ def labelled_samples(docs: DataFrame, rows: int = TRAINING_DOCS) -> list[tuple[s
         for a, b in zip([0, *[s[2] for s in spans]], [*[s[1] for s in spans], len(text)], strict=True):
             words += [w for w in re.findall(r"[A-Za-z]{3,}", text[a:b])]
     return ([(s, 1) for s in secrets + random_strings()]
-            + [(w, 0) for w in words[:: max(1, len(words) // 50_000)] + joined_words(words)
-               + joined_words(IDENTIFIER_WORDS, seed=6)])
+            + [(w, 0) for w in words[:: max(1, len(words) // words_taken)] + joined_words(words)
+               + joined_words(IDENTIFIER_WORDS, seed=6) + ordinary_strings()])
 
 
 def find_secrets(text: str | None, models: StringModels) -> tuple[list[Span], list[Span]]:
     """(pattern spans, further spans that look random, of kind "random"); null is empty.
 
-    Pattern spans are cut out of a token before it is judged. What looks random
+    Pattern spans, UUIDs and times are cut out of a token before it is judged. What looks random
     must hold a digit or mixed case, as words in an unknown language can also
     look unusual; in a stretch of a longer token, one of its words must.
     """
     text = text or ""
     base = pattern_spans(text)
     more = []
-    for m in _TOKEN.finditer(text):
+    tokens = list(_TOKEN.finditer(text))
+    cuts = sorted([(a, b) for _, a, b in base] + [m.span() for m in _PUBLIC.finditer(text)]) if tokens else []
+    passed = 0
+    for m in tokens:
         start = m.start()
-        for a, b in [*((a, b) for _, a, b in base if a < m.end() and m.start() < b), (m.end(), m.end())]:
+        while passed < len(cuts) and cuts[passed][1] <= start:
+            passed += 1
+        for a, b in [*cuts[passed:bisect_left(cuts, (m.end(),))], (m.end(), m.end())]:
             piece = text[start:max(start, a)]
             for first, last in models.stretches(piece):
                 part = piece[first:last]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dealerlake.llm.texts import read_source
 
-MIN_SUPPORT = 0.08
+MIN_SUPPORT = 0.003  # about half the addresses that each word is in
 MIN_CONFIDENCE = 0.9
 MAX_RULES = 1000   # host and path rules; they are compared in turn, so the list must be short
 
@@ -29,40 +29,32 @@ HOST_RULES = (
     ("allow", "org/fr/"),
 )
 
-# Made-up addresses with the verdict an editor gave them, to learn from.
-LABELLED_URLS = """\
-block http://casino-royal.test/play?bonus=1
-block http://best-casino.test/en/win
-block http://win-big-casino.test/slots
-block http://casino-online.test/bonus
-block http://www.poker-casino.test/win-now
-block http://ads-server.test/track?id=7
-block http://ads.tracker.test/banner
-block http://click-ads.test/track/99
-block http://track-ads.test/pixel
-block http://m.ads-click.test/banner?page=2
-block http://link-farm.test/spam
-block http://spam-links.test/farm/3
-block http://www.seo-spam.test/farm
-block http://spam-blog.test/en/cheap-pills
-block http://buy-cheap-pills.test/spam
-block http://cheap-pills.test/order
-allow http://news.test/en/2024/01
-allow http://www.library.test/de/books?page=2
-allow http://blog.garden.test/fr/roses
-allow http://m.weather.test/es/today
-allow http://museum.test/en/visit
-allow http://www.school.test/fr/lessons
-allow http://recipes.test/de/bread?ref=home
-allow http://city.test/es/map
-allow http://science.test/en/physics?page=3
-allow http://blog.travel.test/de/alps
-allow http://sports.test/fr/results
-allow http://m.music.test/en/win-tickets
-allow http://history.test/es/rome
-allow http://www.farm-shop.test/en/apples
-allow http://health.test/de/sleep
-allow http://www.forum.test/en/topic?page=9
+# What editors look for in addresses: words of unwanted sites by kind, and of
+# ordinary ones. Labelled addresses are made of them, and of words that both use.
+UNWANTED_WORDS = """\
+gambling: casino casinos bet bets betting gambling poker slots jackpot roulette blackjack bookmaker lotto bingo
+adult: adult xxx porn porno sex sexy erotic escort escorts nude cams hentai milf
+pills: pills viagra cialis levitra steroids pharmacy4u slimming
+advertising: ads adserver adservice banner banners popunder tracker tracking doubleclick pixel
+links: spam linkfarm backlinks backlink seo pbn
+piracy: warez crack cracked keygen nulled torrent torrents serialz
+money: payday forex getrich bitcoindoubler moneyfast
+fraud: phishing malware trojan fakeid replica replicas
+"""
+ORDINARY_WORDS = """\
+places: city museum library park school university hospital harbour village station
+topics: news weather science physics history garden roses recipes bread travel alps sports music health sleep books
+work: shop farm bank office research jobs company studio law energy software docs support download
+people: forum community family club church team friends kids art photos
+"""
+SHARED_WORDS = "free best online win cheap big top buy play bonus my new order x club24 page"
+ADDRESS_FRAMES = """\
+http://{word}.test/
+http://www.{word}.test/en/{shared}
+https://{word}-{shared}.test/de
+http://{shared}-{word}.test/fr/1
+http://m.{shared}.{word}.test/es?page=2
+http://blog.{word}{digit}.test/{word}/{shared}
 """
 
 
@@ -95,10 +87,22 @@ def host_rule(host: Column, path: Column, rules: tuple = HOST_RULES) -> Column:
     return found
 
 
-def labelled_urls(spark: SparkSession, listing: str = LABELLED_URLS) -> DataFrame:
-    """(url, verdict) from lines of a verdict and an address."""
-    line = spark.range(1).select(F.explode(F.split(F.lit(listing.strip()), "\n")).alias("line"))
-    return line.select(F.split("line", " ", 2).getItem(1).alias("url"), F.split("line", " ", 2).getItem(0).alias("verdict"))
+def labelled_urls(spark: SparkSession, unwanted: str = UNWANTED_WORDS, ordinary: str = ORDINARY_WORDS,
+                  shared: str = SHARED_WORDS, frames: str = ADDRESS_FRAMES) -> DataFrame:
+    """(url, verdict): each word in every frame, with each of the shared words."""
+
+    def words(listing: str) -> Column:
+        return F.split(F.lit(" ".join(line.split(": ")[1] for line in listing.strip().splitlines())), " ")
+
+    rows = (spark.range(1).select(F.explode(F.create_map(F.lit("block"), words(unwanted), F.lit("allow"), words(ordinary)))
+                                  .alias("verdict", "words"))
+            .select("verdict", F.explode("words").alias("word"))
+            .select("*", F.posexplode(F.split(F.lit(shared), " ")).alias("digit", "shared"))
+            .select("*", F.explode(F.split(F.lit(frames.strip()), "\n")).alias("url")))
+    url = F.col("url")
+    for name in ("word", "shared", "digit"):
+        url = F.replace(url, F.lit(f"{{{name}}}"), F.col(name).cast("string"))
+    return rows.select(url.alias("url"), "verdict").distinct()
 
 
 def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT,
