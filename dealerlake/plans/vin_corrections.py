@@ -46,11 +46,14 @@ def one_error_apart(left: DataFrame, right: DataFrame) -> DataFrame:
     swapped. Such texts have a form in common once at most one character is
     taken out of each, so they meet in an equality join. Both inputs have one
     column of different texts.
+
+    Each text has about as many forms as characters, which size estimates leave
+    out: the forms are merged, never sent whole to every executor.
     """
     keyed = [df.toDF(name).select(name, F.explode(_without_one(F.col(name))).alias("key"))
              for df, name in ((left, "left"), (right, "right"))]
     a, b = F.col("left"), F.col("right")
-    near = keyed[0].join(keyed[1], "key").where((F.levenshtein(a, b) <= 1) | _swapped(a, b))
+    near = keyed[0].join(keyed[1].hint("merge"), "key").where((F.levenshtein(a, b) <= 1) | _swapped(a, b))
     return near.select("left", "right", (a != b).cast("int").alias("errors")).distinct()
 
 
@@ -63,7 +66,7 @@ def vin_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     sales = read_table(spark, tables_dir, "sales_raw").select("vin", "customer_id").where("vin IS NOT NULL")
     visits = read_table(spark, tables_dir, "after_sales_raw").select("vin", "customer_id")
     unknown = (visits.where("vin IS NOT NULL").groupBy("vin").agg(F.count(F.lit(1)).alias("visits"))
-               .join(sales.select("vin").distinct(), "vin", "left_anti")
+               .join(sales.select("vin").distinct().hint("merge"), "vin", "left_anti")
                .withColumn("code", trim_upper("vin")).where("code <> ''"))
     sold = sales.select(trim_upper("vin").alias("sold_vin"), "customer_id").where("sold_vin <> ''").distinct()
     near = one_error_apart(unknown.select("code").distinct(), sold.select("sold_vin").distinct())
@@ -71,7 +74,7 @@ def vin_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = unknown.join(best, F.col("code") == F.col("left")).select(
         "vin", F.col("right").alias("sold_vin"), "errors", "visits")
     shared = (pairs.select("vin", "sold_vin").join(visits.distinct(), "vin")
-              .join(sold, ["sold_vin", "customer_id"], "left_semi")
+              .join(sold.hint("merge"), ["sold_vin", "customer_id"], "left_semi")
               .select("vin", "sold_vin").distinct().withColumn("same_customer", F.lit(True)))
     return pairs.join(shared, ["vin", "sold_vin"], "left").select(
         "vin", "sold_vin", "errors", "visits", F.coalesce("same_customer", F.lit(False)).alias("same_customer"))

@@ -6,6 +6,7 @@ import datetime as _dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from dealerlake.plans import addresses, customer_groups, vin_corrections, workshop
 from tests.compare import assert_same_rows, duck
@@ -37,6 +38,12 @@ def test_typing_errors(spark):
                      ("ABCD", "BACD"): 1, ("ABCD", "ABDC"): 1, ("A", "B"): 1}
 
 
+def test_forms_of_a_text_are_not_broadcast(spark):
+    codes = spark.range(10).select(F.col("id").cast("string").alias("code"))
+    plan = vin_corrections.one_error_apart(codes, codes)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_segments_are_compact(spark):
     rows = customer_groups.customer_segments(spark, tables_dir("sf0.01")).toPandas()
     assert rows["customer_id"].is_unique and set(rows["segment"]) == {1, 2, 3, 4, 5}
