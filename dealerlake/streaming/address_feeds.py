@@ -36,6 +36,9 @@ from dealerlake.sources.landing import retire_files
 from dealerlake.streaming.tags import batch_tag
 
 FEED_GLOB = "*/customer_addresses_*.csv"
+# A batch rewrites every bucket that its customers are in, soon the whole table, so
+# batches are cut by size: many small files cost no more than a few large ones.
+BYTES_PER_BATCH = 128 * 1024 * 1024
 
 _POSITION = T.StructType([T.StructField("feed_date", T.DateType()),
                           T.StructField("source_file", T.StringType()),
@@ -48,10 +51,11 @@ TRACKED_ADDRESSES = T.StructType(schemas.CUSTOMER_ADDRESSES.fields + [
 
 
 def feed_file_stream(spark: SparkSession, landing_dir: str, glob: str = FEED_GLOB,
-                     files_per_batch: int = 10) -> DataFrame:
+                     files_per_batch: int | None = None, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """Lines of landed feed files as a stream of (source_file, block, line),
     read in parallel splits; each micro-batch numbers them."""
-    return (spark.readStream.format("text").option("maxFilesPerTrigger", files_per_batch)
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", bytes_per_batch)
+    return (spark.readStream.format("text").option(*limit)
             .option("lineSep", "\n")
             .load(f"{landing_dir.rstrip('/')}/{glob}")
             .select(F.col("_metadata.file_path").alias("source_file"),
@@ -69,10 +73,11 @@ def _valid(rows: DataFrame) -> bool:
 
 def start(spark: SparkSession, landing_dir: str, lake_dir: str, checkpoint_dir: str,
           initial_table: DataFrame, archive_dir: str | None = None,
-          files_per_batch: int = 10, available_now: bool = True, buckets: int = 32,
+          files_per_batch: int | None = None, available_now: bool = True, buckets: int = 32,
           on_change: Callable[[DataFrame, str], None] | None = None) -> StreamingQuery:
     """Start the stream; the address table lives in `lake_dir`. The first
     run publishes `initial_table` as the starting version, in `buckets` buckets.
+    A batch takes files of BYTES_PER_BATCH in all, or `files_per_batch` files if given.
 
     `on_change` is called after each published batch, and again if the batch is
     replayed, with the customers (customer_id) in its files and the batch's tag.

@@ -192,3 +192,15 @@ def test_line_numbers_of_a_file_read_in_many_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == [(i + 1, text) for i, text in enumerate(lines)]
+
+
+def test_small_feed_files_share_a_batch(spark, tmp_path):
+    branch = tmp_path / "landing" / "b000"
+    branch.mkdir(parents=True)
+    for day in range(1, 16):
+        (branch / f"customer_addresses_202601{day:02d}.csv").write_text("customer_id;address;province\n1;Jl Sawo;Riau\n")
+    batches = []
+    (address_feeds.feed_file_stream(spark, str(tmp_path / "landing")).writeStream
+     .foreachBatch(lambda rows, _: batches.append(rows.count())).option("checkpointLocation", str(tmp_path / "ckpt"))
+     .trigger(availableNow=True).start().awaitTermination())
+    assert batches == [30]
