@@ -408,8 +408,12 @@ def replay_landed_feeds(spark: SparkSession, landing_dir: str, tables_dir: str,
     """Backfill like replay_address_feeds, from all feed files under a landing
     folder, whose records may run over several lines inside quotes."""
     lake = Lake(spark, workspace(spark, lake_dir, "replay_landed_feeds"))
-    lines = feed_source.read_landed_files(spark, landing_dir, f"{FEED_FILE_PREFIX}*.csv")
-    return _load_files(lake, _base(spark, lake, tables_dir), lines, resolve_run_ts(run_ts))
+    # Headers, rows and outcomes are read from the records, which are put together once.
+    lines = feed_source.read_landed_files(spark, landing_dir, f"{FEED_FILE_PREFIX}*.csv").persist()
+    try:
+        return _load_files(lake, _base(spark, lake, tables_dir), lines, resolve_run_ts(run_ts))
+    finally:
+        lines.unpersist()
 
 
 def load_waiting_feeds(lake: Lake, lines: DataFrame, run_ts=None) -> DataFrame:

@@ -281,3 +281,11 @@ def test_a_bad_feed_does_not_hold_up_the_next(spark, tmp_path):
     assert [r["count"] for r in log] == [2, 1]
     with pytest.raises(ValueError, match="loaded before"):
         feeds.ingest_address_feed(spark, tables, source_file=lines[2][0], lake_dir=lake)
+
+
+def test_landed_records_are_kept_for_all_steps_that_read_them(spark, tmp_path, monkeypatch):
+    (tmp_path / "customer_addresses_20260101.csv").write_text('customer_id;address;province\n1;"Jl Sawo\nNo 1";Riau\n')
+    kept = []
+    monkeypatch.setattr(feeds, "_load_files", lambda lake, base, lines, run_ts: kept.append((lines, lines.is_cached)))
+    feeds.replay_landed_feeds(spark, str(tmp_path), tables_dir("sf0.001"), lake_dir=str(tmp_path / "lake"))
+    assert kept[0][1] and not kept[0][0].is_cached
