@@ -109,12 +109,14 @@ class PartitionedTable:
         return sorted(p for p in {*old, *new} if old.get(p) != new.get(p))
 
     def replace_parts(self, df: DataFrame, parts: Iterable[str], tag: str | None = None,
-                      check: Callable[[DataFrame], bool] | None = None) -> int | None:
+                      check: Callable[[DataFrame], bool] | None = None, balance: bool = True) -> int | None:
         """Publish a version whose listed partitions hold exactly df's rows
         (df must hold rows of those partitions only); others are kept.
 
         With a check, the rows written are handed to it first, and None is
-        returned, with nothing published, if it refuses them."""
+        returned, with nothing published, if it refuses them. Without balance, the
+        rows are written as they are dealt out: this saves a shuffle of rows that
+        come evenly from an aggregation and go to few partitions."""
         parts = sorted(set(parts))
         for p in parts:
             if not _SAFE.match(p):
@@ -126,7 +128,9 @@ class PartitionedTable:
         # month over several tasks and packs small months together, so files
         # come out near the advisory size instead of one per task and month.
         written = Observation()
-        (rows.hint("rebalance", _PART_COL).observe(written, F.count(F.lit(1)).alias("rows"))
+        if balance:
+            rows = rows.hint("rebalance", _PART_COL)
+        (rows.observe(written, F.count(F.lit(1)).alias("rows"))
          .write.mode("errorifexists").partitionBy(_PART_COL).parquet(folder))
         self.rows_written = int(written.get["rows"])
         prefix = f"{_PART_COL}="

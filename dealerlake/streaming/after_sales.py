@@ -130,10 +130,10 @@ def start_aftersales_mart(spark: SparkSession, visits_stream: DataFrame, sales:
                 merged = (counts_store.read(years).unionByName(delta)
                           .groupBy("periode", "vin", "customer_id")
                           .agg(F.sum("tickets").alias("tickets")))
-                counts_store.replace_parts(merged, years, tag)
+                counts_store.replace_parts(merged, years, tag, balance=False)
             if not mart.has_tag(tag):
                 rows = aftersales_mart_frame(counts_store.read(years), customers, addresses, ts)
-                mart.replace_parts(rows, years, tag)
+                mart.replace_parts(rows, years, tag, balance=False)
         finally:
             delta.unpersist()
 

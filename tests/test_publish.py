@@ -125,3 +125,10 @@ def test_extract_raw_tables_copies_rows_and_types(spark, sf0001, tmp_path):
         assert copy.dtypes == [(f.name, f.dataType.simpleString()) for f in schemas.DECLARED[name]]
         assert Counter(map(tuple, copy.collect())) == Counter(map(tuple, source.collect()))
         assert report[name] == (source.count(), source.count())
+
+
+def test_rows_that_are_dealt_out_evenly_are_written_as_they_are(spark, tmp_path):
+    rows = spark.range(0, 400, numPartitions=4).select(F.lit("2024").alias("year"), "id")
+    table = PartitionedTable(spark, str(tmp_path), rows.schema, "year")
+    table.replace_parts(rows, ["2024"], balance=False)
+    assert len(table.read().inputFiles()) == 4 and table.read().count() == 400
