@@ -162,5 +162,5 @@ class LiveMart:
             return 0
         addresses = address_feeds.address_store(self.spark, self.lake_dir).read()
         self.mart.replace_parts(aftersales_mart_frame(self.counts.read(years), self.customers.read(), addresses, now_ts()),
-                                years, tag)
+                                years, tag, balance=False)
         return self.mart.rows_written
